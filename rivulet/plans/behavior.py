@@ -56,3 +56,61 @@ WITH v AS (SELECT item_id, ts FROM behavior_log WHERE behavior = 'pv' AND ts IS
 w AS (SELECT item_id, (floor(ts / 300)::BIGINT + k) * 300 AS end_s FROM v, range(1, 13) t(k))
 SELECT item_id, make_timestamp(end_s * 1000000) AS window_end, count(*) AS views FROM w GROUP BY item_id, end_s
 """
+
+
+def group_count_prefixed(behavior: DataFrame, prefix: str = "Hello") -> DataFrame:
+    """Rows per behaviour text exactly as stored, named ``prefix + text``; NULL text is left out."""
+    present = behavior.where(F.col("behavior").isNotNull())
+    return present.groupBy("behavior").agg(F.count(F.lit(1)).alias("count")).select(
+        F.concat(F.lit(prefix), F.col("behavior")).alias("name"), "count"
+    )
+
+
+def group_collapse_repeats(behavior: DataFrame) -> DataFrame:
+    """Each user's categories with repeats collapsed: the distinct ``(user_id, category_id)``.
+
+    Sorting a user's rows by category and dropping a value equal to the one
+    before leaves exactly the distinct values, so this is a distinct with
+    map-side partial aggregation instead of a per-user sort in one task.
+    """
+    return behavior.where(F.col("category_id").isNotNull()).select("user_id", "category_id").distinct()
+
+
+# Event time is split into one-day chunks for the per-user scans.
+DAY_S = 86400
+
+
+def idle_timeout_count(behavior: DataFrame, idle_s: int = 60) -> DataFrame:
+    """Per user, the running row count at each time followed by more than ``idle_s`` of silence."""
+    from rivulet.operators.scans import idle_fires
+
+    timed = behavior.where(F.col("ts").isNotNull()).select("user_id", "ts")
+    return idle_fires(timed, ["user_id"], "ts", idle_s, DAY_S)
+
+
+def group_count_prefixed_job(spark: SparkSession, tables: str) -> DataFrame:
+    return group_count_prefixed(read_table(spark, tables, "behavior_log"))
+
+
+def group_collapse_repeats_job(spark: SparkSession, tables: str) -> DataFrame:
+    return group_collapse_repeats(read_table(spark, tables, "behavior_log"))
+
+
+def idle_timeout_count_job(spark: SparkSession, tables: str) -> DataFrame:
+    return idle_timeout_count(read_table(spark, tables, "behavior_log"))
+
+
+GROUP_COUNT_PREFIXED_SQL = """
+SELECT 'Hello' || behavior AS name, count(*) AS count FROM behavior_log WHERE behavior IS NOT NULL GROUP BY behavior
+"""
+
+GROUP_COLLAPSE_REPEATS_SQL = """
+SELECT DISTINCT user_id, category_id FROM behavior_log WHERE category_id IS NOT NULL
+"""
+
+IDLE_TIMEOUT_COUNT_SQL = """
+WITH d AS (SELECT user_id, ts, count(*) AS n FROM behavior_log WHERE ts IS NOT NULL GROUP BY user_id, ts),
+s AS (SELECT user_id, ts, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS nxt,
+             sum(n) OVER (PARTITION BY user_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM d)
+SELECT user_id, ts + 60 AS fire_ts, CAST(c AS BIGINT) AS count FROM s WHERE nxt IS NULL OR nxt - ts > 60
+"""
