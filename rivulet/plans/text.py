@@ -179,3 +179,5 @@ def side_output_word_count_job(spark: SparkSession, tables: str) -> DataFrame:
     from rivulet.session import scratch_path
 
     return side_output_word_count(spark, read_table(spark, tables, "text_lines"), scratch_path(spark, "rejected-tokens"))
+
+COPY_TEXT_DATASET_SQL = "SELECT text AS value FROM text_lines"
