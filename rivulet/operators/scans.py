@@ -23,23 +23,32 @@ def _w(keys: list[str]):
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
 
-def running_sum(df: DataFrame, keys: list[str], order: list[str], chunk: Column, value: Column, out: str) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one.
+def running_sums(df: DataFrame, keys: list[str], order: list, chunk: Column, values: dict[str, Column]) -> DataFrame:
+    """Add, for each ``out: value``, the sum of ``value`` over the key's rows up to this one.
 
     ``order`` must be unique within a key so the result is deterministic.
     With no ``keys`` the scan is global: only the per-chunk totals meet in one
     task, one row per chunk.
     """
-    d = df.withColumn("_chunk", chunk).withColumn("_val", value)
+    d = df.withColumn("_chunk", chunk)
+    names = list(values)
+    for i, n in enumerate(names):
+        d = d.withColumn(f"_val{i}", values[n])
     local_w = _w(keys + ["_chunk"]).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = d.withColumn("_local", F.sum("_val").over(local_w))
-    totals = d.groupBy(*keys, "_chunk").agg(F.sum("_val").alias("_tot"))
-    offsets = totals.withColumn(
-        "_off",
-        F.coalesce(F.sum("_tot").over(_w(keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_tot")
+    prev_w = _w(keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    local = d.select("*", *[F.sum(f"_val{i}").over(local_w).alias(f"_local{i}") for i in range(len(names))])
+    totals = d.groupBy(*keys, "_chunk").agg(*[F.sum(f"_val{i}").alias(f"_tot{i}") for i in range(len(names))])
+    offsets = totals.select(*keys, "_chunk", *[F.coalesce(F.sum(f"_tot{i}").over(prev_w), F.lit(0)).alias(f"_off{i}") for i in range(len(names))])
     joined = local.join(offsets, keys + ["_chunk"], "inner")
-    return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("long")).drop("_chunk", "_val", "_local", "_off")
+    for i, n in enumerate(names):
+        joined = joined.withColumn(n, (F.col(f"_off{i}") + F.col(f"_local{i}")).cast("long"))
+    drop = ["_chunk"] + [f"{p}{i}" for i in range(len(names)) for p in ("_val", "_local", "_off")]
+    return joined.drop(*drop)
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list, chunk: Column, value: Column, out: str) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one."""
+    return running_sums(df, keys, order, chunk, {out: value})
 
 
 def row_number_by(df: DataFrame, keys: list[str], order: list[str], chunk: Column, out: str) -> DataFrame:
@@ -92,3 +101,30 @@ def idle_fires(df: DataFrame, keys: list[str], ts: str, idle: int, chunk_size: i
     counted = running_sum(with_next.drop("_chunk"), keys, [ts], floor_div(F.col(ts), chunk_size), F.col("_n"), "count")
     fires = counted.where(F.col("_next").isNull() | (F.col("_next") - F.col(ts) > idle))
     return fires.select(*keys, (F.col(ts) + idle).alias("fire_ts"), "count")
+
+
+def latest_at_or_before(points: DataFrame, at: str, facts: DataFrame, fact_at: str, values: list[str], chunk_size: int) -> DataFrame:
+    """For each distinct ``at`` of ``points``, the fact row with the greatest ``fact_at <= at``.
+
+    An as-of match without a global sort: the query times and the fact times
+    are merged per time chunk and forward-filled there; the last fact of
+    earlier chunks is carried through one summary row per chunk. Returns
+    ``at, fact_at, *values`` (NULL when no fact is early enough).
+    """
+    q = points.select(F.col(at).alias("_t")).distinct().select("_t", F.lit(1).alias("_kind"), *[F.lit(None).alias(c) for c in [fact_at] + values])
+    f = facts.select(F.col(fact_at).alias("_t"), F.lit(0).alias("_kind"), F.col(fact_at), *values)
+    for c in [fact_at] + values:
+        q = q.withColumn(c, F.col(c).cast(f.schema[c].dataType))
+    u = q.unionByName(f).withColumn("_chunk", floor_div(F.col("_t"), chunk_size))
+    packed = F.when(F.col("_kind") == 0, F.struct(*[F.col(c) for c in [fact_at] + values]))
+    local_w = Window.partitionBy("_chunk").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    u = u.withColumn("_fact", packed).withColumn("_fill", F.last("_fact", ignorenulls=True).over(local_w))
+    last_per_chunk = facts.groupBy(floor_div(F.col(fact_at), chunk_size).alias("_chunk")).agg(
+        F.max_by(F.struct(*[F.col(c) for c in [fact_at] + values]), F.col(fact_at)).alias("_last")
+    )
+    chunks = u.select("_chunk").distinct().join(last_per_chunk, "_chunk", "left")
+    carry = chunks.select(
+        "_chunk", F.last("_last", ignorenulls=True).over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
+    )
+    out = u.where(F.col("_kind") == 1).join(carry, "_chunk", "left").withColumn("_m", F.coalesce("_fill", "_carry"))
+    return out.select(F.col("_t").alias(at), *[F.col(f"_m.{c}").alias(c) for c in [fact_at] + values])
