@@ -55,16 +55,19 @@ def decode_delimited(df: DataFrame, fields: list[tuple[str, str]], value: str =
     return decoded, quarantine
 
 
-def decode_json(df: DataFrame, schema: T.StructType, value: str = "value") -> tuple[DataFrame, DataFrame]:
+def decode_json(df: DataFrame, schema: T.StructType, value: str = "value", required: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse JSON objects with a fixed schema; returns ``(decoded, quarantine)``.
 
-    A value that is not an object, or has a field of the wrong JSON type,
-    is quarantined, as is an empty or ``null`` value.
+    A value that is not an object, has a field of the wrong JSON type, or
+    lacks one of the ``required`` fields is quarantined, as is an empty or
+    ``null`` value.
     """
     with_bad = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(F.col(value), with_bad, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     d = df.withColumn("_p", parsed)
     ok = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull() & F.col(value).startswith("{")
+    for r in required or []:
+        ok = ok & F.col(f"_p.{r}").isNotNull()
     d = d.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     keep = [c for c in df.columns if c != value]
     decoded = d.where("_ok").select(*keep, *[F.col(f"_p.{f.name}").alias(f.name) for f in schema.fields])
