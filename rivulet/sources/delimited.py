@@ -47,3 +47,33 @@ def stream_behavior_csv(spark: SparkSession, path: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _rename_behavior(reader.csv(path))
+
+
+# Header-line CSV layouts of the ad catalogue and the training records.
+AD_FEATURE_CSV_SCHEMA = T.StructType(
+    [
+        T.StructField("aid", T.LongType()),
+        T.StructField("advertiserId", T.LongType()),
+        T.StructField("campaignId", T.LongType()),
+        T.StructField("creativeId", T.LongType()),
+        T.StructField("creativeSize", T.IntegerType()),
+        T.StructField("adCategoryId", T.LongType()),
+        T.StructField("productId", T.LongType()),
+        T.StructField("productType", T.IntegerType()),
+        T.StructField("createdMs", T.LongType()),
+    ]
+)
+
+TRAIN_RECORD_CSV_SCHEMA = T.StructType(
+    [
+        T.StructField("recId", T.LongType()),
+        T.StructField("aid", T.LongType()),
+        T.StructField("uid", T.LongType()),
+        T.StructField("label", T.IntegerType()),
+    ]
+)
+
+
+def read_header_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV files whose first line is a header, read with a fixed schema; bad lines fail the job."""
+    return spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(path)
