@@ -154,3 +154,96 @@ def read_running_counts(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.text(sink).select(
         parts[0].cast("long").alias("line_id"), parts[1].cast("int").alias("position"), parts[2].alias("word"), parts[3].cast("long").alias("count")
     )
+
+
+LABEL_TOTAL_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("aid", T.LongType()),
+        T.StructField("uid", T.LongType()),
+        T.StructField("label_total", T.LongType()),
+        T.StructField("ts", T.LongType()),
+    ]
+)
+
+
+def _running_label_total(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add one user's labels of this micro-batch, in publish order, to the total carried in state."""
+    total = state.get[0] if state.exists else 0
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["publish_time", "partition", "offset"], kind="stable")
+    pdf["label_total"] = total + pdf["label"].astype("int64").cumsum()
+    state.update((int(total + pdf["label"].astype("int64").sum()),))
+    yield pdf[["partition", "offset", "aid", "uid", "label_total", "ts"]]
+
+
+def label_running_sum_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+    """Replace each event's label by its user's running total and publish ``aid,uid,total,ts``.
+
+    The per-user total lives in checkpointed state; the output goes to an
+    exactly-once file sink holding the message value next to its source
+    partition and offset.
+    """
+    events = stream_train_events(spark, src)
+    totals = events.groupBy("uid").applyInPandasWithState(
+        _running_label_total, LABEL_TOTAL_SCHEMA, T.StructType([T.StructField("total", T.LongType())]), "append", GroupStateTimeout.NoTimeout
+    )
+    from rivulet.sources.topic import encode_delimited
+
+    out = totals.withColumn("value", encode_delimited(["aid", "uid", "label_total", "ts"]))
+    run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def timed_word_window_count_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+    """Words per 20 s event-time window with a 10 s watermark, as an update-mode changelog."""
+    from rivulet.plans.text import timed_word_window_count
+
+    schema = "line_id long, event_ms long, arrived_at timestamp, text string"
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").json(src)
+    counts = timed_word_window_count(lines)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
+
+
+def grade_salary_stream_join(spark: SparkSession, grades_src: str, salaries_src: str, sink: str, checkpoint: str, size_ms: int = 2000) -> None:
+    """Stream-stream join on name within the same tumbling window; watermarks bound the state.
+
+    Both sides carry a 10 s watermark on their event time, and the window
+    start is a join key, so state of windows behind the watermark is dropped.
+    """
+    from rivulet.operators.windows import floor_div
+
+    def side(path: str, schema: str, value: str) -> DataFrame:
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(path)
+        s = s.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", "10 seconds")
+        return s.select("name", (floor_div(F.col("ts"), size_ms) * size_ms).alias("window_start"), value, F.col("_et").alias(f"_et_{value}"))
+
+    g = side(grades_src, "name string, grade int, ts long", "grade")
+    s = side(salaries_src, "name string, salary int, ts long", "salary")
+    cond = (
+        (g["name"] == s["name"])
+        & (g["window_start"] == s["window_start"])
+        & (F.col("_et_salary") >= F.col("_et_grade") - F.expr(f"INTERVAL {size_ms} MILLISECONDS"))
+        & (F.col("_et_salary") <= F.col("_et_grade") + F.expr(f"INTERVAL {size_ms} MILLISECONDS"))
+    )
+    joined = g.join(s, cond, "inner").select(g["name"], g["window_start"], "grade", "salary")
+    run_available(joined.writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def async_enrich_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+    """Enrich each event through concurrent lookups, then count events per returned key (update mode)."""
+    enriched = ev.async_enrich(stream_train_events(spark, src).select("uid"), "uid", ev.remainder_key)
+    counts = enriched.groupBy("enrich_key").agg(F.count(F.lit(1)).alias("events"))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
+
+
+def parse_lines_stream(spark: SparkSession, src: str, sink: str, quarantine: str, checkpoint: str) -> None:
+    """Parse reading lines from a text stream; good rows and quarantined lines go to two folders."""
+    from rivulet.plans.cars import parse_line_records
+    from rivulet.sources.text import stream_text
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        good, bad = parse_line_records(batch)
+        good.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}")
+
+    run_available(stream_text(spark, src, max_files_per_trigger=1).writeStream.foreachBatch(write), checkpoint)
