@@ -247,3 +247,24 @@ def parse_lines_stream(spark: SparkSession, src: str, sink: str, quarantine: str
         bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}")
 
     run_available(stream_text(spark, src, max_files_per_trigger=1).writeStream.foreachBatch(write), checkpoint)
+
+
+def distinct_ttl_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, ttl_seconds: int = 60) -> None:
+    from rivulet.streaming.stateful import distinct_with_ttl
+
+    out = distinct_with_ttl(stream_train_events(spark, src), ttl_seconds)
+    run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def idle_timeout_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, idle_s: int = 60) -> None:
+    from rivulet.streaming.stateful import idle_timeout_count
+
+    out = idle_timeout_count(stream_behavior_csv(spark, src, max_files_per_trigger=1), idle_s)
+    run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def retract_changelog_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+    from rivulet.streaming.stateful import retract_changelog
+
+    recs = spark.readStream.schema("rec_id long, aid long, uid long, label int").option("maxFilesPerTrigger", "1").parquet(src)
+    run_available(retract_changelog(recs).writeStream.format("parquet").option("path", sink), checkpoint)

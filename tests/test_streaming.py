@@ -74,3 +74,31 @@ def test_changelog_sink_keeps_latest(spark, tmp_path):
     assert sorted(tuple(r) for r in read_latest(spark, path, ["aid"]).collect()) == [(1, 6), (2, 7)]
     assert read_batches(spark, path).where(F.col("batch_id") == 1).count() == 1
     assert ev.remainder_key(7) == "key-7"
+
+
+def test_idle_timeout_stream_with_closing_row(spark, tmp_path):
+    from rivulet.plans import behavior
+    from rivulet.streaming.stateful import idle_timeout_count
+
+    src, sink, ckpt = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    # Times in seconds from the start of a week in 2025; Spark treats rows at or
+    # before the initial watermark (the epoch) as late.
+    base = 1_740_960_000
+    first = [(1, base), (1, base + 30), (2, base + 10), (1, base + 200)]
+    second = [(2, base + 75), (1, base + 230), (2, base + 1000)]
+    # A far-future row of another user moves the watermark past every timer.
+    closing = [(99, base + 10**7)]
+    schema = "user_id long, item_id long, category_id int, behavior string, ts long"
+    for i, rows in enumerate([first, second, closing]):
+        df = spark.createDataFrame([(u, 1, 1, "pv", t) for u, t in rows], schema).toDF("userId", "itemId", "categoryId", "behavior", "timestamp")
+        df.coalesce(1).write.mode("append").option("header", "true").csv(src)
+        from rivulet.sources.delimited import stream_behavior_csv
+        from rivulet.streaming.sinks import run_available
+
+        out = idle_timeout_count(stream_behavior_csv(spark, src, 1))
+        run_available(out.writeStream.format("parquet").option("path", sink), ckpt)
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).collect() if r.user_id != 99)
+    batch = spark.createDataFrame([(u, t, "pv") for u, t in first + second], "user_id long, ts long, behavior string")
+    expected = sorted(tuple(r) for r in behavior.idle_timeout_count(batch).collect())
+    assert got == expected
+    assert (1, base + 90, 2) in got
