@@ -5,18 +5,21 @@ stages (kept in stage order) and every row meeting the subset's first stage,
 a match starts at that row; each later stage takes the first later row of the
 same key meeting it. A subset whose stage finds no row gives no match.
 
-Each row gets, per stage, a pointer to the next row meeting it (one window
-pass); matches then advance one stage at a time by equi-joins on
-``(key, position)``, which spread evenly over tasks.
+Each row gets its position in the key's order and, per stage, a pointer to
+the next row meeting it; both come from chunked scans, so a key with very
+many rows is still split over tasks. Matches then advance one stage at a
+time by equi-joins on ``(key, position)``, which spread evenly over tasks.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.scans import next_flagged, row_number_by
+
 
 def stage_subsets(names: list[str]) -> list[list[str]]:
     """Every non-empty subset of ``names``, each in the given order."""
@@ -26,18 +29,19 @@ def stage_subsets(names: list[str]) -> list[list[str]]:
     return out
 
 
-def pattern_match(df: DataFrame, key: str, order: list[str], stages: dict[str, Column], carry: list[str]) -> DataFrame:
+def pattern_match(df: DataFrame, key: str, order: list[str], stages: dict[str, Column], carry: list[str], chunk: Column) -> DataFrame:
     """Rows ``key, start_<c>..., stages, stage, <c>...`` for every stage of every match.
 
     ``stages`` maps stage name to predicate, in pattern order; ``carry`` are
-    the columns identifying a row (such as partition and offset).
+    the columns identifying a row (such as partition and offset); ``chunk``
+    never decreases along ``order`` (for example the day of the first order
+    column) and splits a key's rows for the scans.
     """
     names = list(stages)
-    w = Window.partitionBy(key).orderBy(*order)
-    base = df.select(key, *carry, *[F.coalesce(p, F.lit(False)).alias(f"_m_{n}") for n, p in stages.items()], *order)
-    base = base.withColumn("_pos", F.row_number().over(w))
-    ahead = Window.partitionBy(key).orderBy("_pos").rowsBetween(1, Window.unboundedFollowing)
-    ptr = base.select(key, "_pos", *carry, *[F.min(F.when(F.col(f"_m_{n}"), F.col("_pos"))).over(ahead).alias(f"_next_{n}") for n in names], *[f"_m_{n}" for n in names])
+    base = df.select(key, *carry, *[F.coalesce(p, F.lit(False)).alias(f"_m_{n}") for n, p in stages.items()], *order, chunk.alias("_chunk_src"))
+    base = row_number_by(base, [key], order, F.col("_chunk_src"), "_pos")
+    ptr = next_flagged(base, [key], "_pos", F.col("_chunk_src"), {f"_next_{n}": F.col(f"_m_{n}") for n in names})
+    ptr = ptr.select(key, "_pos", *carry, *[f"_next_{n}" for n in names], *[f"_m_{n}" for n in names])
 
     subsets = stage_subsets(names)
     subset_col = F.array(*[F.array(*[F.lit(s) for s in sub]) for sub in subsets])

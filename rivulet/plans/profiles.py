@@ -82,7 +82,8 @@ def profile_tags_job(spark: SparkSession, tables: str) -> DataFrame:
 def profile_pattern_match(p: DataFrame) -> DataFrame:
     """Matches of start, gender, language, birthday, city over each user's messages in publish order."""
     stages = {"start": F.lit(True), **{r: matches(r) for r in RULES}}
-    return pattern_match(p, "id", ["publish_time", "partition", "offset"], stages, ["partition", "offset"])
+    day = F.to_date("publish_time")
+    return pattern_match(p, "id", ["publish_time", "partition", "offset"], stages, ["partition", "offset"], day)
 
 
 def profile_pattern_match_job(spark: SparkSession, tables: str) -> DataFrame:

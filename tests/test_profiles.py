@@ -59,7 +59,7 @@ def test_pattern_match_brute_force(spark, sf001):
 def test_pattern_single_event(spark):
     df = spark.createDataFrame([(41, "a", 2.0, 0, 0)], "id long, name string, price double, partition int, offset long")
     stages = {"any": F.lit(True), "name_a": F.col("name") == "a", "price": F.col("price") > 1}
-    got = pattern_match(df, "id", ["partition", "offset"], stages, ["partition", "offset"]).collect()
+    got = pattern_match(df, "id", ["partition", "offset"], stages, ["partition", "offset"], F.col("partition")).collect()
     assert sorted(r.stages for r in got if "," not in r.stages) == ["any", "name_a", "price"]
 
 
