@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def project_rename(df: DataFrame, exprs: dict[str, Column | str]) -> DataFrame:
+    """Select, rename, cast or add constants: ``{output name: column or expression}``."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in exprs.items()])
+
+
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Rows whose ``col`` equals ``value`` exactly (NULL never matches)."""
     return df.where(F.col(col) == F.lit(value))

@@ -268,3 +268,54 @@ def retract_changelog_stream(spark: SparkSession, src: str, sink: str, checkpoin
 
     recs = spark.readStream.schema("rec_id long, aid long, uid long, label int").option("maxFilesPerTrigger", "1").parquet(src)
     run_available(retract_changelog(recs).writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def side_output_stream(spark: SparkSession, src: str, counts_sink: str, side_sink: str, checkpoint: str, max_len: int = 5) -> None:
+    """Ingestion-time word counts with long tokens routed to a side output, both from one micro-batch.
+
+    Lines are text files; their ingestion time is the file's modification
+    time. Each micro-batch writes the 'rejected: <token>' lines and the
+    counts of its windows (an update changelog keyed by word and window).
+    """
+    from rivulet.plans.text import route_tokens
+
+    lines = spark.readStream.option("maxFilesPerTrigger", "1").text(src).select(
+        F.col("value").alias("text"), F.col("_metadata.file_modification_time").alias("arrived_at")
+    )
+    routed = route_tokens(lines, max_len)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        side = batch.where("rejected").select(F.concat(F.lit("rejected: "), F.col("word")).alias("value"))
+        side.write.mode("overwrite").text(f"{side_sink.rstrip('/')}/batch_id={batch_id}")
+        kept = batch.where(~F.col("rejected")).groupBy("word", F.window("arrived_at", "5 seconds").alias("_w")).agg(F.count(F.lit(1)).alias("count"))
+        kept.select("word", F.col("_w.start").alias("window_start"), "count").write.mode("overwrite").parquet(f"{counts_sink.rstrip('/')}/batch_id={batch_id}")
+        batch.unpersist()
+
+    run_available(routed.writeStream.foreachBatch(write), checkpoint)
+
+
+def lookup_join_stream(spark: SparkSession, events_src: str, records: DataFrame, sink: str, checkpoint: str, limit: int = 10) -> None:
+    """Each arriving event with up to ``limit`` records of its aid from a cached lookup table."""
+    cut = ev.first_records(records.select("rec_id", "aid", "uid", "label"), "aid", "rec_id", limit).persist()
+    joined = stream_train_events(spark, events_src).select("partition", "offset", "aid").join(cut, "aid", "inner")
+    out = joined.select("partition", "offset", "aid", "rec_id", "uid", "label")
+    run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def model_stream(spark: SparkSession, src: str, models: str, checkpoint: str, size: str = "5 seconds", delay: str = "30 minutes") -> None:
+    """Fit one click-rate model per closed event-time window and append it to the model table."""
+    e = stream_train_events(spark, src).withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", delay)
+    m = e.groupBy(F.window("_et", size).alias("_w")).agg((F.sum("label") / F.count(F.lit(1))).cast("double").alias("score"))
+    out = m.select((F.unix_millis(F.col("_w.end"))).alias("model_end_ms"), "score")
+    run_available(out.writeStream.outputMode("append").format("parquet").option("path", models), checkpoint)
+
+
+def score_stream(spark: SparkSession, src: str, models: str, sink: str, checkpoint: str) -> None:
+    """Score each micro-batch of events with the newest model in the model table at that moment."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = ev.score_with_latest_model(batch, spark.read.parquet(models))
+        scored.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+
+    run_available(stream_train_events(spark, src).writeStream.foreachBatch(write), checkpoint)

@@ -102,3 +102,55 @@ def test_idle_timeout_stream_with_closing_row(spark, tmp_path):
     expected = sorted(tuple(r) for r in behavior.idle_timeout_count(batch).collect())
     assert got == expected
     assert (1, base + 90, 2) in got
+
+
+def test_parse_records_shapes(spark):
+    from pyspark.sql import types as T
+
+    from rivulet.sources.lines import parse_records
+
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.LongType()), T.StructField("c", T.DoubleType())])
+    lines = spark.createDataFrame([("(1,2,3.5)",), ("(4, 5, 6)",), ("(7,x,1)",), ("(8,9)",)], "value string")
+    good, bad = parse_records(lines, schema, sep=",", strip_parens=True)
+    assert sorted(tuple(r) for r in good.collect()) == [(1, 2, 3.5), (4, 5, 6.0)]
+    assert bad.count() == 2
+    words = spark.createDataFrame([("hello 1000",), ("x",)], "value string")
+    wschema = T.StructType([T.StructField("word", T.StringType()), T.StructField("ts", T.LongType())])
+    g, b = parse_records(words, wschema, sep=" ")
+    assert [tuple(r) for r in g.collect()] == [("hello", 1000)] and b.count() == 1
+
+
+def test_lookup_and_side_output_streams(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    _topic_file(spark, src, [(0, "1,10,1,100"), (1, "2,10,0,200")])
+    records = spark.createDataFrame([(i, 1 if i < 12 else 2, i, 0) for i in range(15)], "rec_id long, aid long, uid long, label int")
+    sink = str(tmp_path / "lookup")
+    jobs.lookup_join_stream(spark, src, records, sink, str(tmp_path / "lk-ckpt"))
+    got = spark.read.parquet(sink).collect()
+    assert sorted(r.rec_id for r in got if r.aid == 1) == list(range(10))
+    assert sorted(r.rec_id for r in got if r.aid == 2) == [12, 13, 14]
+    lines = str(tmp_path / "lines")
+    os.makedirs(lines)
+    with open(os.path.join(lines, "a.txt"), "w") as f:
+        f.write("short words and extraordinary ones\n")
+    counts, side = str(tmp_path / "counts"), str(tmp_path / "side")
+    jobs.side_output_stream(spark, lines, counts, side, str(tmp_path / "so-ckpt"))
+    assert sorted(r.value for r in spark.read.text(side).collect()) == ["rejected: extraordinary"]
+    assert sorted(r.word for r in read_batches(spark, counts).collect()) == ["and", "ones", "short", "words"]
+
+
+def test_model_and_score_streams(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    base = 1_740_960_000_000
+    rows = [(i, f"{i % 3},{i},{i % 2},{base + 1000 * i}") for i in range(25)]
+    # A far-future event closes every earlier model window.
+    rows.append((99, f"1,1,0,{base + 10**9}"))
+    _topic_file(spark, src, rows)
+    models, sink = str(tmp_path / "models"), str(tmp_path / "scores")
+    jobs.model_stream(spark, src, models, str(tmp_path / "m-ckpt"))
+    jobs.score_stream(spark, src, models, sink, str(tmp_path / "s-ckpt"))
+    got = sorted(tuple(r) for r in read_batches(spark, sink).drop("batch_id").collect() if r.offset != 99)
+    events, _ = ev.decode_train_events(spark.read.parquet(src))
+    expected = sorted(tuple(r) for r in ev.score_with_latest_model(events, ev.window_models(events)).collect() if r.offset != 99)
+    assert got == expected
+    assert any(r[4] is not None for r in got) and any(r[4] is None for r in got)
