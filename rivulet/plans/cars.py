@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.operators.windows import floor_div
-from rivulet.session import ensure_checkpoint_dir
 from rivulet.sources.tables import read_table
 
 # A reading line: '(' car ',' speed ',' distance ',' ts ')', speed may be empty.
@@ -36,9 +39,6 @@ def parse_line_records_from_text(spark: SparkSession, path: str) -> DataFrame:
     return parse_line_records(scan_text(spark, path))[0]
 
 
-# Rounds of pointer doubling between reliable checkpoints.
-CHECKPOINT_EVERY = 3
-
 # Readings are scanned in one-kilometre chunks of distance.
 KM = 1000.0
 
@@ -65,31 +65,78 @@ def next_trigger(readings: DataFrame, delta: float) -> DataFrame:
     return q.select("car_id", "ts", F.coalesce("_next_local", "_carry").alias("next_ts"))
 
 
-def trigger_chain(readings: DataFrame, delta: float) -> DataFrame:
-    """``(car_id, ts)`` of the readings that fire: the chain first -> next -> next ... minus the first.
-
-    Pointer doubling: after round k the marked set holds every chain member
-    within 2^(k+1) - 1 hops of the first reading, and the jump table holds
-    2^(k+1)-hop pointers. Each round is two equi-joins on (car, time), and
-    lineage is cut with reliable checkpoints.
+# Readings are walked in one-hour chunks of event time per car.
+CHAIN_CHUNK_MS = 3_600_000
+
+_LANDING = T.StructType([T.StructField("car_id", T.LongType()), T.StructField("_chunk", T.LongType()), T.StructField("ts", T.LongType()), T.StructField("landing", T.LongType())])
+_ENTRY = T.StructType([T.StructField("car_id", T.LongType()), T.StructField("_chunk", T.LongType()), T.StructField("entry", T.LongType())])
+_FIRE = T.StructType([T.StructField("car_id", T.LongType()), T.StructField("ts", T.LongType())])
+
+
+def _as_int(v) -> int | None:
+    return None if v is None or (isinstance(v, float) and math.isnan(v)) else int(v)
+
+
+def _chunk_landings(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For each entry candidate of one (car, chunk): where its chain leaves the chunk."""
+    pdf = pdf.sort_values("ts", kind="stable")
+    ts = [int(t) for t in pdf["ts"]]
+    nxt = [_as_int(v) for v in pdf["next_ts"]]
+    at = {t: i for i, t in enumerate(ts)}
+    land: list[int | None] = [None] * len(ts)
+    for i in range(len(ts) - 1, -1, -1):
+        j = at.get(nxt[i]) if nxt[i] is not None else None
+        land[i] = land[j] if j is not None else nxt[i]
+    cand = pdf["_cand"].fillna(False).to_numpy(dtype=bool)
+    rows = [(int(pdf["car_id"].iloc[0]), int(pdf["_chunk"].iloc[0]), ts[i], land[i]) for i in range(len(ts)) if cand[i]]
+    return pd.DataFrame(rows, columns=["car_id", "_chunk", "ts", "landing"]).astype({"landing": "Int64"})
+
+
+def _chunk_entries(pdf: pd.DataFrame, chunk_ms: int) -> pd.DataFrame:
+    """Walk one car's chunk summaries from its first reading: the chain's entry into each chunk."""
+    landing = {int(t): _as_int(v) for t, v in zip(pdf["ts"], pdf["landing"])}
+    car = int(pdf["car_id"].iloc[0])
+    e: int | None = min(landing)
+    rows = []
+    while e is not None:
+        rows.append((car, e // chunk_ms, e))
+        e = landing.get(e)
+    return pd.DataFrame(rows, columns=["car_id", "_chunk", "entry"])
+
+
+def _chunk_fires(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Follow the chain inside one (car, chunk) from its entry; every node reached is a trigger."""
+    entry = _as_int(pdf["entry"].iloc[0])
+    nxt = {int(t): _as_int(v) for t, v in zip(pdf["ts"], pdf["next_ts"])}
+    car = int(pdf["car_id"].iloc[0])
+    rows, e = [], entry
+    while e is not None and e in nxt:
+        rows.append((car, e))
+        e = nxt[e]
+    return pd.DataFrame(rows, columns=["car_id", "ts"])
+
+
+def trigger_chain(readings: DataFrame, delta: float, chunk_ms: int = CHAIN_CHUNK_MS) -> DataFrame:
+    """``(car_id, ts)`` of the readings that fire: first -> next -> next ..., without the first.
+
+    Every reading's next trigger comes from ``next_trigger``. A chain can only
+    enter a chunk at a reading some earlier chunk points to (or at the car's
+    first reading), so each (car, chunk) group records, for those entry
+    candidates only, where the chain leaves the chunk. Walking these few rows
+    per car picks the real entry of every chunk, and a last pass per
+    (car, chunk) follows the chain from it. Work stays split by chunk, so no
+    car's whole history meets in one task.
     """
-    spark = readings.sparkSession
-    ensure_checkpoint_dir(spark)
-    jump = next_trigger(readings, delta).select("car_id", "ts", F.col("next_ts").alias("_j")).checkpoint()
-    longest = readings.groupBy("car_id").count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, int(longest).bit_length())
-    marked = readings.groupBy("car_id").agg(F.min("ts").alias("ts"))
-    heads = marked
-    for k in range(rounds):
-        hop = marked.join(jump, ["car_id", "ts"]).where(F.col("_j").isNotNull()).select("car_id", F.col("_j").alias("ts"))
-        marked = marked.unionByName(hop).distinct()
-        if k == rounds - 1:
-            break
-        j2 = jump.alias("a").join(jump.alias("b"), (F.col("a.car_id") == F.col("b.car_id")) & (F.col("a._j") == F.col("b.ts")), "left")
-        jump = j2.select(F.col("a.car_id").alias("car_id"), F.col("a.ts").alias("ts"), F.col("b._j").alias("_j"))
-        if k % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            marked, jump = marked.checkpoint(), jump.checkpoint()
-    return marked.join(heads, ["car_id", "ts"], "left_anti")
+    chunk = lambda c: floor_div(F.col(c), chunk_ms)
+    nxt = next_trigger(readings, delta).withColumn("_chunk", chunk("ts"))
+    heads = readings.groupBy("car_id").agg(F.min("ts").alias("ts"))
+    crossing = nxt.where(F.col("next_ts").isNotNull() & (chunk("next_ts") != F.col("_chunk"))).select("car_id", F.col("next_ts").alias("ts"))
+    cands = crossing.unionByName(heads).distinct().withColumn("_cand", F.lit(True))
+    marked = nxt.join(cands, ["car_id", "ts"], "left")
+    summary = marked.groupBy("car_id", "_chunk").applyInPandas(_chunk_landings, _LANDING)
+    entries = summary.groupBy("car_id").applyInPandas(lambda pdf: _chunk_entries(pdf, chunk_ms), _ENTRY)
+    walked = nxt.join(entries, ["car_id", "_chunk"], "inner").groupBy("car_id", "_chunk").applyInPandas(_chunk_fires, _FIRE)
+    return walked.join(heads, ["car_id", "ts"], "left_anti")
 
 
 def top_speed(readings: DataFrame, delta: float = 50.0, keep_ms: int = 10000) -> DataFrame:
