@@ -140,7 +140,7 @@ def decode_ad_features(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded, quarantine
 
 
-# Reference results in SQL for the ad joins.
+# Expected results stated in SQL for the ad joins.
 JOIN_INNER_SQL = """
 SELECT a.aid, CAST(a.creative_id AS VARCHAR) || ' ' || CAST(t.uid AS VARCHAR) AS payload
 FROM ad_features a JOIN ad_train t ON a.aid = t.aid

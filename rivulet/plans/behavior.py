@@ -40,7 +40,7 @@ def item_window_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     return item_window_counts(read_table(spark, tables, "behavior_log"))
 
 
-# Reference results in SQL: views fan out to the 12 windows ending at the next
+# Expected results stated in SQL: views fan out to the 12 windows ending at the next
 # 12 five-minute marks.
 HOT_ITEMS_SQL = """
 WITH v AS (SELECT item_id, ts FROM behavior_log WHERE behavior = 'pv' AND ts IS NOT NULL),

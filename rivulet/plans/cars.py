@@ -18,7 +18,9 @@ LINE_PATTERN = r"^\((-?[0-9]+),(-?[0-9]*),([^,()]+),(-?[0-9]+)\)$"
 
 def parse_line_records(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """``(readings, quarantine)`` from lines shaped ``(car,speed,distance,ts)``; works on streams too."""
-    g = lambda i: F.regexp_extract(F.col(value), LINE_PATTERN, i)
+    def g(i: int):
+        return F.regexp_extract(F.col(value), LINE_PATTERN, i)
+
     d = lines.select(
         F.col(value).alias("_raw"),
         F.col(value).rlike(LINE_PATTERN).alias("_shape"),
@@ -127,7 +129,9 @@ def trigger_chain(readings: DataFrame, delta: float, chunk_ms: int = CHAIN_CHUNK
     (car, chunk) follows the chain from it. Work stays split by chunk, so no
     car's whole history meets in one task.
     """
-    chunk = lambda c: floor_div(F.col(c), chunk_ms)
+    def chunk(c: str):
+        return floor_div(F.col(c), chunk_ms)
+
     nxt = next_trigger(readings, delta).withColumn("_chunk", chunk("ts"))
     heads = readings.groupBy("car_id").agg(F.min("ts").alias("ts"))
     crossing = nxt.where(F.col("next_ts").isNotNull() & (chunk("next_ts") != F.col("_chunk"))).select("car_id", F.col("next_ts").alias("ts"))
@@ -161,7 +165,7 @@ def top_speed_job(spark: SparkSession, tables: str) -> DataFrame:
     return top_speed(read_table(spark, tables, "car_readings"))
 
 
-# Reference result in SQL: the trigger chain followed by recursion.
+# Expected result stated in SQL: the trigger chain followed by recursion.
 TOP_SPEED_SQL = """
 WITH RECURSIVE r AS (SELECT DISTINCT car_id, ts, speed, distance FROM car_readings),
 chain(car_id, ts, distance, n) AS (

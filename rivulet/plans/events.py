@@ -250,7 +250,7 @@ def train_lookup_join_job(spark: SparkSession, tables: str) -> DataFrame:
     return lookup_join(train_events(spark, tables), read_table(spark, tables, "ad_train"))
 
 
-# Reference results in SQL. The events are the distinct (partition, offset)
+# Expected results stated in SQL. The events are the distinct (partition, offset)
 # messages whose value has four well-formed integer fields.
 EVENTS_CTE = """ev AS (
   SELECT partition, "offset", "timestamp" AS publish_time,

@@ -90,7 +90,7 @@ def profile_pattern_match_job(spark: SparkSession, tables: str) -> DataFrame:
     return profile_pattern_match(profiles(spark, tables))
 
 
-# Reference results in SQL over the profile topic.
+# Expected results stated in SQL over the profile topic.
 def _field_sql(n: str, t) -> str:
     path = f"'$.{n}'"
     if isinstance(t, T.StringType):

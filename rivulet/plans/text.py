@@ -127,7 +127,7 @@ def read_lines_typed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-# Reference results in SQL for the text jobs.
+# Expected results stated in SQL for the text jobs.
 _TOKENS = "list_filter(string_split_regex(lower(text), '[^A-Za-z0-9_]+'), lambda x: x <> '')"
 _TOKENS_CASED = "list_filter(string_split_regex(text, '[^A-Za-z0-9_]+'), lambda x: x <> '')"
 

@@ -41,6 +41,6 @@ def copy_text_dataset(spark: SparkSession, src: str, dst: str) -> None:
     """Copy a text dataset between any two Hadoop URIs, replacing what ``dst`` held.
 
     Each line is copied byte for byte by parallel tasks; nothing passes
-    through the driver.
+    through Spark's driver.
     """
     scan_text(spark, src).write.mode("overwrite").option("lineSep", "\n").text(dst)

@@ -5,13 +5,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from rivulet.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(shuffle_partitions=8)
-    yield s
+    from rivulet.session import build_session
+
+    return build_session(shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")

@@ -35,6 +35,7 @@ def _topic(spark, values):
 
 
 def test_decode_quarantines_malformed(spark):
+    # Made-up topic messages for the test, most deliberately malformed.
     msgs = _topic(spark, [(0, "1,2,0,5"), (1, "1, 2,0,5"), (2, "1;2;0;5"), (3, "x,2,0,5"), (4, "1,2,,5"), (5, ""), (6, "1,2,0,5,6"), (7, "1,2,9999999999,5")])
     events, quarantine = ev.decode_train_events(msgs)
     assert [r.offset for r in events.collect()] == [0]

@@ -47,6 +47,7 @@ def test_counts_and_totals_restart(spark, tmp_path):
     src = str(tmp_path / "topic")
     counts_sink, counts_ckpt = str(tmp_path / "counts"), str(tmp_path / "counts-ckpt")
     totals_sink, totals_ckpt = str(tmp_path / "totals"), str(tmp_path / "totals-ckpt")
+    # Made-up topic messages, with one malformed value and one exact copy.
     batch1 = [(0, "1,10,1,100"), (1, "2,10,0,200"), (2, "1,11,1,300"), (2, "1,11,1,300"), (3, "bad")]
     batch2 = [(4, "1,10,1,400"), (5, "1,10,1,100"), (6, "2,11,0,500")]
     _topic_file(spark, src, batch1)
