@@ -64,7 +64,7 @@ def stream_group_max_batch(spark: SparkSession, tables: str) -> DataFrame:
 REC_CHUNK = 65536
 
 
-def retract_changelog(records: DataFrame) -> DataFrame:
+def retract_changelog(records: DataFrame, chunk: int = REC_CHUNK) -> DataFrame:
     """The per-ad maximum uid as a changelog in rec_id order: retract the old row, add the new.
 
     A record raises its ad's maximum when its uid exceeds every earlier uid
@@ -72,7 +72,7 @@ def retract_changelog(records: DataFrame) -> DataFrame:
     the record's rec_id chunk and the carried maximum of the ad's earlier
     chunks, so a hot ad is scanned by many tasks.
     """
-    d = records.select("rec_id", "aid", "uid").withColumn("_chunk", floor_div(F.col("rec_id"), REC_CHUNK))
+    d = records.select("rec_id", "aid", "uid").withColumn("_chunk", floor_div(F.col("rec_id"), chunk))
     local = Window.partitionBy("aid", "_chunk").orderBy("rec_id").rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_local_prev", F.max("uid").over(local))
     per_chunk = d.groupBy("aid", "_chunk").agg(F.max("uid").alias("_cmax"))

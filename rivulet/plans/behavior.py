@@ -80,12 +80,12 @@ def group_collapse_repeats(behavior: DataFrame) -> DataFrame:
 DAY_S = 86400
 
 
-def idle_timeout_count(behavior: DataFrame, idle_s: int = 60) -> DataFrame:
+def idle_timeout_count(behavior: DataFrame, idle_s: int = 60, chunk_s: int = DAY_S) -> DataFrame:
     """Per user, the running row count at each time followed by more than ``idle_s`` of silence."""
     from rivulet.operators.scans import idle_fires
 
     timed = behavior.where(F.col("ts").isNotNull()).select("user_id", "ts")
-    return idle_fires(timed, ["user_id"], "ts", idle_s, DAY_S)
+    return idle_fires(timed, ["user_id"], "ts", idle_s, chunk_s)
 
 
 def group_count_prefixed_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -43,13 +43,13 @@ def decode_train_events_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _publish_chunk() -> Column:
-    return floor_div(F.unix_micros("publish_time"), HOUR_US)
+def _publish_chunk(chunk_us: int = HOUR_US) -> Column:
+    return floor_div(F.unix_micros("publish_time"), chunk_us)
 
 
-def label_running_sum(events: DataFrame) -> DataFrame:
+def label_running_sum(events: DataFrame, chunk_us: int = HOUR_US) -> DataFrame:
     """Each event with its label replaced by the user's label total so far, in publish order."""
-    summed = running_sums(events, ["uid"], PUBLISH_ORDER, _publish_chunk(), {"label_total": F.col("label").cast("long")})
+    summed = running_sums(events, ["uid"], PUBLISH_ORDER, _publish_chunk(chunk_us), {"label_total": F.col("label").cast("long")})
     return summed.select("partition", "offset", "aid", "uid", "label_total", "ts")
 
 
@@ -61,14 +61,14 @@ def train_label_running_sum_job(spark: SparkSession, tables: str) -> DataFrame:
     return totals
 
 
-def count_window_clicks(events: DataFrame, size: int = 5, slide: int = 2) -> DataFrame:
+def count_window_clicks(events: DataFrame, size: int = 5, slide: int = 2, chunk_us: int = HOUR_US) -> DataFrame:
     """Per ad, at every ``slide``-th event n, the clicks among its last ``size`` events.
 
     With ``n`` and the running click total ``S(n)`` from one chunked scan,
     the window sum is ``S(n) - S(n - size)``, found by an equi-join on
     ``(aid, n)``, which has no hot keys.
     """
-    scanned = running_sums(events, ["aid"], PUBLISH_ORDER, _publish_chunk(), {"n": F.lit(1).cast("long"), "s": F.col("label").cast("long")})
+    scanned = running_sums(events, ["aid"], PUBLISH_ORDER, _publish_chunk(chunk_us), {"n": F.lit(1).cast("long"), "s": F.col("label").cast("long")})
     at = scanned.where(F.pmod("n", F.lit(slide)) == 0).select("aid", "n", "s")
     before = scanned.select("aid", (F.col("n") + size).alias("n"), F.col("s").alias("s_before"))
     j = at.join(before, ["aid", "n"], "left")

@@ -12,9 +12,10 @@ from rivulet.operators.windows import floor_div
 from rivulet.sources import text as textio
 from rivulet.sources.tables import read_table
 
-# Lines per chunk when numbering tokens in line order; a word occurring in
-# every line is then numbered by many tasks, one per chunk of lines.
-LINE_CHUNK = 4096
+# Lines per chunk when numbering tokens in line order. A word occurring in
+# every line is numbered by many tasks, one per chunk of lines, and a global
+# numbering of 10^12 lines keeps about 4 million chunk totals.
+LINE_CHUNK = 262_144
 
 
 def token_occurrences(lines: DataFrame, tokens) -> DataFrame:
@@ -38,19 +39,22 @@ def word_count_files(spark: SparkSession, src: str, dst: str) -> DataFrame:
     return back.select(parts[0].alias("word"), parts[1].cast("long").alias("count"))
 
 
-def token_sequence(spark: SparkSession, tables: str) -> DataFrame:
+def number_tokens(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
     """Number every word occurrence 1, 2, ... in (line, position) order without gaps."""
-    lines = read_table(spark, tables, "text_lines")
     occ = token_occurrences(lines, word_tokens(F.col("text")))
-    numbered = row_number_by(occ, [], ["line_id", "position"], floor_div(F.col("line_id"), LINE_CHUNK), "seq")
+    numbered = row_number_by(occ, [], ["line_id", "position"], floor_div(F.col("line_id"), chunk_lines), "seq")
     return numbered.select("seq", "line_id", "position", "word")
 
 
-def running_word_count(lines: DataFrame, whitespace: bool = False) -> DataFrame:
+def token_sequence(spark: SparkSession, tables: str) -> DataFrame:
+    return number_tokens(read_table(spark, tables, "text_lines"))
+
+
+def running_word_count(lines: DataFrame, whitespace: bool = False, chunk_lines: int = LINE_CHUNK) -> DataFrame:
     """Each token occurrence with its word's count so far, in (line, position) order."""
     tokens = whitespace_tokens(F.col("text")) if whitespace else word_tokens(F.col("text"))
     occ = token_occurrences(lines, tokens)
-    counted = row_number_by(occ, ["word"], ["line_id", "position"], floor_div(F.col("line_id"), LINE_CHUNK), "count")
+    counted = row_number_by(occ, ["word"], ["line_id", "position"], floor_div(F.col("line_id"), chunk_lines), "count")
     return counted.select("line_id", "position", "word", "count")
 
 

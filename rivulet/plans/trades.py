@@ -13,9 +13,9 @@ from rivulet.sources.tables import read_table
 HOUR_MS = 3_600_000
 
 
-def session_window_sums(trades: DataFrame, gap_ms: int = 3) -> DataFrame:
+def session_window_sums(trades: DataFrame, gap_ms: int = 3, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Trades per customer burst; consecutive trades at most ``gap_ms`` apart share a burst."""
-    s = gap_sessions(trades.select("customer_id", "ts"), ["customer_id"], "ts", gap_ms, HOUR_MS)
+    s = gap_sessions(trades.select("customer_id", "ts"), ["customer_id"], "ts", gap_ms, chunk_ms)
     return s.select("customer_id", "session_start", F.col("rows").alias("trades"))
 
 

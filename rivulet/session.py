@@ -18,6 +18,26 @@ JOB_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, shuffle_bytes_hint: int | None = None) -> dict[str, str]:
+    """Settings for a large cluster: many shuffle partitions, coalesced at run time.
+
+    Shuffles start with about four partitions per core (or one per 128 MB of
+    ``shuffle_bytes_hint``, whichever is more); adaptive execution merges
+    small ones toward 128 MB and splits skewed join partitions. Scans cut
+    files into 256 MB splits.
+    """
+    parts = 4 * total_cores
+    if shuffle_bytes_hint:
+        parts = max(parts, shuffle_bytes_hint // (128 << 20))
+    return {
+        **JOB_CONF,
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "rivulet") -> SparkSession:
     """A session for local runs and tests; clusters pass their own settings."""
     builder = (
