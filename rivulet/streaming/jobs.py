@@ -319,3 +319,14 @@ def score_stream(spark: SparkSession, src: str, models: str, sink: str, checkpoi
         scored.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
     run_available(stream_train_events(spark, src).writeStream.foreachBatch(write), checkpoint)
+
+
+TAGGED_SCHEMA = "side int, aid long, arrival long, created_ms long, creative_id long, partition int, offset long"
+
+
+def ad_buffered_join_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+    """The buffered ad/event join over a tagged stream of both inputs in arrival order."""
+    from rivulet.streaming.stateful import buffered_join
+
+    tagged = spark.readStream.schema(TAGGED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    run_available(buffered_join(tagged).writeStream.format("parquet").option("path", sink), checkpoint)

@@ -129,3 +129,78 @@ def retract_changelog(records: DataFrame) -> DataFrame:
 
     state = T.StructType([T.StructField("max_uid", T.LongType())])
     return records.select("rec_id", "aid", "uid").groupBy("aid").applyInPandasWithState(step, CHANGELOG_OUT, state, "append", GroupStateTimeout.NoTimeout)
+
+
+BUFFERED_OUT = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("aid", T.LongType()),
+        T.StructField("created_ms", T.LongType()),
+        T.StructField("creative_id", T.LongType()),
+        T.StructField("triggered_by", T.StringType()),
+    ]
+)
+
+BUFFERED_STATE = T.StructType(
+    [
+        T.StructField("first_ms", T.LongType()),
+        T.StructField("ad_ms", T.ArrayType(T.LongType())),
+        T.StructField("ad_creative", T.ArrayType(T.LongType())),
+        T.StructField("wait_partition", T.ArrayType(T.IntegerType())),
+        T.StructField("wait_offset", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def tag_buffered_inputs(ads: DataFrame, events: DataFrame) -> DataFrame:
+    """One input of both sides: ad rows arrive at ``created_ms``, events at ``ts``."""
+    left = ads.select(
+        F.lit(0).alias("side"), "aid", F.col("created_ms").alias("arrival"), "created_ms", "creative_id",
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+    )
+    right = events.select(
+        F.lit(1).alias("side"), "aid", F.col("ts").alias("arrival"), F.lit(None).cast("long").alias("created_ms"),
+        F.lit(None).cast("long").alias("creative_id"), "partition", "offset",
+    )
+    return left.unionByName(right)
+
+
+def buffered_join(tagged: DataFrame) -> DataFrame:
+    """Keep ad rows per aid; join each event with the ad rows already arrived, or hold it.
+
+    An event finding earlier ad rows pairs with each ('right'). Otherwise it
+    waits and pairs with the ad's first-arriving rows ('left'), including
+    later exact copies of that first row. Rows of a key are taken in arrival
+    order (ad rows first at equal times), so the input must arrive in that
+    order across micro-batches. State holds the ad rows and the events that
+    waited for them.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (aid,) = key
+        if state.exists:
+            first, ad_ms, ad_cr, w_part, w_off = state.get
+            ad_ms, ad_cr, w_part, w_off = list(ad_ms), list(ad_cr), list(w_part), list(w_off)
+        else:
+            first, ad_ms, ad_cr, w_part, w_off = None, [], [], [], []
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrival", "side"], kind="stable")
+        out = []
+        for r in pdf.itertuples(index=False):
+            if r.side == 0:
+                created, creative = int(r.created_ms), None if pd.isna(r.creative_id) else int(r.creative_id)
+                if first is None:
+                    first = created
+                ad_ms.append(created)
+                ad_cr.append(creative)
+                if created == first:
+                    out.extend((p, o, aid, created, creative, "left") for p, o in zip(w_part, w_off))
+            elif ad_ms:
+                out.extend((int(r.partition), int(r.offset), aid, m, c, "right") for m, c in zip(ad_ms, ad_cr))
+            else:
+                w_part.append(int(r.partition))
+                w_off.append(int(r.offset))
+        state.update((first, ad_ms, ad_cr, w_part, w_off))
+        yield pd.DataFrame(out, columns=["partition", "offset", "aid", "created_ms", "creative_id", "triggered_by"])
+
+    return tagged.groupBy("aid").applyInPandasWithState(step, BUFFERED_OUT, BUFFERED_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -155,3 +155,20 @@ def test_model_and_score_streams(spark, tmp_path):
     expected = sorted(tuple(r) for r in ev.score_with_latest_model(events, ev.window_models(events)).collect() if r.offset != 99)
     assert got == expected
     assert any(r[4] is not None for r in got) and any(r[4] is None for r in got)
+
+
+def test_buffered_join_stream_small(spark, tmp_path):
+    from rivulet.streaming.stateful import tag_buffered_inputs
+
+    ads = spark.createDataFrame([(1, 100, 7), (1, 100, 7), (1, 300, 8), (2, 10, 9)], "aid long, created_ms long, creative_id long")
+    evs = spark.createDataFrame([(0, 1, 1, 50), (0, 2, 1, 150), (0, 3, 1, 400), (0, 4, 3, 5)], "partition int, offset long, aid long, ts long")
+    tagged = tag_buffered_inputs(ads, evs).orderBy("arrival", "side")
+    src = str(tmp_path / "src")
+    rows = tagged.collect()
+    for i in range(0, len(rows), 3):
+        spark.createDataFrame(rows[i : i + 3], tagged.schema).coalesce(1).write.mode("append").parquet(src)
+    sink = str(tmp_path / "sink")
+    jobs.ad_buffered_join_stream(spark, src, sink, str(tmp_path / "ckpt"))
+    got = sorted((r.offset, r.created_ms, r.creative_id, r.triggered_by) for r in spark.read.parquet(sink).collect())
+    assert got == [(1, 100, 7, "left"), (1, 100, 7, "left"), (2, 100, 7, "right"), (2, 100, 7, "right"),
+                   (3, 100, 7, "right"), (3, 100, 7, "right"), (3, 300, 8, "right")]
