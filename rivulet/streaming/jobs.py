@@ -330,3 +330,36 @@ def ad_buffered_join_stream(spark: SparkSession, src: str, sink: str, checkpoint
 
     tagged = spark.readStream.schema(TAGGED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
     run_available(buffered_join(tagged).writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+TRADE_SCHEMA = "ts long, customer_id long, trade_info string"
+
+
+def session_sums_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, gap_ms: int = 3, delay: str = "2 minutes") -> None:
+    """Trades per customer burst with Spark's session windows; each burst is appended once closed.
+
+    A session window of gap g merges rows whose spans ``[ts, ts + g)``
+    overlap or touch, so rows exactly ``gap_ms`` apart share a burst and rows
+    further apart do not. The watermark tolerates ``delay`` of disorder;
+    later rows are dropped.
+    """
+    trades = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    t = trades.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", delay)
+    s = t.groupBy("customer_id", F.session_window("_et", f"{gap_ms} milliseconds").alias("_s")).agg(
+        F.min("ts").alias("session_start"), F.count(F.lit(1)).alias("trades")
+    )
+    out = s.select("customer_id", "session_start", "trades")
+    run_available(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
+
+
+def tumbling_top_n_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, size_ms: int = 5000, n: int = 3, delay: str = "2 minutes") -> None:
+    """Busiest customers per tumbling window, ranked when the window closes (append mode)."""
+    trades = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    t = trades.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", delay)
+    counts = t.groupBy("customer_id", F.window("_et", f"{size_ms} milliseconds").alias("_w")).agg(F.count(F.lit(1)).alias("trades"))
+    counts = counts.select(F.unix_millis(F.col("_w.end")).alias("window_end"), "customer_id", "trades")
+
+    def rank(batch: DataFrame) -> DataFrame:
+        return top_n_per_group(batch, ["window_end"], "trades", ["customer_id"], n).select("window_end", "rank", "customer_id", "trades")
+
+    run_available(counts.writeStream.outputMode("append").foreachBatch(batch_writer(sink, rank)), checkpoint)

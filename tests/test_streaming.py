@@ -172,3 +172,26 @@ def test_buffered_join_stream_small(spark, tmp_path):
     got = sorted((r.offset, r.created_ms, r.creative_id, r.triggered_by) for r in spark.read.parquet(sink).collect())
     assert got == [(1, 100, 7, "left"), (1, 100, 7, "left"), (2, 100, 7, "right"), (2, 100, 7, "right"),
                    (3, 100, 7, "right"), (3, 100, 7, "right"), (3, 300, 8, "right")]
+
+
+def test_trade_streams_match_batch(spark, sf001, tmp_path):
+    from rivulet.plans import trades
+
+    base = spark.read.parquet(f"{sf001}/trade_feed.parquet")
+    # Replayed in event-time order so no row is behind the watermark; the
+    # closing row far in the future closes every window and burst.
+    closing = spark.createDataFrame([(10**13, -1, None)], "ts long, customer_id long, trade_info string")
+    rows = base.unionByName(closing).orderBy("ts").collect()
+    src = str(tmp_path / "src")
+    step = len(rows) // 3 + 1
+    for i in range(0, len(rows), step):
+        spark.createDataFrame(rows[i : i + step], base.schema).coalesce(1).write.mode("append").parquet(src)
+    s_sink, t_sink = str(tmp_path / "sessions"), str(tmp_path / "top")
+    jobs.session_sums_stream(spark, src, s_sink, str(tmp_path / "s-ckpt"))
+    jobs.tumbling_top_n_stream(spark, src, t_sink, str(tmp_path / "t-ckpt"))
+    got_s = sorted(tuple(r) for r in spark.read.parquet(s_sink).collect() if r.customer_id != -1)
+    exp_s = sorted(tuple(r) for r in trades.session_window_sums(base).collect())
+    assert got_s == exp_s
+    got_t = sorted(tuple(r) for r in read_batches(spark, t_sink).drop("batch_id").collect() if r.customer_id != -1)
+    exp_t = sorted(tuple(r) for r in trades.tumbling_top_n(base).collect())
+    assert got_t == exp_t
