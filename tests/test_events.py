@@ -70,3 +70,26 @@ def test_async_enrich_unordered(spark):
     got = ev.async_enrich(df, "uid", ev.remainder_key, ordered=False).collect()
     assert sorted(r.uid for r in got) == list(range(50))
     assert all(r.enrich_key == ev.remainder_key(r.uid) for r in got)
+
+
+def test_sliding_sum_injected_clock(spark, sf001):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    events = ev.train_events(spark, sf001)
+    got = {(r.aid, int(r.window_start.timestamp() * 1000)): r.label_sum for r in ev.sliding_sum_processing_time(events, F.timestamp_millis("ts")).collect()}
+    expected = Counter()
+    for r in events.select("aid", "label", "ts").collect():
+        first = (r.ts // 500) * 500 - 2000
+        for start in range(first, first + 2500, 500):
+            expected[(r.aid, start)] += r.label
+    assert got == dict(expected)
+
+
+def test_sliding_sum_wall_clock_conserves_labels(spark, sf001):
+    events = ev.train_events(spark, sf001)
+    total = sum(r.label for r in events.select("label").collect())
+    rows = ev.sliding_sum_processing_time(events).collect()
+    # Every row lies in exactly five windows of 2.5 s sliding by 0.5 s.
+    assert sum(r.label_sum for r in rows) == 5 * total
