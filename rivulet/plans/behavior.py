@@ -76,11 +76,12 @@ def group_collapse_repeats(behavior: DataFrame) -> DataFrame:
     return behavior.where(F.col("category_id").isNotNull()).select("user_id", "category_id").distinct()
 
 
-# Event time is split into one-day chunks for the per-user scans.
-DAY_S = 86400
+# Event time is split into one-hour chunks for the per-user scans, so even a
+# user holding a large share of all rows is scanned by many tasks.
+CHUNK_S = 3600
 
 
-def idle_timeout_count(behavior: DataFrame, idle_s: int = 60, chunk_s: int = DAY_S) -> DataFrame:
+def idle_timeout_count(behavior: DataFrame, idle_s: int = 60, chunk_s: int = CHUNK_S) -> DataFrame:
     """Per user, the running row count at each time followed by more than ``idle_s`` of silence."""
     from rivulet.operators.scans import idle_fires
 
