@@ -363,3 +363,17 @@ def tumbling_top_n_stream(spark: SparkSession, src: str, sink: str, checkpoint:
         return top_n_per_group(batch, ["window_end"], "trades", ["customer_id"], n).select("window_end", "rank", "customer_id", "trades")
 
     run_available(counts.writeStream.outputMode("append").foreachBatch(batch_writer(sink, rank)), checkpoint)
+
+
+def sliding_sum_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, size: str = "2500 milliseconds", slide: str = "500 milliseconds", files_per_trigger: int = 1) -> None:
+    """Per-ad label sums over sliding windows of processing time, as an update-mode changelog.
+
+    Each micro-batch stamps its rows with the batch's current time; the
+    watermark on that clock lets state of past windows be dropped.
+    """
+    events = ev.decode_train_events(
+        spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
+    )[0]
+    stamped = events.withColumn("_clock", F.current_timestamp()).withWatermark("_clock", size)
+    sums = ev.sliding_sum_processing_time(stamped, F.col("_clock"), size, slide)
+    run_available(sums.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
