@@ -377,3 +377,15 @@ def sliding_sum_stream(spark: SparkSession, src: str, sink: str, checkpoint: str
     stamped = events.withColumn("_clock", F.current_timestamp()).withWatermark("_clock", size)
     sums = ev.sliding_sum_processing_time(stamped, F.col("_clock"), size, slide)
     run_available(sums.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
+
+
+def profile_pattern_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+    """Pattern matches of start, gender, language, birthday, city over a profile-topic stream."""
+    from rivulet.functions.profile_rules import RULES, matches
+    from rivulet.plans.profiles import decode_profiles
+    from rivulet.streaming.stateful import pattern_match
+
+    msgs = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    profiles = decode_profiles(msgs)[0]
+    stages = {"start": F.lit(True), **{r: matches(r) for r in RULES}}
+    run_available(pattern_match(profiles, stages).writeStream.format("parquet").option("path", sink), checkpoint)

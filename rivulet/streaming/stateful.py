@@ -204,3 +204,96 @@ def buffered_join(tagged: DataFrame) -> DataFrame:
         yield pd.DataFrame(out, columns=["partition", "offset", "aid", "created_ms", "creative_id", "triggered_by"])
 
     return tagged.groupBy("aid").applyInPandasWithState(step, BUFFERED_OUT, BUFFERED_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+MATCH_OUT = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("start_partition", T.IntegerType()),
+        T.StructField("start_offset", T.LongType()),
+        T.StructField("stages", T.StringType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
+
+MATCH_STATE = T.StructType(
+    [
+        T.StructField("subset", T.ArrayType(T.IntegerType())),
+        T.StructField("next_stage", T.ArrayType(T.IntegerType())),
+        T.StructField("start_us", T.ArrayType(T.LongType())),
+        T.StructField("steps", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def pattern_match(messages: DataFrame, stages: dict, within_us: int | None = None) -> DataFrame:
+    """Ordered pattern matches per user as a stream; rows as the batch ``operators.patterns``.
+
+    ``messages`` carries ``id, partition, offset, publish_time``; ``stages``
+    maps stage name to predicate, in pattern order. Per user, state holds the
+    open partial matches; each message (in publish order) first advances the
+    open matches whose next stage it meets, then opens a match for every
+    stage subset whose first stage it meets. A complete match emits one row
+    per stage. With ``within_us`` an open match older than that (by publish
+    time of its first message) is dropped, which bounds the state.
+    """
+    from rivulet.operators.patterns import stage_subsets
+
+    names = list(stages)
+    subsets = stage_subsets(names)
+    index = {n: i for i, n in enumerate(names)}
+    plans = [[index[n] for n in sub] for sub in subsets]
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (uid,) = key
+        if state.exists:
+            sub, nxt, start, steps = (list(x) for x in state.get)
+        else:
+            sub, nxt, start, steps = [], [], [], []
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["pub_us", "partition", "offset"], kind="stable")
+        out = []
+        for r in pdf.itertuples(index=False):
+            flags = [bool(getattr(r, f"m{i}")) for i in range(len(names))]
+            here = f"{int(r.partition)}:{int(r.offset)}"
+            keep_sub, keep_nxt, keep_start, keep_steps = [], [], [], []
+            for s, n, t0, st in zip(sub, nxt, start, steps):
+                if within_us is not None and r.pub_us - t0 > within_us:
+                    continue
+                plan = plans[s]
+                if flags[plan[n]]:
+                    st = f"{st};{here}"
+                    n += 1
+                    if n == len(plan):
+                        out.extend(_match_rows(uid, names, plan, st))
+                        continue
+                keep_sub.append(s)
+                keep_nxt.append(n)
+                keep_start.append(t0)
+                keep_steps.append(st)
+            for s, plan in enumerate(plans):
+                if flags[plan[0]]:
+                    if len(plan) == 1:
+                        out.extend(_match_rows(uid, names, plan, here))
+                    else:
+                        keep_sub.append(s)
+                        keep_nxt.append(1)
+                        keep_start.append(int(r.pub_us))
+                        keep_steps.append(here)
+            sub, nxt, start, steps = keep_sub, keep_nxt, keep_start, keep_steps
+        state.update((sub, nxt, start, steps))
+        yield pd.DataFrame(out, columns=[f.name for f in MATCH_OUT.fields])
+
+    flagged = messages.select(
+        "id", "partition", "offset", F.unix_micros("publish_time").alias("pub_us"),
+        *[F.coalesce(p, F.lit(False)).alias(f"m{i}") for i, p in enumerate(stages.values())],
+    )
+    return flagged.groupBy("id").applyInPandasWithState(step, MATCH_OUT, MATCH_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def _match_rows(uid, names: list[str], plan: list[int], steps: str) -> list[tuple]:
+    parts = [tuple(int(x) for x in s.split(":")) for s in steps.split(";")]
+    label = ",".join(names[i] for i in plan)
+    start_p, start_o = parts[0]
+    return [(uid, start_p, start_o, label, names[i], p, o) for i, (p, o) in zip(plan, parts)]

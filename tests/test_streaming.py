@@ -195,3 +195,27 @@ def test_trade_streams_match_batch(spark, sf001, tmp_path):
     got_t = sorted(tuple(r) for r in read_batches(spark, t_sink).drop("batch_id").collect() if r.customer_id != -1)
     exp_t = sorted(tuple(r) for r in trades.tumbling_top_n(base).collect())
     assert got_t == exp_t
+
+
+def test_pattern_match_stream_equals_batch(spark, tmp_path):
+    from rivulet.operators.patterns import pattern_match as batch_match
+    from rivulet.streaming.stateful import pattern_match as stream_match
+
+    t0 = dt.datetime(2025, 3, 3)
+    # Made-up messages: (id, partition, offset, seconds, a, b) with two flags.
+    rows = [(1, 0, 0, 0, True, False), (1, 0, 1, 5, False, True), (1, 0, 2, 9, True, True), (2, 0, 3, 1, False, True), (1, 0, 4, 20, False, False)]
+    df = spark.createDataFrame(
+        [(i, p, o, t0 + dt.timedelta(seconds=s), a, b) for i, p, o, s, a, b in rows], "id long, partition int, offset long, publish_time timestamp, a boolean, b boolean"
+    )
+    src = str(tmp_path / "src")
+    df.where("offset < 2").coalesce(1).write.parquet(src)
+    df.where("offset >= 2").coalesce(1).write.mode("append").parquet(src)
+    stages = {"any": F.lit(True), "a": F.col("a"), "b": F.col("b")}
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", "1").parquet(src)
+    sink = str(tmp_path / "sink")
+    from rivulet.streaming.sinks import run_available
+
+    run_available(stream_match(stream, stages).writeStream.format("parquet").option("path", sink), str(tmp_path / "ckpt"))
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
+    expected = sorted(tuple(r) for r in batch_match(df, "id", ["publish_time", "partition", "offset"], stages, ["partition", "offset"], F.lit(0)).collect())
+    assert got == expected and len(got) > 10
