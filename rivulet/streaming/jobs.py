@@ -389,3 +389,12 @@ def profile_pattern_stream(spark: SparkSession, src: str, sink: str, checkpoint:
     profiles = decode_profiles(msgs)[0]
     stages = {"start": F.lit(True), **{r: matches(r) for r in RULES}}
     run_available(pattern_match(profiles, stages).writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def rowtime_filter_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, cutoff_s: int | None = None) -> None:
+    """Profile messages as a stream table with create time as its event time, kept after a cutoff."""
+    from rivulet.plans.profiles import ROWTIME_CUTOFF_S, decode_profiles, rowtime_filter
+
+    msgs = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    kept = rowtime_filter(decode_profiles(msgs)[0], ROWTIME_CUTOFF_S if cutoff_s is None else cutoff_s)
+    run_available(kept.writeStream.format("parquet").option("path", sink), checkpoint)
