@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import concurrent.futures as cf
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -166,22 +167,33 @@ def async_enrich(
 ) -> DataFrame:
     """Add ``out`` = ``lookup(col)`` through concurrent calls, at most ``capacity`` in flight per task.
 
-    A call taking longer than ``timeout_s`` fails the task. Ordered mode
-    keeps each task's input order; unordered mode emits rows as calls finish.
+    A call taking longer than ``timeout_s`` (timed from its own start) fails
+    the task, and so the job once task retries are spent. Ordered mode keeps
+    each task's input order; unordered mode emits rows as calls finish.
     """
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.StringType())])
 
+    def timed(v):
+        started = time.monotonic()
+        result = lookup(v)
+        if time.monotonic() - started > timeout_s:
+            raise TimeoutError(f"lookup of {v!r} took longer than {timeout_s} s")
+        return result
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
             for pdf in batches:
-                futures = [pool.submit(lookup, v) for v in pdf[col].tolist()]
+                futures = [pool.submit(timed, v) for v in pdf[col].tolist()]
+                # A call that never returns is caught by this guard on the whole batch.
+                guard = 2 * timeout_s * (-(-len(futures) // capacity) + 1)
                 if ordered:
-                    results = [f.result(timeout=timeout_s) for f in futures]
+                    deadline = time.monotonic() + guard
+                    results = [f.result(timeout=max(0.0, deadline - time.monotonic())) for f in futures]
                     yield pdf.assign(**{out: results})
                 else:
                     index = {f: i for i, f in enumerate(futures)}
                     order, results = [], []
-                    for f in cf.as_completed(futures, timeout=timeout_s * max(1, len(futures) / capacity)):
+                    for f in cf.as_completed(futures, timeout=guard):
                         order.append(index[f])
                         results.append(f.result())
                     yield pdf.iloc[order].assign(**{out: results})

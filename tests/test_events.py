@@ -93,3 +93,21 @@ def test_sliding_sum_wall_clock_conserves_labels(spark, sf001):
     rows = ev.sliding_sum_processing_time(events).collect()
     # Every row lies in exactly five windows of 2.5 s sliding by 0.5 s.
     assert sum(r.label_sum for r in rows) == 5 * total
+
+
+def test_async_enrich_timeout_fails(spark):
+    def slow_lookup(v):
+        import time
+
+        time.sleep(0.3)
+        return "slow"
+
+    df = spark.range(3).withColumnRenamed("id", "uid")
+    with pytest.raises(Exception, match="longer than|TimeoutError"):
+        ev.async_enrich(df, "uid", slow_lookup, timeout_s=0.1).collect()
+
+
+def test_async_enrich_keeps_order(spark):
+    df = spark.range(200).withColumnRenamed("id", "uid").coalesce(1)
+    got = [r.uid for r in ev.async_enrich(df, "uid", ev.remainder_key, capacity=5).collect()]
+    assert got == list(range(200))
