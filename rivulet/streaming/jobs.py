@@ -53,18 +53,17 @@ def stream_train_events(spark: SparkSession, path: str) -> DataFrame:
 def hot_items_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, n: int = 3) -> None:
     """Top ``n`` items per sliding hour (every five minutes), appended once each window closes.
 
-    The watermark trails the greatest time seen by 1 ms. Windows are counted
-    by a stateful aggregate in append mode, so each (item, window) count is
-    emitted exactly once, after its window closed; every closed window's
-    counts arrive in the same micro-batch and are ranked there.
+    The watermark trails the greatest time seen by 1 ms. Views are counted
+    per five-minute pane by a first stateful aggregate; closed panes feed a
+    second one that sums them into the 12 sliding windows containing each
+    pane, so raw views are never multiplied by 12. Both run in append mode:
+    every (item, window) count is emitted once, after its window closed, and
+    a closed window's counts arrive in one micro-batch, where they are ranked.
     """
     v = views(stream_behavior_csv(spark, src, max_files_per_trigger=1)).withColumn("_et", F.timestamp_seconds("ts"))
-    counts = (
-        v.withWatermark("_et", "1 millisecond")
-        .groupBy("item_id", F.window("_et", "60 minutes", "5 minutes").alias("_w"))
-        .agg(F.count(F.lit(1)).alias("views"))
-        .select("item_id", F.col("_w.end").alias("window_end"), "views")
-    )
+    panes = v.withWatermark("_et", "1 millisecond").groupBy("item_id", F.window("_et", "5 minutes").alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    windows = panes.groupBy("item_id", F.window(F.window_time("_p"), "60 minutes", "5 minutes").alias("_w")).agg(F.sum("_n").alias("views"))
+    counts = windows.select("item_id", F.col("_w.end").alias("window_end"), "views")
 
     def rank(batch: DataFrame) -> DataFrame:
         return top_n_per_group(batch, ["window_end"], "views", ["item_id"], n).select("window_end", "rank", "item_id", "views")
