@@ -219,3 +219,24 @@ def test_pattern_match_stream_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
     expected = sorted(tuple(r) for r in batch_match(df, "id", ["publish_time", "partition", "offset"], stages, ["partition", "offset"], F.lit(0)).collect())
     assert got == expected and len(got) > 10
+
+
+def test_hot_items_stream_equals_batch_when_in_order(spark, tmp_path):
+    from rivulet.plans import behavior
+
+    base = 1_740_960_000
+    # Made-up views of a few items over three hours, written in time order, plus
+    # one late row of another kind and a closing row far in the future.
+    rows = [(u % 7, (u * 13) % 5, 1, "pv", base + 37 * u) for u in range(300)]
+    rows += [(1, 9, 1, "buy", base + 10), (0, 4, 1, "pv", base + 10**6)]
+    schema = "userId long, itemId long, categoryId int, behavior string, timestamp long"
+    src = str(tmp_path / "src")
+    for i in range(0, len(rows), 100):
+        spark.createDataFrame(rows[i : i + 100], schema).coalesce(1).write.mode("append").option("header", "true").csv(src)
+    sink = str(tmp_path / "sink")
+    jobs.hot_items_stream(spark, src, sink, str(tmp_path / "ckpt"))
+    got = sorted(tuple(r) for r in read_batches(spark, sink).drop("batch_id").collect())
+    batch = spark.createDataFrame(rows, schema).toDF("user_id", "item_id", "category_id", "behavior", "ts")
+    closed = base + 10**6
+    expected = sorted(tuple(r) for r in behavior.hot_items(batch).collect() if r.window_end.timestamp() <= closed - 3600)
+    assert got == expected and len(got) > 30
