@@ -1,0 +1 @@
+"""Readers and writers: parquet tables, delimited and text files, topics and databases."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs, idempotent sinks and stateful stream operators."""
