@@ -56,3 +56,11 @@ def test_partition_counts_sum(spark, sf001):
     got = text.partition_counts_job(spark, sf001).collect()
     assert sum(r.rows for r in got) == spark.read.parquet(f"{sf001}/text_lines.parquet").count()
     assert len({r.partition_id for r in got}) == len(got)
+
+
+def test_word_count_overwrites_output(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    spark.createDataFrame([("a b a",)], "value string").write.text(src)
+    text.word_count_files(spark, src, out)
+    got = sorted(tuple(r) for r in text.word_count_files(spark, src, out).collect())
+    assert got == [("a", 2), ("b", 1)]
