@@ -64,3 +64,14 @@ def test_word_count_overwrites_output(spark, tmp_path):
     text.word_count_files(spark, src, out)
     got = sorted(tuple(r) for r in text.word_count_files(spark, src, out).collect())
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_sink_csv_and_sink_text_separators(spark, tmp_path):
+    df = spark.createDataFrame([("hello", 2), ("a b", 1)], "word string, count long")
+    out = str(tmp_path / "csv")
+    textio.sink_csv(df, out, sep=" ")
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines == ['"a b" 1', "hello 2"]
+    out2 = str(tmp_path / "txt")
+    textio.sink_text(df, out2, ["word", "count"], sep="\t")
+    assert sorted(r.value for r in spark.read.text(out2).collect()) == ["a b\t1", "hello\t2"]
