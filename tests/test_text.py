@@ -75,3 +75,14 @@ def test_sink_csv_and_sink_text_separators(spark, tmp_path):
     out2 = str(tmp_path / "txt")
     textio.sink_text(df, out2, ["word", "count"], sep="\t")
     assert sorted(r.value for r in spark.read.text(out2).collect()) == ["a b\t1", "hello\t2"]
+
+
+def test_side_output_lines(spark, tmp_path):
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 3, 3, 9, 0, 0)
+    lines = spark.createDataFrame([("Short words AND wonderful extras", t0), ("and WONDERFUL", t0 + dt.timedelta(seconds=7))], "text string, arrived_at timestamp")
+    side = str(tmp_path / "side")
+    counts = {(r.word, r.window_start.second): r["count"] for r in text.side_output_word_count(spark, lines, side).collect()}
+    assert counts == {("short", 0): 1, ("words", 0): 1, ("and", 0): 1, ("and", 5): 1}
+    assert sorted(r.value for r in spark.read.text(side).collect()) == ["rejected: extras", "rejected: wonderful", "rejected: wonderful"]
