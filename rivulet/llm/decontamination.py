@@ -64,13 +64,13 @@ def benchmark_hits(
     if (found["bytes"] or 0) <= broadcast_bytes:
         grams = F.broadcast(grams)
 
-    texts = docs.select(F.xxhash64("text").alias("text_key"), F.md5("text").alias("digest"), word_array(F.col("text")).alias("words"))
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.md5("text").alias("digest"), word_array(F.col("text")).alias("words"))
     every = reduce(lambda a, b: F.concat(a, b), [_windows(F.col("words"), n) for n in lengths])
     hits = (
-        texts.select("text_key", "digest", F.explode(every).alias("w"))
-        .select("text_key", "digest", "w.start", "w.length", "w.gram")
+        texts.select("row_key", "digest", F.explode(every).alias("w"))
+        .select("row_key", "digest", "w.start", "w.length", "w.gram")
         .join(grams, ["gram", "length"])
-        .groupBy("text_key", "digest")
+        .groupBy("row_key", "digest")
         .agg(
             F.collect_set(F.struct("start", "length")).alias("starts"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
@@ -80,9 +80,9 @@ def benchmark_hits(
     hits = hits.withColumn("n_hit", F.size(F.array_distinct(covered)).cast("long"))
     return (
         docs.select(
-            "doc_id", word_count(F.col("text")).alias("n_words"), F.xxhash64("text").alias("text_key"), F.md5("text").alias("digest")
+            "doc_id", word_count(F.col("text")).alias("n_words"), F.xxhash64("doc_id", "text").alias("row_key"), F.md5("text").alias("digest")
         )
-        .join(hits, ["text_key", "digest"], "left")
+        .join(hits, ["row_key", "digest"], "left")
         .select(
             "doc_id",
             "n_words",
