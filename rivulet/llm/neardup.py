@@ -16,6 +16,8 @@ SIMILARITY = 0.8
 WORDS = 5
 BANDS, ROWS = 24, 5
 SIGNATURE = BANDS * ROWS
+PROMISING = 0.65  # agreement of signatures that a pair at SIMILARITY misses once in 20,000 times
+BLOCK = 512
 
 
 def _bags(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -122,21 +124,66 @@ def verify_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _promising(pairs: DataFrame, least: float = 0.55) -> DataFrame:
-    """Pairs (a, b, short_a, short_b) of which enough signature bytes agree.
-
-    A pair at similarity 0.8 falls below ``least`` with a chance under 1e-9.
-    """
+def _promising(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b, short_a, short_b) of which enough signature bytes agree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(len(batch), -1) for i in (2, 3))
-                yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
+                yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= PROMISING))
 
     return pairs.select("a", "b", "short_a", "short_b").mapInArrow(run, "a long, b long")
 
 
+def _across_classes(buckets: DataFrame, signed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Promising pairs (a, b) of nodes that share a bucket and have different labels.
+
+    Of a member's pairs with a block, the one whose signatures agree most is returned.
+
+    Each bucket with several classes is cut into blocks of about BLOCK members.
+    Members outside its main class meet all blocks; those inside meet no one of
+    their own.
+    """
+    members = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    sizes = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("k"))
+    members = members.join(mixed.where("k > 1").drop("k"), "bucket").join(signed.select("node", "short"), "node")
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
+    blocks = stored(
+        members.groupBy("bucket", (F.col("label") == F.col("main")).alias("is_main"), block.alias("block")).agg(
+            F.collect_list(F.struct("node", "label", "short")).alias("members")
+        ),
+        "blocks",
+    )
+    others = blocks.where("not is_main").select("bucket", F.col("block").alias("other_block"), F.col("members").alias("others"))
+    met = others.join(blocks, "bucket").where("is_main or block >= other_block").select("others", "members")
+
+    def columns(members: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        node, label, short = members.flatten()
+        return np.asarray(node), np.asarray(label), np.frombuffer(b"".join(short.to_pylist()), np.uint8).reshape(len(node), -1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((0, 2), np.int64)]
+            for i in range(len(batch)):
+                (a, label_a, short_a), (b, label_b, short_b) = (columns(batch.column(c)[i].values) for c in (0, 1))
+                for k in range(len(a)):
+                    agreement = np.where(label_b != label_a[k], (short_b == short_a[k]).mean(axis=1), 0)
+                    alike = np.flatnonzero(agreement >= max(PROMISING, agreement.max()))
+                    found.append(np.stack([np.minimum(a[k], b[alike]), np.maximum(a[k], b[alike])], axis=1))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return met.mapInArrow(run, "a long, b long").distinct()
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose texts are alike, as a stored table."""
+    with_text = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return stored(verify_pairs(with_text, similarity), "links")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, label) of every node on an edge (a, b): the least node that it is linked to.
 
@@ -168,60 +215,39 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     is a class by itself. Returns doc_id and class_id, a row per row.
 
     Equal texts are one node, named by a 64-bit hash. Nodes that agree in a band
-    share a bucket. A bucket links one member of each of its classes to one
-    other class, and links count once their bags are compared. This repeats with
-    other members until it finds no new link, so no bucket's pairs are listed and
-    each pass costs at most a row per member and band.
+    share a bucket. Each member is compared with the bucket's least one, and the
+    links found give a first set of classes. Members of a bucket that are still in
+    different classes are then compared block by block by their short signatures;
+    each one's likeliest partner in every block is compared by its bag. This
+    repeats, as classes grow, until it finds no new link. No list of a bucket's
+    pairs is made. A link is missed only if its texts are never each other's
+    likeliest partner outside their class and no other links connect them.
     """
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text", "doc_id")
     signed = stored(sign_texts(texts).groupBy("node").agg(F.first("short").alias("short"), F.first("bands").alias("bands")), "signed")
     buckets = signed.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = stored(buckets.join(shared, "bucket"), "buckets")
-
-    labels, edges, tested = None, None, None
-    turn = 0
+    wanted = texts.join(buckets.select("node").distinct(), "node", "left_semi")
+    wanted = stored(wanted.dropDuplicates(["node"]).select("node", "text"), "texts")
+
+    # First every member of a bucket meets the least one, which joins most groups.
+    first = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
+    pairs = buckets.join(first, "bucket").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    short = signed.select("node", "short")
+    pairs = _promising(pairs.join(short.toDF("a", "short_a"), "a").join(short.toDF("b", "short_b"), "b"))
+    links = _linked(stored(pairs, "pairs"), wanted, similarity)
+    labels = components(links)
+    # Then members of different classes meet, until no meeting joins two of them.
     while True:
-        members = buckets.withColumn("label", F.col("node"))
-        if labels is not None:
-            members = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        order = F.xxhash64("node", F.lit(turn))
-        heads = members.groupBy("bucket", "label").agg(F.min(F.struct(order.alias("order"), "node")).alias("head"))
-        centres = (
-            heads.groupBy("bucket")
-            .agg(F.min(F.struct("head", "label")).alias("centre"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1")
-            .select("bucket", F.col("centre.label").alias("centre_label"), F.col("centre.head.node").alias("centre"))
-        )
-        pairs = (
-            heads.join(centres, "bucket")
-            .where("label != centre_label")
-            .select(F.least("head.node", "centre").alias("a"), F.greatest("head.node", "centre").alias("b"))
-            .distinct()
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        short = signed.select("node", "short")
-        pairs = pairs.join(short.toDF("a", "short_a"), "a").join(short.toDF("b", "short_b"), "b")
-        pairs = stored(_promising(pairs), "pairs")
-        if pairs.isEmpty():
-            break
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        one = texts.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
-        some = stored(texts.join(one, ["node", "doc_id"]).dropDuplicates(["node"]).select("node", "text"), "texts")
-        pairs_with_text = pairs.join(some.toDF("a", "text_a"), "a").join(some.toDF("b", "text_b"), "b")
-        found = stored(verify_pairs(pairs_with_text, similarity), "edges")
-        tested = pairs if tested is None else tested.union(pairs)
+        pairs = stored(_across_classes(buckets, signed, labels), "pairs")
+        found = _linked(pairs, wanted, similarity)
         if found.isEmpty():
             break
-        edges = found if edges is None else edges.union(found)
-        labels = components(edges)
-        turn += 1
-
-    if labels is None:
-        classes = texts.select("doc_id", "node", F.col("node").alias("label"))
-    else:
-        classes = texts.select("doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        links = links.union(found)
+        labels = components(links)
+
+    classes = texts.select("doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     alone = docs.where(F.col("text").isNull()).select("doc_id", F.col("doc_id").alias("class_id"))
     return classes.join(least, "label").select("doc_id", "class_id").union(alone)
