@@ -73,9 +73,9 @@ def train_random_model(strings: DataFrame, prior: float = 20.0) -> list[float]:
     """Log-likelihood ratio of every character following another: random over ordinary.
 
     ``strings`` has word and is_random. Both models start from ``prior``
-    pseudo-counts per preceding character, spread evenly over the 65 characters
-    of keys, so that the random model also covers alphabets that its samples
-    lack. The result has CODES x CODES entries, whatever the sample's size.
+    pseudo-counts per preceding character, spread as characters are by themselves;
+    in the random model half of them evenly over the 65 characters of keys, so that
+    it also covers alphabets that its samples lack. The result has CODES x CODES entries, whatever the sample's size.
     """
     pairs = (
         strings.groupBy("word", "is_random")
@@ -91,13 +91,17 @@ def train_random_model(strings: DataFrame, prior: float = 20.0) -> list[float]:
     for row in pairs.collect():  # at most 2 x CODES x CODES rows
         counts[row["is_random"]][row["a"], row["b"]] = row["n"]
 
-    def log_odds(table: dict[tuple[int, int], int]) -> list[float]:
-        sums = [0] * CODES
-        for (a, _), n in table.items():
-            sums[a] += n
-        return [math.log((table.get((a, b), 0) + prior / 65) / (sums[a] + prior)) for a in range(CODES) for b in range(CODES)]
+    def log_chances(table: dict[tuple[int, int], int], even: float) -> list[float]:
+        before, after = [0] * CODES, [0] * CODES
+        for (a, b), n in table.items():
+            before[a] += n
+            after[b] += n
+        alone = [even / 65 + (1 - even) * (n + 1) / (sum(after) + 65) for n in after]
+        return [math.log((table.get((a, b), 0) + prior * alone[b]) / (before[a] + prior)) for a in range(CODES) for b in range(CODES)]
+
+    random, ordinary = log_chances(counts[True], 0.5), log_chances(counts[False], 0.0)
+    return [r - o for r, o in zip(random, ordinary, strict=True)]
 
-    return [r - o for r, o in zip(log_odds(counts[True]), log_odds(counts[False]), strict=True)]
 
 
 def scan_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.0) -> DataFrame:
