@@ -39,9 +39,9 @@ def join_payload(left: DataFrame, right: DataFrame, on: str, left_text: str, rig
     pairs = lt.join(rt, on, "inner").select(on, F.concat_ws(" ", "_lt", "_rt").alias("payload"))
     parts = [pairs]
     if how in ("left", "full"):
-        parts.append(lt.join(rt.select(on), on, "left_anti").select(on, F.col("_lt").alias("payload")))
+        parts.append(lt.join(rt.select(on).distinct(), on, "left_anti").select(on, F.col("_lt").alias("payload")))
     if how in ("right", "full"):
-        parts.append(rt.join(lt.select(on), on, "left_anti").select(on, F.col("_rt").alias("payload")))
+        parts.append(rt.join(lt.select(on).distinct(), on, "left_anti").select(on, F.col("_rt").alias("payload")))
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unsupported join type {how}")
     out = parts[0]

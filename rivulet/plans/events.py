@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import concurrent.futures as cf
+import itertools
+import threading
 import time
 from collections.abc import Callable, Iterator
 
@@ -173,30 +175,46 @@ def async_enrich(
     """
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.StringType())])
 
-    def timed(v):
-        started = time.monotonic()
-        result = lookup(v)
-        if time.monotonic() - started > timeout_s:
-            raise TimeoutError(f"lookup of {v!r} took longer than {timeout_s} s")
-        return result
+    def start(value: object) -> tuple[cf.Future, float]:
+        """Begin a call in a thread that does not keep the worker alive; the call's result and its deadline."""
+        done: cf.Future = cf.Future()
+        deadline = time.monotonic() + timeout_s
+
+        def work() -> None:
+            try:
+                result = lookup(value)
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"lookup of {value!r} took longer than {timeout_s} s")
+                done.set_result(result)
+            except Exception as error:
+                done.set_exception(error)
+
+        threading.Thread(target=work, daemon=True).start()
+        return done, deadline
+
+    def finished(values: list) -> Iterator[tuple[int, str]]:
+        """(position, result) of every call, at most ``capacity`` of them running."""
+        running: dict[cf.Future, tuple[int, float]] = {}
+        waiting = iter(enumerate(values))
+        while True:
+            for i, value in itertools.islice(waiting, capacity - len(running)):
+                call, deadline = start(value)
+                running[call] = (i, deadline)
+            if not running:
+                return
+            first = min(deadline for _, deadline in running.values())
+            done, _ = cf.wait(running, timeout=max(0.0, first - time.monotonic()), return_when=cf.FIRST_COMPLETED)
+            if not done:
+                raise TimeoutError(f"a lookup took longer than {timeout_s} s")
+            for call in done:
+                yield running.pop(call)[0], call.result()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
-            for pdf in batches:
-                futures = [pool.submit(timed, v) for v in pdf[col].tolist()]
-                # A call that never returns is caught by this guard on the whole batch.
-                guard = 2 * timeout_s * (-(-len(futures) // capacity) + 1)
-                if ordered:
-                    deadline = time.monotonic() + guard
-                    results = [f.result(timeout=max(0.0, deadline - time.monotonic())) for f in futures]
-                    yield pdf.assign(**{out: results})
-                else:
-                    index = {f: i for i, f in enumerate(futures)}
-                    order, results = [], []
-                    for f in cf.as_completed(futures, timeout=guard):
-                        order.append(index[f])
-                        results.append(f.result())
-                    yield pdf.iloc[order].assign(**{out: results})
+        for pdf in batches:
+            results = list(finished(pdf[col].tolist()))
+            if ordered:
+                results.sort(key=lambda found: found[0])
+            yield pdf.iloc[[i for i, _ in results]].assign(**{out: [result for _, result in results]})
 
     return df.mapInPandas(run, schema)
 

@@ -45,7 +45,7 @@ def decode_delimited(df: DataFrame, fields: list[tuple[str, str]], value: str =
         optional = kind.endswith("?")
         base = kind.rstrip("?")
         part = parts[i]
-        good = part.rlike(f"^{INT_TEXT}$") & part.try_cast(base).isNotNull()
+        good = part.rlike(rf"^{INT_TEXT}\z") & part.try_cast(base).isNotNull()
         ok = ok & ((part == "") | good if optional else good)
         typed.append(F.when(part == "", None).otherwise(part.try_cast(base)).cast(base).alias(name))
     d = df.withColumn("_ok", F.coalesce(ok, F.lit(False)))

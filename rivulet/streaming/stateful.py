@@ -50,7 +50,7 @@ def distinct_with_ttl(events: DataFrame, ttl_seconds: int = 60, delay: str = "10
         keep = []
         for t in pdf["_pub_us"].tolist():
             keep.append(last is None or t - last >= ttl_us)
-            last = t
+            last = t if last is None else max(last, t)
         state.update((int(last),))
         state.setTimeoutTimestamp(int(last // 1000) + ttl_seconds * 1000)
         yield pdf.loc[keep, ["partition", "offset", "aid", "uid", "label", "ts"]]
@@ -75,24 +75,26 @@ def idle_timeout_count(behavior: DataFrame, idle_s: int = 60, delay: str = "3 ho
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user,) = key
         if state.hasTimedOut:
-            count, last = state.get
-            state.remove()
+            count, last, _ = state.get
+            state.update((count, last, True))
             yield pd.DataFrame({"user_id": [user], "fire_ts": [last + idle_s], "count": [count]})
             return
-        count, last = state.get if state.exists else (0, None)
+        count, last, fired = state.get if state.exists else (0, None, False)
         ts = pd.concat(list(batches), ignore_index=True)["ts"].sort_values(kind="stable").tolist()
         fires = []
         for t in ts:
-            if last is not None and t != last and t - last > idle_s:
+            if last is not None and not fired and t - last > idle_s:
                 fires.append((user, last + idle_s, count))
             count += 1
-            last = t if last is None else max(last, t)
-        state.update((count, last))
-        state.setTimeoutTimestamp((last + idle_s) * 1000 + 1)
+            if last is None or t > last:
+                last, fired = t, False
+        state.update((count, last, fired))
+        if not fired:
+            state.setTimeoutTimestamp((last + idle_s) * 1000 + 1)
         yield pd.DataFrame(fires, columns=["user_id", "fire_ts", "count"])
 
     d = behavior.where(F.col("ts").isNotNull()).select("user_id", "ts").withColumn("_et", F.timestamp_seconds("ts")).withWatermark("_et", delay)
-    state = T.StructType([T.StructField("count", T.LongType()), T.StructField("last", T.LongType())])
+    state = T.StructType([T.StructField("count", T.LongType()), T.StructField("last", T.LongType()), T.StructField("fired", T.BooleanType())])
     return d.groupBy("user_id").applyInPandasWithState(step, IDLE_OUT, state, "append", GroupStateTimeout.EventTimeTimeout)
 
 
