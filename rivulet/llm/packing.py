@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,24 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.most_words = most_words
-        self._known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}  # the number of every word
+        self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # ids of all words in a row, and where each word's end
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, a thousand at once with a bar between them; those that hold a bar, one by one."""
+        plain, barred = [w for w in words if "|" not in w], [w for w in words if "|" in w]
+        runs = [" | ".join([*plain[i : i + 1000], ""]) for i in range(0, len(plain), 1000)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(runs + barred, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found[: len(runs)]), np.uint32)
+        bars = np.flatnonzero(ids == self.tokenizer.encode("|", add_special_tokens=False).ids[0])
+        sizes = np.concatenate([np.diff(bars, prepend=-1) - 1, np.array([len(x) for x in found[len(runs) :]], np.int64)])
+        rest = np.fromiter(chain.from_iterable(found[len(runs) :]), np.uint32)
+        self._known.update(zip(plain + barred, range(len(self._known), len(self._known) + len(words)), strict=True))
+        self._ids = np.concatenate([self._ids, np.delete(ids, bars), rest])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text."""
@@ -41,19 +59,13 @@ class WordTokens:
         kinds = words.flatten().dictionary_encode()
         names = kinds.dictionary.to_pylist()
         if len(self._known) + len(names) > self.most_words:
-            self._known.clear()
-        new = [w for w in names if w not in self._known]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self._known[word] = np.array(found.ids, np.uint32)
-        ids = [self._known[w] for w in names]
-        size = np.array([len(x) for x in ids], np.int64)
-        flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
-        first = np.cumsum(size) - size
-        kind = np.asarray(kinds.indices, np.int64)
-        for a, b in zip(ends[:-1], ends[1:], strict=True):
-            k = kind[a:b]
-            n = size[k]
-            yield flat[np.repeat(first[k] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            self._forget()
+        self._learn([w for w in names if w not in self._known])
+        number = np.fromiter(map(self._known.__getitem__, names), np.int64, len(names))[np.asarray(kinds.indices)]
+        found = pa.LargeListArray.from_arrays(self._ends, self._ids).take(pa.array(number))
+        ids, at = found.values.to_numpy(), found.offsets.to_numpy()[ends]
+        for a, b in zip(at[:-1], at[1:], strict=True):
+            yield ids[a:b]
 
 
 @lru_cache(maxsize=2)
@@ -75,8 +87,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens_of(vocabulary.value)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 4000):
+                part = batch.slice(at, 4000)
                 rows = []
                 for i, ids in enumerate(tokens.encode(part.column(1).fill_null(""))):
                     ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
