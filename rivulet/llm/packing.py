@@ -29,7 +29,7 @@ class WordTokens:
     ``most_words`` words are remembered.
     """
 
-    def __init__(self, vocabulary: str, most_words: int = 1_000_000) -> None:
+    def __init__(self, vocabulary: str, most_words: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.most_words = most_words
@@ -87,8 +87,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens_of(vocabulary.value)
         for batch in batches:
-            for at in range(0, len(batch), 4000):
-                part = batch.slice(at, 4000)
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
                 rows = []
                 for i, ids in enumerate(tokens.encode(part.column(1).fill_null(""))):
                     ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
