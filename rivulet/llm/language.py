@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,29 +79,28 @@ def bundles(texts: list[str], vectors: LetterVectors, block: int = 4096) -> np.n
     of, code = _trigrams(texts)
     if not len(code):
         return out
-    kinds, kind = np.unique(code, return_inverse=True)
-    counts = np.bincount(of * len(kinds) + kind, minlength=len(texts) * len(kinds)) if len(texts) * len(kinds) < 8_000_000 else None
-    for first in range(0, len(kinds), block):
-        bound = vectors.bound(kinds[first : first + block])
-        if counts is not None:
-            part = counts.reshape(len(texts), -1)[:, first : first + block]
-        else:
-            inside = (kind >= first) & (kind < first + block)
-            part = np.bincount(of[inside] * len(bound) + kind[inside] - first, minlength=len(texts) * len(bound)).reshape(len(texts), -1)
-        out += part.astype(np.float32) @ bound
+    order = np.argsort(code)
+    of, code = of[order], code[order]
+    edges = np.append(np.flatnonzero(np.append(True, code[1:] != code[:-1])), len(code))  # where each kind of trigram starts
+    for first in range(0, len(edges) - 1, block):
+        part = edges[first : first + block + 1]
+        kinds = len(part) - 1
+        kind = np.repeat(np.arange(kinds), np.diff(part))
+        counts = np.bincount(of[part[0] : part[-1]] * kinds + kind, minlength=len(texts) * kinds)
+        out += counts.reshape(len(texts), kinds).astype(np.float32) @ vectors.bound(code[part[:-1]])
     return out
 
 
-def _runs(texts: list[str], most_chars: int = 1_000_000, most_texts: int = 512) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that are worked on together."""
-    first, chars = 0, 0
-    for i, text in enumerate(texts):
-        if i > first and (chars + len(text) > most_chars or i - first >= most_texts):
-            yield first, i
-            first, chars = i, 0
-        chars += len(text)
-    if first < len(texts):
-        yield first, len(texts)
+def _slices(batch: pa.RecordBatch, at: int, most_bytes: int = 1_000_000, most_texts: int = 512) -> Iterator[pa.RecordBatch]:
+    """Rows that are worked on together, cut by the sizes of the texts in column ``at``."""
+    first, total = 0, 0
+    for i, size in enumerate(pc.binary_length(batch.column(at)).fill_null(0).to_pylist()):
+        if i > first and (total + size > most_bytes or i - first >= most_texts):
+            yield batch.slice(first, i - first)
+            first, total = i, 0
+        total += size
+    if first < len(batch):
+        yield batch.slice(first)
 
 
 def learn_languages(labelled: DataFrame, dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
@@ -114,10 +114,9 @@ def learn_languages(labelled: DataFrame, dimensions: int = DIMENSIONS) -> dict[s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, sums = LetterVectors(dimensions), {}
         for batch in batches:
-            texts, langs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for first, last in _runs(texts):
+            for part in _slices(batch, 0):
                 by_lang: dict[str, list[str]] = {}
-                for text, lang in zip(texts[first:last], langs[first:last], strict=True):
+                for text, lang in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     by_lang.setdefault(lang, []).append(text)
                 names = list(by_lang)
                 for name, row in zip(names, bundles(["\n".join(by_lang[n]) for n in names], vectors), strict=True):
@@ -156,10 +155,9 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = LetterVectors(dimensions)
         for batch in batches:
-            texts = [t or "" for t in batch.column(at).to_pylist()]
-            langs, scores = [], []
-            for first, last in _runs(texts):
-                found = bundles(texts[first:last], vectors)
+            for part in _slices(batch, at):
+                langs, scores = [], []
+                found = bundles([t or "" for t in part.column(at).to_pylist()], vectors)
                 length = np.linalg.norm(found, axis=1)
                 cosine = found @ known / np.maximum(length, 1e-12)[:, None]
                 for row, norm in zip(cosine, length, strict=True):
@@ -167,7 +165,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
                     best = int(row.argmax()) if sure else 0
                     langs.append(names[best] if sure else UNKNOWN)
                     scores.append(float(min(1.0, max(0.0, row[best]))) if sure else 0.0)
-            columns = [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
+                columns = [*part.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 
     return docs.mapInArrow(run, schema)
