@@ -4,7 +4,8 @@ Each job reads a stream, keeps its state in the checkpoint folder and writes
 an exactly-once sink, so it can be stopped and started again from the
 checkpoint without losing or repeating results. ``run_available`` runs a job
 over the input present now; a long-running deployment starts the same
-writer with a processing-time trigger instead.
+writer with a processing-time trigger instead. ``files_per_trigger`` is how
+many new files a micro-batch takes.
 """
 
 from __future__ import annotations
@@ -42,15 +43,15 @@ def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: in
     return spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
 
 
-def stream_train_events(spark: SparkSession, path: str) -> DataFrame:
+def stream_train_events(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Decoded training events of a topic stream; copies of a message (same partition and offset) collapse.
 
     The de-duplication state keeps every (partition, offset) seen.
     """
-    return ev.decode_train_events(stream_topic_files(spark, path))[0]
+    return ev.decode_train_events(stream_topic_files(spark, path, files_per_trigger))[0]
 
 
-def hot_items_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, n: int = 3) -> None:
+def hot_items_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, n: int = 3, files_per_trigger: int = 1) -> None:
     """Top ``n`` items per sliding hour (every five minutes), appended once each window closes.
 
     The watermark trails the greatest time seen by 1 ms. Views are counted
@@ -60,7 +61,7 @@ def hot_items_stream(spark: SparkSession, src: str, sink: str, checkpoint: str,
     every (item, window) count is emitted once, after its window closed, and
     a closed window's counts arrive in one micro-batch, where they are ranked.
     """
-    v = views(stream_behavior_csv(spark, src, max_files_per_trigger=1)).withColumn("_et", F.timestamp_seconds("ts"))
+    v = views(stream_behavior_csv(spark, src, max_files_per_trigger=files_per_trigger)).withColumn("_et", F.timestamp_seconds("ts"))
     panes = v.withWatermark("_et", "1 millisecond").groupBy("item_id", F.window("_et", "5 minutes").alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     windows = panes.groupBy("item_id", F.window(F.window_time("_p"), "60 minutes", "5 minutes").alias("_w")).agg(F.sum("_n").alias("views"))
     counts = windows.select("item_id", F.col("_w.end").alias("window_end"), "views")
@@ -71,43 +72,43 @@ def hot_items_stream(spark: SparkSession, src: str, sink: str, checkpoint: str,
     run_available(counts.writeStream.outputMode("append").foreachBatch(batch_writer(sink, rank)), checkpoint)
 
 
-def ingest_behavior(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def ingest_behavior(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Append behaviour CSV files to a parquet table; the file sink is exactly-once."""
-    rows = stream_behavior_csv(spark, src, max_files_per_trigger=1)
+    rows = stream_behavior_csv(spark, src, max_files_per_trigger=files_per_trigger)
     run_available(rows.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def resumable_counts(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def resumable_counts(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Per-ad event counts in update mode, each micro-batch's changes stored under its batch id."""
-    counts = stream_train_events(spark, src).groupBy("aid").agg(F.count(F.lit(1)).alias("events"))
+    counts = stream_train_events(spark, src, files_per_trigger).groupBy("aid").agg(F.count(F.lit(1)).alias("events"))
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 
-def stream_group_max(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def stream_group_max(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Greatest uid per ad over training records read as a stream, emitted as it changes."""
     schema = "rec_id long, aid long, uid long, label int"
-    recs = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+    recs = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
     agg = recs.groupBy("aid").agg(F.max("uid").alias("max_uid"))
     run_available(agg.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 
-def stream_distinct(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def stream_distinct(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Each distinct training event once; the state holds every event seen."""
-    out = ev.stream_distinct(stream_train_events(spark, src))
+    out = ev.stream_distinct(stream_train_events(spark, src, files_per_trigger))
     run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def ad_event_stream_join(spark: SparkSession, events_src: str, ads_src: str, sink: str, checkpoint: str) -> None:
+def ad_event_stream_join(spark: SparkSession, events_src: str, ads_src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Stream-stream inner join of events and ad rows on aid over all history (state never expires)."""
     ads_schema = "aid long, advertiser_id long, campaign_id long, creative_id long, creative_size int, ad_category_id long, product_id long, product_type int, created_ms long"
-    ads = spark.readStream.schema(ads_schema).option("maxFilesPerTrigger", "1").parquet(ads_src)
-    joined = ev.enrich_with_ads(stream_train_events(spark, events_src), ads)
+    ads = spark.readStream.schema(ads_schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(ads_src)
+    joined = ev.enrich_with_ads(stream_train_events(spark, events_src, files_per_trigger), ads)
     run_available(joined.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def ad_event_static_join(spark: SparkSession, events_src: str, ads: DataFrame, sink: str, checkpoint: str) -> None:
+def ad_event_static_join(spark: SparkSession, events_src: str, ads: DataFrame, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Stream-static join: each arriving event with every ad row of its aid from a finite table."""
-    joined = ev.enrich_with_ads(stream_train_events(spark, events_src), ads)
+    joined = ev.enrich_with_ads(stream_train_events(spark, events_src, files_per_trigger), ads)
     run_available(joined.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
@@ -130,14 +131,14 @@ def _running_count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     yield pdf[["line_id", "position", "word", "count"]]
 
 
-def running_word_count_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def running_word_count_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Every word occurrence with its count so far; per-word counts live in checkpointed state.
 
     Lines arrive as JSON records ``(line_id, event_ms, arrived_at, text)`` in
     line order; the output is written as 'line_id position word count' text.
     """
     schema = "line_id long, event_ms long, arrived_at timestamp, text string"
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").json(src)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).json(src)
     occ = lines.select("line_id", F.posexplode(word_tokens(F.col("text"))).alias("_p", "word")).select(
         "line_id", (F.col("_p") + 1).cast("int").alias("position"), "word"
     )
@@ -176,14 +177,14 @@ def _running_label_total(key: tuple, batches: Iterator[pd.DataFrame], state: Gro
     yield pdf[["partition", "offset", "aid", "uid", "label_total", "ts"]]
 
 
-def label_running_sum_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def label_running_sum_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Replace each event's label by its user's running total and publish ``aid,uid,total,ts``.
 
     The per-user total lives in checkpointed state; the output goes to an
     exactly-once file sink holding the message value next to its source
     partition and offset.
     """
-    events = stream_train_events(spark, src)
+    events = stream_train_events(spark, src, files_per_trigger)
     totals = events.groupBy("uid").applyInPandasWithState(
         _running_label_total, LABEL_TOTAL_SCHEMA, T.StructType([T.StructField("total", T.LongType())]), "append", GroupStateTimeout.NoTimeout
     )
@@ -193,17 +194,17 @@ def label_running_sum_stream(spark: SparkSession, src: str, sink: str, checkpoin
     run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def timed_word_window_count_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def timed_word_window_count_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Words per 20 s event-time window with a 10 s watermark, as an update-mode changelog."""
     from rivulet.plans.text import timed_word_window_count
 
     schema = "line_id long, event_ms long, arrived_at timestamp, text string"
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").json(src)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).json(src)
     counts = timed_word_window_count(lines)
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 
-def grade_salary_stream_join(spark: SparkSession, grades_src: str, salaries_src: str, sink: str, checkpoint: str, size_ms: int = 2000) -> None:
+def grade_salary_stream_join(spark: SparkSession, grades_src: str, salaries_src: str, sink: str, checkpoint: str, size_ms: int = 2000, files_per_trigger: int = 1) -> None:
     """Stream-stream join on name within the same tumbling window; watermarks bound the state.
 
     Both sides carry a 10 s watermark on their event time, and the window
@@ -212,7 +213,7 @@ def grade_salary_stream_join(spark: SparkSession, grades_src: str, salaries_src:
     from rivulet.operators.windows import floor_div
 
     def side(path: str, schema: str, value: str) -> DataFrame:
-        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(path)
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(path)
         s = s.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", "10 seconds")
         return s.select("name", (floor_div(F.col("ts"), size_ms) * size_ms).alias("window_start"), value, F.col("_et").alias(f"_et_{value}"))
 
@@ -228,14 +229,14 @@ def grade_salary_stream_join(spark: SparkSession, grades_src: str, salaries_src:
     run_available(joined.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def async_enrich_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def async_enrich_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Enrich each event through concurrent lookups, then count events per returned key (update mode)."""
-    enriched = ev.async_enrich(stream_train_events(spark, src).select("uid"), "uid", ev.remainder_key)
+    enriched = ev.async_enrich(stream_train_events(spark, src, files_per_trigger).select("uid"), "uid", ev.remainder_key)
     counts = enriched.groupBy("enrich_key").agg(F.count(F.lit(1)).alias("events"))
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 
-def parse_lines_stream(spark: SparkSession, src: str, sink: str, quarantine: str, checkpoint: str) -> None:
+def parse_lines_stream(spark: SparkSession, src: str, sink: str, quarantine: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Parse reading lines from a text stream; good rows and quarantined lines go to two folders."""
     from rivulet.plans.cars import parse_line_records
     from rivulet.sources.text import stream_text
@@ -245,31 +246,31 @@ def parse_lines_stream(spark: SparkSession, src: str, sink: str, quarantine: str
         good.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}")
 
-    run_available(stream_text(spark, src, max_files_per_trigger=1).writeStream.foreachBatch(write), checkpoint)
+    run_available(stream_text(spark, src, max_files_per_trigger=files_per_trigger).writeStream.foreachBatch(write), checkpoint)
 
 
-def distinct_ttl_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, ttl_seconds: int = 60) -> None:
+def distinct_ttl_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, ttl_seconds: int = 60, files_per_trigger: int = 1) -> None:
     from rivulet.streaming.stateful import distinct_with_ttl
 
-    out = distinct_with_ttl(stream_train_events(spark, src), ttl_seconds)
+    out = distinct_with_ttl(stream_train_events(spark, src, files_per_trigger), ttl_seconds)
     run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def idle_timeout_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, idle_s: int = 60) -> None:
+def idle_timeout_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, idle_s: int = 60, files_per_trigger: int = 1) -> None:
     from rivulet.streaming.stateful import idle_timeout_count
 
-    out = idle_timeout_count(stream_behavior_csv(spark, src, max_files_per_trigger=1), idle_s)
+    out = idle_timeout_count(stream_behavior_csv(spark, src, max_files_per_trigger=files_per_trigger), idle_s)
     run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def retract_changelog_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def retract_changelog_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     from rivulet.streaming.stateful import retract_changelog
 
-    recs = spark.readStream.schema("rec_id long, aid long, uid long, label int").option("maxFilesPerTrigger", "1").parquet(src)
+    recs = spark.readStream.schema("rec_id long, aid long, uid long, label int").option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
     run_available(retract_changelog(recs).writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def side_output_stream(spark: SparkSession, src: str, counts_sink: str, side_sink: str, checkpoint: str, max_len: int = 5) -> None:
+def side_output_stream(spark: SparkSession, src: str, counts_sink: str, side_sink: str, checkpoint: str, max_len: int = 5, files_per_trigger: int = 1) -> None:
     """Ingestion-time word counts with long tokens routed to a side output, both from one micro-batch.
 
     Lines are text files; their ingestion time is the file's modification
@@ -278,7 +279,7 @@ def side_output_stream(spark: SparkSession, src: str, counts_sink: str, side_sin
     """
     from rivulet.plans.text import route_tokens
 
-    lines = spark.readStream.option("maxFilesPerTrigger", "1").text(src).select(
+    lines = spark.readStream.option("maxFilesPerTrigger", str(files_per_trigger)).text(src).select(
         F.col("value").alias("text"), F.col("_metadata.file_modification_time").alias("arrived_at")
     )
     routed = route_tokens(lines, max_len)
@@ -294,47 +295,47 @@ def side_output_stream(spark: SparkSession, src: str, counts_sink: str, side_sin
     run_available(routed.writeStream.foreachBatch(write), checkpoint)
 
 
-def lookup_join_stream(spark: SparkSession, events_src: str, records: DataFrame, sink: str, checkpoint: str, limit: int = 10) -> None:
+def lookup_join_stream(spark: SparkSession, events_src: str, records: DataFrame, sink: str, checkpoint: str, limit: int = 10, files_per_trigger: int = 1) -> None:
     """Each arriving event with up to ``limit`` records of its aid from a cached lookup table."""
     cut = ev.first_records(records.select("rec_id", "aid", "uid", "label"), "aid", "rec_id", limit).persist()
-    joined = stream_train_events(spark, events_src).select("partition", "offset", "aid").join(cut, "aid", "inner")
+    joined = stream_train_events(spark, events_src, files_per_trigger).select("partition", "offset", "aid").join(cut, "aid", "inner")
     out = joined.select("partition", "offset", "aid", "rec_id", "uid", "label")
     run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def model_stream(spark: SparkSession, src: str, models: str, checkpoint: str, size: str = "5 seconds", delay: str = "30 minutes") -> None:
+def model_stream(spark: SparkSession, src: str, models: str, checkpoint: str, size: str = "5 seconds", delay: str = "30 minutes", files_per_trigger: int = 1) -> None:
     """Fit one click-rate model per closed event-time window and append it to the model table."""
-    e = stream_train_events(spark, src).withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", delay)
+    e = stream_train_events(spark, src, files_per_trigger).withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", delay)
     m = e.groupBy(F.window("_et", size).alias("_w")).agg((F.sum("label") / F.count(F.lit(1))).cast("double").alias("score"))
     out = m.select((F.unix_millis(F.col("_w.end"))).alias("model_end_ms"), "score")
     run_available(out.writeStream.outputMode("append").format("parquet").option("path", models), checkpoint)
 
 
-def score_stream(spark: SparkSession, src: str, models: str, sink: str, checkpoint: str) -> None:
+def score_stream(spark: SparkSession, src: str, models: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Score each micro-batch of events with the newest model in the model table at that moment."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         scored = ev.score_with_latest_model(batch, spark.read.parquet(models))
         scored.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
-    run_available(stream_train_events(spark, src).writeStream.foreachBatch(write), checkpoint)
+    run_available(stream_train_events(spark, src, files_per_trigger).writeStream.foreachBatch(write), checkpoint)
 
 
 TAGGED_SCHEMA = "side int, aid long, arrival long, created_ms long, creative_id long, partition int, offset long"
 
 
-def ad_buffered_join_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def ad_buffered_join_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """The buffered ad/event join over a tagged stream of both inputs in arrival order."""
     from rivulet.streaming.stateful import buffered_join
 
-    tagged = spark.readStream.schema(TAGGED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    tagged = spark.readStream.schema(TAGGED_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
     run_available(buffered_join(tagged).writeStream.format("parquet").option("path", sink), checkpoint)
 
 
 TRADE_SCHEMA = "ts long, customer_id long, trade_info string"
 
 
-def session_sums_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, gap_ms: int = 3, delay: str = "2 minutes") -> None:
+def session_sums_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, gap_ms: int = 3, delay: str = "2 minutes", files_per_trigger: int = 1) -> None:
     """Trades per customer burst with Spark's session windows; each burst is appended once closed.
 
     A session window of gap g merges rows whose spans ``[ts, ts + g)``
@@ -342,7 +343,7 @@ def session_sums_stream(spark: SparkSession, src: str, sink: str, checkpoint: st
     further apart do not. The watermark tolerates ``delay`` of disorder;
     later rows are dropped.
     """
-    trades = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    trades = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
     t = trades.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", delay)
     s = t.groupBy("customer_id", F.session_window("_et", f"{gap_ms} milliseconds").alias("_s")).agg(
         F.min("ts").alias("session_start"), F.count(F.lit(1)).alias("trades")
@@ -351,9 +352,9 @@ def session_sums_stream(spark: SparkSession, src: str, sink: str, checkpoint: st
     run_available(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
 
 
-def tumbling_top_n_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, size_ms: int = 5000, n: int = 3, delay: str = "2 minutes") -> None:
+def tumbling_top_n_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, size_ms: int = 5000, n: int = 3, delay: str = "2 minutes", files_per_trigger: int = 1) -> None:
     """Busiest customers per tumbling window, ranked when the window closes (append mode)."""
-    trades = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    trades = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
     t = trades.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", delay)
     counts = t.groupBy("customer_id", F.window("_et", f"{size_ms} milliseconds").alias("_w")).agg(F.count(F.lit(1)).alias("trades"))
     counts = counts.select(F.unix_millis(F.col("_w.end")).alias("window_end"), "customer_id", "trades")
@@ -378,22 +379,22 @@ def sliding_sum_stream(spark: SparkSession, src: str, sink: str, checkpoint: str
     run_available(sums.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 
-def profile_pattern_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> None:
+def profile_pattern_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Pattern matches of start, gender, language, birthday, city over a profile-topic stream."""
     from rivulet.functions.profile_rules import RULES, matches
     from rivulet.plans.profiles import decode_profiles
     from rivulet.streaming.stateful import pattern_match
 
-    msgs = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    msgs = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
     profiles = decode_profiles(msgs)[0]
     stages = {"start": F.lit(True), **{r: matches(r) for r in RULES}}
     run_available(pattern_match(profiles, stages).writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-def rowtime_filter_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, cutoff_s: int | None = None) -> None:
+def rowtime_filter_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, cutoff_s: int | None = None, files_per_trigger: int = 1) -> None:
     """Profile messages as a stream table with create time as its event time, kept after a cutoff."""
     from rivulet.plans.profiles import ROWTIME_CUTOFF_S, decode_profiles, rowtime_filter
 
-    msgs = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    msgs = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
     kept = rowtime_filter(decode_profiles(msgs)[0], ROWTIME_CUTOFF_S if cutoff_s is None else cutoff_s)
     run_available(kept.writeStream.format("parquet").option("path", sink), checkpoint)
