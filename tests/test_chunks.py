@@ -31,7 +31,7 @@ def test_time_chunks(spark, sf001, chunk):
     assert_same(events.count_window_clicks(ev, chunk_us=chunk * 1000).collect(), duck(sf001, events.COUNT_WINDOW_CLICKS_SQL))
 
 
-def test_dictionary_tiny_prefix_chunks(spark):
+def test_dictionary_ids_follow_count_then_value(spark):
     from rivulet.operators.features import dictionary_index
 
     counts = spark.createDataFrame(
