@@ -28,3 +28,17 @@ def test_a_hung_lookup_fails_the_task_in_time(spark):
     with pytest.raises(Exception, match="took longer"):
         async_enrich(spark.range(1), "id", hang, timeout_s=1.0).collect()
     assert time.monotonic() - began < 30
+
+
+def test_json_fields_have_their_own_type(spark):
+    # Made-up messages, the first three well formed.
+    from pyspark.sql import types as T
+
+    from rivulet.sources.topic import decode_json
+
+    good = ['{"id": 1, "name": "a"}', ' {"id": 2, "name": null}', '{"id": 3}']
+    bad = ['{"id": 4, "name": 5}', '{"id": 5, "name": true}', '{"id": 6, "name": {"a": 1}}', "{'id': 7}", '{"id": 8} x', '{"id": 9},{}', "null", "", None]
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    decoded, quarantine = decode_json(spark.createDataFrame([(v,) for v in good + bad], "value string"), schema)
+    assert sorted(r.id for r in decoded.collect()) == [1, 2, 3]
+    assert quarantine.count() == len(bad)
