@@ -152,3 +152,40 @@ def next_flagged(df: DataFrame, keys: list[str], pos: str, chunk: Column, flags:
         j = j.withColumn(n, F.coalesce(F.col(f"_local{i}"), F.col(f"_carry{i}")))
     drop = ["_chunk"] + [f"{p}{i}" for i in range(len(names)) for p in ("_flag", "_local", "_carry")]
     return j.drop(*drop)
+
+
+def neighbour(df: DataFrame, keys: list[str], order: list[str], chunk: Column, value: Column, out: str, ahead: bool = False) -> DataFrame:
+    """Add ``out``, a one-field struct with ``value`` of the key's previous row (next row if ``ahead``).
+
+    ``out`` is NULL for a key's first (last) row, so a NULL value can be told
+    from a missing neighbour. ``order`` must be unique within a key and
+    ``chunk`` must never decrease along it. A row at the edge of its chunk
+    takes its neighbour from one summary row per chunk.
+    """
+    step, outer = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    d = df.withColumn("_chunk", chunk).withColumn("_value", F.struct(value.alias("value")))
+    edges = d.groupBy(*keys, "_chunk").agg(outer("_value", F.struct(*order)).alias("_edge"))
+    edges = edges.select(*keys, "_chunk", step("_edge").over(_w(keys).orderBy("_chunk")).alias("_carry"))
+    local = d.withColumn("_local", step("_value").over(_w(keys + ["_chunk"]).orderBy(*order)))
+    joined = local.join(edges, keys + ["_chunk"], "inner")
+    return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_chunk", "_value", "_local", "_carry")
+
+
+def as_of(points: DataFrame, facts: DataFrame, keys: list[str], at: str, fact_at: str, ties: list[str], values: list[str], chunk_size: int) -> DataFrame:
+    """Each row of ``points`` with ``values`` of its keys' latest fact at or before its time.
+
+    Of facts at the same time the one with the greatest ``ties`` counts. Rows
+    without such a fact get NULLs. Points and facts are merged per key and
+    time chunk and filled forward there; the last fact of earlier chunks comes
+    from one summary row per chunk. Keys and times must not be NULL.
+    """
+    fact = facts.groupBy(*keys, F.col(fact_at).alias("_t")).agg(F.max_by(F.struct(*values), F.struct(*ties)).alias("_fact"))
+    merged = points.withColumn("_t", F.col(at)).withColumn("_is_point", F.lit(True)).unionByName(fact.withColumn("_is_point", F.lit(False)), allowMissingColumns=True)
+    merged = merged.withColumn("_chunk", floor_div(F.col("_t"), chunk_size))
+    so_far = _w(keys + ["_chunk"]).orderBy("_t", "_is_point").rowsBetween(Window.unboundedPreceding, 0)
+    filled = merged.withColumn("_fill", F.last("_fact", ignorenulls=True).over(so_far)).where("_is_point")
+    newest = merged.groupBy(*keys, "_chunk").agg(F.max_by("_fact", F.when(F.col("_fact").isNotNull(), F.col("_t"))).alias("_newest"))
+    earlier = _w(keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = newest.select(*keys, "_chunk", F.last("_newest", ignorenulls=True).over(earlier).alias("_carry"))
+    found = filled.join(carry, keys + ["_chunk"], "inner").withColumn("_fact", F.coalesce("_fill", "_carry"))
+    return found.select(*points.columns, *[F.col(f"_fact.{v}").alias(v) for v in values])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.windows import sliding_counts, top_n_per_group
+from rivulet.operators.windows import floor_div, sliding_counts, top_n_per_group
 from rivulet.sources.delimited import read_behavior_csv
 from rivulet.sources.tables import read_table
 
@@ -115,3 +115,40 @@ s AS (SELECT user_id, ts, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS nx
              sum(n) OVER (PARTITION BY user_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM d)
 SELECT user_id, ts + 60 AS fire_ts, CAST(c AS BIGINT) AS count FROM s WHERE nxt IS NULL OR nxt - ts > 60
 """
+
+
+def related_items(behavior: DataFrame, within_s: int = HOUR_S, n: int = 10) -> DataFrame:
+    """For every item, the ``n`` others that most users viewed within ``within_s`` of it.
+
+    Ties go to the smaller related item. Views are cut into time slots of
+    ``within_s``: two items of one slot are always close enough, and for
+    neighbouring slots the last view of one and the first of the other decide.
+    So a user's views of an item shrink to one row per slot before any pairing,
+    and pairs are made per user and slot, not per user.
+    """
+    v = behavior.where((F.col("behavior") == "pv") & F.col("ts").isNotNull())
+    slot = floor_div(F.col("ts"), within_s).alias("slot")
+    seen = v.groupBy("user_id", slot, "item_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    here = seen.select("user_id", "slot", F.col("item_id").alias("a"), "last_ts")
+    there = seen.select("user_id", F.explode(F.array(F.col("slot"), F.col("slot") - 1)).alias("slot"), F.col("slot").alias("own_slot"), F.col("item_id").alias("b"), "first_ts")
+    met = here.join(there, ["user_id", "slot"]).where(
+        F.when(F.col("slot") == F.col("own_slot"), F.col("a") < F.col("b")).otherwise((F.col("a") != F.col("b")) & (F.col("first_ts") - F.col("last_ts") <= within_s))
+    )
+    pairs = met.select("user_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    users = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("users"))
+    both = F.explode(F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("related_item_id")), F.struct(F.col("b").alias("item_id"), F.col("a").alias("related_item_id"))))
+    top = top_n_per_group(users.select(both.alias("p"), "users").select("p.*", "users"), ["item_id"], "users", ["related_item_id"], n)
+    return top.select("item_id", "rank", "related_item_id", "users")
+
+
+def related_items_job(spark: SparkSession, tables: str) -> DataFrame:
+    return related_items(read_table(spark, tables, "behavior_log"))
+
+
+RELATED_ITEMS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, item_id, ts FROM behavior_log WHERE behavior = 'pv' AND ts IS NOT NULL),
+p AS (SELECT a.item_id, b.item_id AS related_item_id, count(DISTINCT a.user_id) AS users
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.item_id <> b.item_id AND b.ts BETWEEN a.ts - 3600 AND a.ts + 3600 GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY users DESC, related_item_id) AS rk FROM p)
+SELECT item_id, CAST(rk AS INTEGER) AS rank, related_item_id, users FROM r WHERE rk <= 10
+"""

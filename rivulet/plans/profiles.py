@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from rivulet.functions.profile_rules import RULES, matches
 from rivulet.operators.patterns import pattern_match
+from rivulet.operators.scans import neighbour, row_number_by
 from rivulet.operators.windows import floor_div
 from rivulet.session import scratch_path
 from rivulet.sources import topic
@@ -90,6 +91,37 @@ def profile_pattern_match_job(spark: SparkSession, tables: str) -> DataFrame:
     return profile_pattern_match(profiles(spark, tables))
 
 
+# What a profile version holds: every message field but the user and the two time stamps.
+VERSION_FIELDS = [snake(n) for n, _ in PROFILE_FIELDS if n not in ("id", "updateTime", "createTime")]
+MONTH_MS = 30 * 86_400_000
+
+
+def profile_history(p: DataFrame, chunk_ms: int = MONTH_MS) -> DataFrame:
+    """Each user's successive profile versions and when each was valid.
+
+    Messages count in order of create_time; of several with the same one, the
+    last published counts, and those without one are left out. A version opens
+    when a field of VERSION_FIELDS differs from the message before (NULL equals
+    NULL) and lasts until the next one; the last version has no valid_to.
+    """
+    last = F.max_by(F.struct(*VERSION_FIELDS), F.struct("publish_time", "partition", "offset")).alias("_now")
+    sent = p.where(F.col("create_time").isNotNull()).groupBy("id", F.col("create_time").alias("valid_from")).agg(last)
+    chunk = floor_div(F.col("valid_from"), chunk_ms)
+    sent = neighbour(sent, ["id"], ["valid_from"], chunk, F.col("_now"), "_before")
+    opened = sent.where(~F.col("_before.value").eqNullSafe(F.col("_now"))).drop("_before")
+    opened = row_number_by(opened, ["id"], ["valid_from"], chunk, "version")
+    opened = neighbour(opened, ["id"], ["valid_from"], chunk, F.col("valid_from"), "_next", ahead=True)
+    return opened.select("id", F.col("version").cast("int").alias("version"), "valid_from", F.col("_next.value").alias("valid_to"), "_now.*")
+
+
+def profile_history_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Decode the profile topic, write the quarantine and the history table, return the history."""
+    decoded = decode_profiles_job(spark, tables)
+    out = scratch_path(spark, "profile-history")
+    profile_history(decoded).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Expected results stated in SQL over the profile topic.
 def _field_sql(n: str, t) -> str:
     path = f"'$.{n}'"
@@ -129,3 +161,13 @@ SELECT partition, "offset", id, 'gender' AS tag FROM pr WHERE gender = '女'
 UNION ALL SELECT partition, "offset", id, 'language' FROM pr WHERE lower(language) = 'en_us'
 UNION ALL SELECT partition, "offset", id, 'birthday' FROM pr WHERE {_BDAY} > DATE '1980-01-01' AND {_BDAY} < DATE '1989-12-31'
 UNION ALL SELECT partition, "offset", id, 'city' FROM pr WHERE lower(city) = 'memphis'"""
+
+_VERSION = ", ".join(VERSION_FIELDS)
+PROFILE_HISTORY_SQL = f"""WITH {PROFILES_CTE},
+sent AS (SELECT * FROM pr WHERE create_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, create_time ORDER BY publish_time DESC, partition DESC, "offset" DESC) = 1),
+seen AS (SELECT *, row({_VERSION}) AS now, lag(row({_VERSION})) OVER w AS before, row_number() OVER w AS nth
+  FROM sent WINDOW w AS (PARTITION BY id ORDER BY create_time)),
+opened AS (SELECT * FROM seen WHERE nth = 1 OR now IS DISTINCT FROM before)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, create_time AS valid_from, lead(create_time) OVER w AS valid_to, {_VERSION}
+FROM opened WINDOW w AS (PARTITION BY id ORDER BY create_time)"""
