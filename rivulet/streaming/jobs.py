@@ -21,7 +21,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rivulet.functions.text import word_tokens
 from rivulet.operators.windows import top_n_per_group
 from rivulet.plans import events as ev
-from rivulet.plans.behavior import views
 from rivulet.sources.delimited import stream_behavior_csv
 from rivulet.streaming.sinks import batch_writer, run_available
 
@@ -54,17 +53,16 @@ def stream_train_events(spark: SparkSession, path: str, files_per_trigger: int =
 def hot_items_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, n: int = 3, files_per_trigger: int = 1) -> None:
     """Top ``n`` items per sliding hour (every five minutes), appended once each window closes.
 
-    The watermark trails the greatest time seen by 1 ms. Views are counted
-    per five-minute pane by a first stateful aggregate; closed panes feed a
-    second one that sums them into the 12 sliding windows containing each
-    pane, so raw views are never multiplied by 12. Both run in append mode:
-    every (item, window) count is emitted once, after its window closed, and
-    a closed window's counts arrive in one micro-batch, where they are ranked.
+    The watermark trails the greatest time seen, whatever the behaviour, by
+    1 ms. Views are therefore counted conditionally: Spark would push a filter
+    below the watermark. A late view still counts in those of its windows that
+    are open. All counts of a closed window arrive in one micro-batch, where
+    they are ranked.
     """
-    v = views(stream_behavior_csv(spark, src, max_files_per_trigger=files_per_trigger)).withColumn("_et", F.timestamp_seconds("ts"))
-    panes = v.withWatermark("_et", "1 millisecond").groupBy("item_id", F.window("_et", "5 minutes").alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    windows = panes.groupBy("item_id", F.window(F.window_time("_p"), "60 minutes", "5 minutes").alias("_w")).agg(F.sum("_n").alias("views"))
-    counts = windows.select("item_id", F.col("_w.end").alias("window_end"), "views")
+    rows = stream_behavior_csv(spark, src, max_files_per_trigger=files_per_trigger).withColumn("_et", F.timestamp_seconds("ts"))
+    is_view = F.when(F.col("behavior") == "pv", 1)
+    windows = rows.withWatermark("_et", "1 millisecond").groupBy("item_id", F.window("_et", "60 minutes", "5 minutes").alias("_w")).agg(F.count(is_view).alias("views"))
+    counts = windows.select("item_id", F.col("_w.end").alias("window_end"), "views").where("views > 0")
 
     def rank(batch: DataFrame) -> DataFrame:
         return top_n_per_group(batch, ["window_end"], "views", ["item_id"], n).select("window_end", "rank", "item_id", "views")
@@ -365,22 +363,42 @@ def tumbling_top_n_stream(spark: SparkSession, src: str, sink: str, checkpoint:
     run_available(counts.writeStream.outputMode("append").foreachBatch(batch_writer(sink, rank)), checkpoint)
 
 
-def sliding_sum_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, size: str = "2500 milliseconds", slide: str = "500 milliseconds", files_per_trigger: int = 1) -> None:
+def sliding_sum_stream(
+    spark: SparkSession, src: str, sink: str, checkpoint: str, size: str = "2500 milliseconds", slide: str = "500 milliseconds", clock: str | None = None, files_per_trigger: int = 1
+) -> None:
     """Per-ad label sums over sliding windows of processing time, as an update-mode changelog.
 
-    Each micro-batch stamps its rows with the batch's current time; the
-    watermark on that clock lets state of past windows be dropped.
+    Each micro-batch stamps its rows with the batch's current time, or with
+    the column ``clock`` (such as publish_time), so that windows can be
+    reproduced. The watermark on that clock lets state of past windows be dropped.
     """
-    events = ev.decode_train_events(
-        spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
-    )[0]
-    stamped = events.withColumn("_clock", F.current_timestamp()).withWatermark("_clock", size)
+    events = stream_train_events(spark, src, files_per_trigger)
+    stamped = events.withColumn("_clock", F.col(clock) if clock else F.current_timestamp()).withWatermark("_clock", size)
     sums = ev.sliding_sum_processing_time(stamped, F.col("_clock"), size, slide)
     run_available(sums.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 
-def profile_pattern_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
-    """Pattern matches of start, gender, language, birthday, city over a profile-topic stream."""
+def count_window_clicks_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+    """Clicks among each ad's last five events, appended on every second event of the ad."""
+    from rivulet.streaming.stateful import count_window_clicks
+
+    out = count_window_clicks(stream_train_events(spark, src, files_per_trigger))
+    run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def top_speed_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+    """Each car's fastest recent reading, appended whenever it has covered the trigger distance."""
+    from rivulet.streaming.stateful import top_speed
+
+    readings = spark.readStream.schema("car_id long, speed int, distance double, ts long").option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
+    run_available(top_speed(readings).writeStream.format("parquet").option("path", sink), checkpoint)
+
+
+def profile_pattern_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, within_us: int | None = 12 * 3_600_000_000, files_per_trigger: int = 1) -> None:
+    """Pattern matches of start, gender, language, birthday, city over a profile-topic stream.
+
+    A match must end less than ``within_us`` after its first message.
+    """
     from rivulet.functions.profile_rules import RULES, matches
     from rivulet.plans.profiles import decode_profiles
     from rivulet.streaming.stateful import pattern_match
@@ -388,7 +406,7 @@ def profile_pattern_stream(spark: SparkSession, src: str, sink: str, checkpoint:
     msgs = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
     profiles = decode_profiles(msgs)[0]
     stages = {"start": F.lit(True), **{r: matches(r) for r in RULES}}
-    run_available(pattern_match(profiles, stages).writeStream.format("parquet").option("path", sink), checkpoint)
+    run_available(pattern_match(profiles, stages, within_us).writeStream.format("parquet").option("path", sink), checkpoint)
 
 
 def rowtime_filter_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, cutoff_s: int | None = None, files_per_trigger: int = 1) -> None:

@@ -8,6 +8,7 @@ the point where a key can no longer change the output.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -238,8 +239,10 @@ def pattern_match(messages: DataFrame, stages: dict, within_us: int | None = Non
     open partial matches; each message (in publish order) first advances the
     open matches whose next stage it meets, then opens a match for every
     stage subset whose first stage it meets. A complete match emits one row
-    per stage. With ``within_us`` an open match older than that (by publish
-    time of its first message) is dropped, which bounds the state.
+    per stage. With ``within_us`` a match must end less than that after its
+    first message (by publish time); older open matches are dropped, at the
+    latest by a timer once the watermark has passed them, which bounds the
+    state. Messages must then arrive in publish order between micro-batches.
     """
     from rivulet.operators.patterns import stage_subsets
 
@@ -250,6 +253,9 @@ def pattern_match(messages: DataFrame, stages: dict, within_us: int | None = Non
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (uid,) = key
+        if state.hasTimedOut:
+            state.remove()
+            return
         if state.exists:
             sub, nxt, start, steps = (list(x) for x in state.get)
         else:
@@ -261,7 +267,7 @@ def pattern_match(messages: DataFrame, stages: dict, within_us: int | None = Non
             here = f"{int(r.partition)}:{int(r.offset)}"
             keep_sub, keep_nxt, keep_start, keep_steps = [], [], [], []
             for s, n, t0, st in zip(sub, nxt, start, steps):
-                if within_us is not None and r.pub_us - t0 > within_us:
+                if within_us is not None and r.pub_us - t0 >= within_us:
                     continue
                 plan = plans[s]
                 if flags[plan[n]]:
@@ -285,13 +291,19 @@ def pattern_match(messages: DataFrame, stages: dict, within_us: int | None = Non
                         keep_steps.append(here)
             sub, nxt, start, steps = keep_sub, keep_nxt, keep_start, keep_steps
         state.update((sub, nxt, start, steps))
+        if within_us is not None:  # a user's newest open match is the last to expire
+            newest = max(start, default=int(pdf["pub_us"].iloc[-1]))
+            state.setTimeoutTimestamp(max((newest + within_us) // 1000, state.getCurrentWatermarkMs()) + 1)
         yield pd.DataFrame(out, columns=[f.name for f in MATCH_OUT.fields])
 
+    if within_us is not None:
+        messages = messages.withWatermark("publish_time", "0 seconds")
+    timeout = GroupStateTimeout.NoTimeout if within_us is None else GroupStateTimeout.EventTimeTimeout
     flagged = messages.select(
-        "id", "partition", "offset", F.unix_micros("publish_time").alias("pub_us"),
+        "id", "partition", "offset", "publish_time", F.unix_micros("publish_time").alias("pub_us"),
         *[F.coalesce(p, F.lit(False)).alias(f"m{i}") for i, p in enumerate(stages.values())],
     )
-    return flagged.groupBy("id").applyInPandasWithState(step, MATCH_OUT, MATCH_STATE, "append", GroupStateTimeout.NoTimeout)
+    return flagged.groupBy("id").applyInPandasWithState(step, MATCH_OUT, MATCH_STATE, "append", timeout)
 
 
 def _match_rows(uid, names: list[str], plan: list[int], steps: str) -> list[tuple]:
@@ -299,3 +311,87 @@ def _match_rows(uid, names: list[str], plan: list[int], steps: str) -> list[tupl
     label = ",".join(names[i] for i in plan)
     start_p, start_o = parts[0]
     return [(uid, start_p, start_o, label, names[i], p, o) for i, (p, o) in zip(plan, parts)]
+
+
+COUNT_WINDOW_OUT = T.StructType([T.StructField("aid", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("clicks", T.LongType())])
+COUNT_WINDOW_STATE = T.StructType([T.StructField("n", T.LongType()), T.StructField("last", T.ArrayType(T.IntegerType()))])
+
+
+def count_window_clicks(events: DataFrame, size: int = 5, slide: int = 2) -> DataFrame:
+    """Per ad, at every ``slide``-th event n, the clicks among its last ``size`` events.
+
+    Rows as the batch form in ``plans.events``. State holds the ad's event
+    count and its last ``size - 1`` labels, so a window may span micro-batches.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n, last = state.get if state.exists else (0, [])
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["publish_time", "partition", "offset"], kind="stable")
+        labels = pd.Series([*last, *pdf["label"]], dtype="int64")
+        clicks = labels.rolling(size, min_periods=1).sum().astype("int64").iloc[len(last) :]
+        out = pd.DataFrame({"aid": key[0], "n": range(n + 1, n + 1 + len(pdf)), "clicks": clicks.to_numpy()})
+        state.update((n + len(pdf), labels.tolist()[-(size - 1) :]))
+        yield out[out["n"] % slide == 0]
+
+    return events.groupBy("aid").applyInPandasWithState(step, COUNT_WINDOW_OUT, COUNT_WINDOW_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+TOP_SPEED_OUT = T.StructType(
+    [
+        T.StructField("car_id", T.LongType()),
+        T.StructField("fire_ts", T.LongType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("speed", T.IntegerType()),
+        T.StructField("distance", T.DoubleType()),
+    ]
+)
+TOP_SPEED_STATE = T.StructType(
+    [
+        T.StructField("baseline", T.DoubleType()),
+        T.StructField("last_ts", T.LongType()),
+        T.StructField("ts", T.ArrayType(T.LongType())),
+        T.StructField("speed", T.ArrayType(T.IntegerType())),
+        T.StructField("distance", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def top_speed(readings: DataFrame, delta: float = 50.0, recent_ms: int = 10_000) -> DataFrame:
+    """Each time a car has covered more than ``delta`` metres: its fastest reading of the last ``recent_ms``.
+
+    A car's first reading is its baseline; a reading more than ``delta`` above
+    the baseline fires and becomes the baseline. Otherwise the baseline stays,
+    also when distance falls. Readings arrive in time order between
+    micro-batches; copies (same car and time) count once, and readings with a
+    distance that is no finite number are left out. State holds the baseline
+    and, of the last ``recent_ms``, the readings that no later one is faster
+    than, fastest first: the first is the answer of a firing.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        baseline, last_ts, recent = None, None, deque()
+        if state.exists:
+            baseline, last_ts, *columns = state.get
+            recent = deque(zip(*columns, strict=True))
+        out = []
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("ts", kind="stable")
+        for ts, speed, distance in zip(pdf["ts"].tolist(), pdf["speed"].tolist(), pdf["distance"].tolist(), strict=True):
+            if last_ts is not None and ts <= last_ts:
+                continue
+            last_ts = ts
+            while recent and recent[0][0] <= ts - recent_ms:
+                recent.popleft()
+            if not pd.isna(speed):
+                while recent and recent[-1][1] < speed:
+                    recent.pop()
+                recent.append((ts, int(speed), distance))
+            if baseline is None:
+                baseline = distance
+            elif distance - baseline > delta:
+                baseline = distance
+                out.append((key[0], ts, *(recent[0] if recent else (None, None, None))))
+        state.update((baseline, last_ts, *([r[i] for r in recent] for i in range(3))))
+        yield pd.DataFrame(out, columns=TOP_SPEED_OUT.fieldNames()).astype({"ts": "Int64", "speed": "Int32"})
+
+    finite = ~F.isnan("distance") & (F.abs("distance") < float("inf"))
+    return readings.where(finite).groupBy("car_id").applyInPandasWithState(step, TOP_SPEED_OUT, TOP_SPEED_STATE, "append", GroupStateTimeout.NoTimeout)
