@@ -240,3 +240,45 @@ def test_hot_items_stream_equals_batch_when_in_order(spark, tmp_path):
     closed = base + 10**6
     expected = sorted(tuple(r) for r in behavior.hot_items(batch).collect() if r.window_end.timestamp() <= closed - 3600)
     assert got == expected and len(got) > 30
+
+
+def test_count_windows_and_clocked_sums_across_a_restart(spark, tmp_path):
+    src, sink, ckpt = (str(tmp_path / x) for x in ("topic", "sink", "ckpt"))
+    sums, sums_ckpt = str(tmp_path / "sums"), str(tmp_path / "sums-ckpt")
+    # Made-up topic messages: one ad with labels 1, 0, 1 and then 1, 0, 1.
+    labels = [1, 0, 1, 1, 0, 1]
+    for part in (range(3), range(3, 6)):
+        _topic_file(spark, src, [(i, f"7,1,{labels[i]},{i}") for i in part])
+        jobs.count_window_clicks_stream(spark, src, sink, ckpt)
+        jobs.sliding_sum_stream(spark, src, sums, sums_ckpt, clock="publish_time")
+    assert sorted((r.n, r.clicks) for r in spark.read.parquet(sink).collect()) == [(2, 1), (4, 3), (6, 3)]
+    windows = read_latest(spark, sums, ["aid", "window_end"]).collect()
+    assert sum(r.label_sum for r in windows) == 5 * sum(labels) and len(windows) == 15
+
+
+def test_top_speed_stream_when_distance_falls(spark, tmp_path):
+    src, sink, ckpt = (str(tmp_path / x) for x in ("src", "sink", "ckpt"))
+    # Made-up readings (speed, distance, ts) of one car, with a copy, and a distance that is no number.
+    parts = [[(30, 0.0, 0), (20, 100.0, 1000), (20, 100.0, 1000)], [(90, 55.0, 2000), (99, float("nan"), 2500), (None, 160.0, 3000), (None, 300.0, 13_000)]]
+    for part in parts:
+        rows = spark.createDataFrame([(1, *r) for r in part], "car_id long, speed int, distance double, ts long")
+        rows.coalesce(1).write.mode("append").parquet(src)
+        jobs.top_speed_stream(spark, src, sink, ckpt)
+    got = sorted(tuple(r)[1:] for r in spark.read.parquet(sink).collect())
+    assert got == [(1000, 0, 30, 0.0), (3000, 2000, 90, 55.0), (13_000, None, None, None)]
+
+
+def test_pattern_match_must_end_within_its_time(spark, tmp_path):
+    from rivulet.streaming.sinks import run_available
+    from rivulet.streaming.stateful import pattern_match
+
+    t0 = dt.datetime(2025, 3, 3)
+    # Made-up messages: (offset, seconds, a, b).
+    src, schema = str(tmp_path / "src"), "id long, partition int, offset long, publish_time timestamp, a boolean, b boolean"
+    for o, s, a, b in [(0, 0, True, False), (1, 4, True, False), (2, 10, False, True), (3, 60, False, True)]:
+        spark.createDataFrame([(1, 0, o, t0 + dt.timedelta(seconds=s), a, b)], schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+    matches = pattern_match(stream, {"a": F.col("a"), "b": F.col("b")}, within_us=10_000_000)
+    run_available(matches.writeStream.format("parquet").option("path", str(tmp_path / "sink")), str(tmp_path / "ckpt"))
+    got = {(r.start_offset, r.stages, r.offset) for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
+    assert got == {(0, "a", 0), (1, "a", 1), (2, "b", 2), (3, "b", 3), (1, "a,b", 1), (1, "a,b", 2)}
