@@ -140,6 +140,13 @@ def decode_ad_features(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded, quarantine
 
 
+def decode_ad_features_job(messages: DataFrame, quarantine_path: str) -> DataFrame:
+    """The typed rows of ad-feature messages; malformed messages are written to ``quarantine_path``."""
+    decoded, quarantine = decode_ad_features(messages)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    return decoded
+
+
 # Expected results stated in SQL for the ad joins.
 JOIN_INNER_SQL = """
 SELECT a.aid, CAST(a.creative_id AS VARCHAR) || ' ' || CAST(t.uid AS VARCHAR) AS payload

@@ -50,6 +50,12 @@ def stream_train_events(spark: SparkSession, path: str, files_per_trigger: int =
     return ev.decode_train_events(stream_topic_files(spark, path, files_per_trigger))[0]
 
 
+def quarantine_train_events(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+    """Append the malformed messages of a training-event topic, with their raw value, to a table."""
+    malformed = ev.decode_train_events(stream_topic_files(spark, src, files_per_trigger))[1]
+    run_available(malformed.writeStream.format("parquet").option("path", sink), checkpoint)
+
+
 def hot_items_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, n: int = 3, files_per_trigger: int = 1) -> None:
     """Top ``n`` items per sliding hour (every five minutes), appended once each window closes.
 

@@ -62,6 +62,8 @@ def test_counts_and_totals_restart(spark, tmp_path):
     assert totals == {0: 1, 1: 1, 2: 1, 4: 2, 5: 3, 6: 1}
     values = {r.value for r in spark.read.parquet(totals_sink).collect()}
     assert "1,10,3,100" in values
+    jobs.quarantine_train_events(spark, src, str(tmp_path / "bad"), str(tmp_path / "bad-ckpt"))
+    assert [(r.offset, r.raw_value) for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [(3, "bad")]
 
 
 def test_changelog_sink_keeps_latest(spark, tmp_path):
