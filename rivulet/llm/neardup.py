@@ -136,10 +136,11 @@ def _promising(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "short_a", "short_b").mapInArrow(run, "a long, b long")
 
 
-def _across_classes(buckets: DataFrame, signed: DataFrame, labels: DataFrame) -> DataFrame:
+def _across_classes(buckets: DataFrame, signed: DataFrame, labels: DataFrame, likeliest: bool) -> DataFrame:
     """Promising pairs (a, b) of nodes that share a bucket and have different labels.
 
-    Of a member's pairs with a block, the one whose signatures agree most is returned.
+    With ``likeliest``, only the one whose signatures agree most of a member's
+    pairs with a block is returned, otherwise all of them.
 
     Each bucket with several classes is cut into blocks of about BLOCK members.
     Members outside its main class meet all blocks; those inside meet no one of
@@ -165,15 +166,16 @@ def _across_classes(buckets: DataFrame, signed: DataFrame, labels: DataFrame) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((0, 2), np.int64)]
             for i in range(len(batch)):
+                found = [np.zeros((0, 2), np.int64)]
                 (a, label_a, short_a), (b, label_b, short_b) = (columns(batch.column(c)[i].values) for c in (0, 1))
                 for k in range(len(a)):
                     agreement = np.where(label_b != label_a[k], (short_b == short_a[k]).mean(axis=1), 0)
-                    alike = np.flatnonzero(agreement >= max(PROMISING, agreement.max()))
+                    alike = np.flatnonzero(agreement >= max(PROMISING, agreement.max() if likeliest else 0))
                     found.append(np.stack([np.minimum(a[k], b[alike]), np.maximum(a[k], b[alike])], axis=1))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                pairs = np.unique(np.concatenate(found), axis=0)
+                if len(pairs):
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return met.mapInArrow(run, "a long, b long").distinct()
 
@@ -219,9 +221,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     links found give a first set of classes. Members of a bucket that are still in
     different classes are then compared block by block by their short signatures;
     each one's likeliest partner in every block is compared by its bag. This
-    repeats, as classes grow, until it finds no new link. No list of a bucket's
-    pairs is made. A link is missed only if its texts are never each other's
-    likeliest partner outside their class and no other links connect them.
+    repeats, as classes grow, until it finds no new link. At last all promising
+    pairs that are still in different classes are compared by their bags, as a
+    likeliest partner that proves too different may hide a true one.
     """
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text", "doc_id")
     signed = stored(sign_texts(texts).groupBy("node").agg(F.first("short").alias("short"), F.first("bands").alias("bands")), "signed")
@@ -238,14 +240,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     pairs = _promising(pairs.join(short.toDF("a", "short_a"), "a").join(short.toDF("b", "short_b"), "b"))
     links = _linked(stored(pairs, "pairs"), wanted, similarity)
     labels = components(links)
-    # Then members of different classes meet, until no meeting joins two of them.
+    # Then members of different classes meet their likeliest partners, until no meeting joins two classes, and last all others.
+    likeliest = True
     while True:
-        pairs = stored(_across_classes(buckets, signed, labels), "pairs")
+        pairs = stored(_across_classes(buckets, signed, labels, likeliest), "pairs")
         found = _linked(pairs, wanted, similarity)
-        if found.isEmpty():
+        joined = not found.isEmpty()
+        if joined:
+            links = links.union(found)
+            labels = components(links)
+        if not likeliest:
             break
-        links = links.union(found)
-        labels = components(links)
+        likeliest = joined
 
     classes = texts.select("doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"))

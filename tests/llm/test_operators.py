@@ -133,6 +133,18 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert near_duplicate_classes(docs(spark, [])).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    """Ten places of 400 words differ from page to page, so pages overlap by 0.78; the two of a pair share two places and overlap by 0.82."""
+    base, texts = words(6, 400).split(), []
+    for page in range(240):
+        filled = list(base)
+        for place in range(10):
+            filled[20 + 40 * place] = f"pair{page // 2}x{place}" if place < 2 else f"page{page}x{place}"
+        texts.append(" ".join(filled))
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs(spark, texts)).collect()}
+    assert got == {page: page // 2 * 2 for page in range(240)}
+
+
 def test_license_places_and_labels(spark):
     texts = ["Under the GNU  General-Public License. MIT license; mit LICENSE", "gnu general license", None, "", "CC BY-NC 4.0"]
     got = scan_licenses(docs(spark, texts)).orderBy("doc_id").collect()
