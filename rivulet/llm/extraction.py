@@ -20,7 +20,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes template".split())
 # Elements that never hold the article's text.
-SKIPPED = frozenset("head nav footer aside form menu button select option dialog svg math object canvas audio video".split()) | RAW
+SKIPPED = frozenset("head nav footer aside menu button select option dialog svg math object canvas audio video".split()) | RAW
 # Elements inside a line of text; every other one separates blocks.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Start tags that end an open element of the second set, within the nearest of CONTAINERS.
@@ -37,29 +37,73 @@ BESIDE = frozenset(
 ROOTS = frozenset(["html", "body", "article", "main"])
 
 
-def _is_beside(tag: str, attributes: str, within_article: bool) -> bool:
-    """Whether an element is a menu, header, notice, advert, comment or the like."""
-    if tag in SKIPPED or (tag == "header" and not within_article):
-        return True
-    if tag in ROOTS or not attributes:
-        return False
+SHOWN, DOUBTFUL, SKIP = 0, 1, 2
+
+
+def _standing(tag: str, attributes: str, within_article: bool) -> int:
+    """SKIP for menus, hidden elements and the like; DOUBTFUL for what only its name or a form puts beside the article."""
+    if tag in SKIPPED:
+        return SKIP
+    doubtful = tag == "form" or (tag == "header" and not within_article)
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
-            return True
+            return SHOWN if tag in ROOTS else SKIP
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-                return True
+                return SHOWN if tag in ROOTS else SKIP
         else:
             parts = {p.lower() for p in NAME_PARTS.findall(value)}
-            if parts & BESIDE or ("header" in parts and not within_article):
-                return True
-    return False
+            doubtful |= bool(parts & BESIDE) or ("header" in parts and not within_article)
+    return DOUBTFUL if doubtful else SHOWN
+
 
+def _beside(nodes: list[tuple[str, int, str, tuple[int, ...]]], elements: list[tuple[str, bool]]) -> set[int]:
+    """The doubtful elements that do stand beside the article.
+
+    One that holds the page's article is a wrapper. So is one with most of the
+    text of the page, or of the article or main element around it, unless an
+    article stands next to it, as with long comments. The article is the main
+    element, or else the article element with the most text, before those named
+    as comments or the like; it has a tenth of the page's text at least.
+    """
+    sizes, around = [0] * len(elements), {}
+    for _, _, text, within in nodes:
+        for k, e in enumerate(within):
+            sizes[e] += len(text.strip())
+            around[e] = within[:k]
+    total = sum(len(n[2].strip()) for n in nodes)
+    articles = [e for e in around if elements[e][0] in ("article", "main") and 10 * sizes[e] >= total]
+    article = max(articles, key=lambda e: (elements[e][0] == "main", not elements[e][1], sizes[e]), default=None)
+
+    def is_wrapper(e: int) -> bool:
+        if article is not None and e in around[article]:
+            return True
+        outer = next((sizes[x] for x in reversed(around[e]) if elements[x][0] in ("article", "main")), total)
+        return 2 * sizes[e] > outer and all(elements[x][1] or x in around[e] or e in around[x] for x in articles)
 
-def text_nodes(page: str) -> Iterator[tuple[str, int, str, bool]]:
+    return {e for e in around if elements[e][1] and elements[e][0] not in ROOTS and not is_wrapper(e)}
+
+
+def text_nodes(page: str) -> list[tuple[str, int, str, bool]]:
     """The page's text in order: (tag path, block number, text, whether within an article)."""
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each stands beside the article
+    elements: list[tuple[str, bool]] = []  # articles and doubtful elements: tag, and whether it is doubtful
+    nodes = list(_all_nodes(page, elements))
+    beside = _beside(nodes, elements)
+    return [
+        (path, block, text, any(elements[e][0] in ("article", "main") for e in within))
+        for path, block, text, within in nodes
+        if beside.isdisjoint(within)
+    ]
+
+
+def _all_nodes(page: str, elements: list[tuple[str, bool]]) -> Iterator[tuple[str, int, str, tuple[int, ...]]]:
+    """The text outside skipped elements: (tag path, block number, text, places in ``elements`` of those around it).
+
+    Articles and doubtful elements are added to ``elements`` as they open.
+    """
+    stack: list[tuple[str, bool]] = []  # open elements, and whether each is skipped
+    listed: list[tuple[int, int]] = []  # depth in the stack and place in elements
     at, block, articles, beside = 0, 0, 0, 0
 
     def close(to: int) -> None:
@@ -69,12 +113,14 @@ def text_nodes(page: str) -> Iterator[tuple[str, int, str, bool]]:
             beside -= skip
             block += tag not in INLINE
         del stack[to:]
+        while listed and listed[-1][0] >= to:
+            listed.pop()
 
     while at < len(page):
         found = TOKEN.search(page, at)
         start = found.start() if found else len(page)
         if start > at and not beside:
-            yield "/".join(tag for tag, _ in stack), block, page[at:start], articles > 0
+            yield "/".join(tag for tag, _ in stack), block, page[at:start], tuple(e for _, e in listed)
         if not found:
             return
         at = found.end()
@@ -99,14 +145,17 @@ def text_nodes(page: str) -> Iterator[tuple[str, int, str, bool]]:
                     break
                 if stack[k][0] in CONTAINERS:
                     break
-        skip = _is_beside(tag, found[3], articles > 0)
+        standing = _standing(tag, found[3], articles > 0)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        stack.append((tag, skip))
+        if standing == DOUBTFUL or tag in ("article", "main"):
+            listed.append((len(stack), len(elements)))
+            elements.append((tag, standing == DOUBTFUL))
+        stack.append((tag, standing == SKIP))
         articles += tag in ("article", "main")
-        beside += skip
+        beside += standing == SKIP
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:

@@ -48,6 +48,18 @@ def test_main_text_leaves_out_what_stands_beside_the_article(spark):
     assert [(r.page_id, r.n_chars) for r in extract_main_text(pages).collect()][:2] == [(1, 0), (2, 0)]
 
 
+def test_main_text_within_wrappers_named_like_side_blocks():
+    story = "<p>A long text, with marks; many of them, in fact.</p><p>Another, much the same.</p>"
+    want = "A long text, with marks; many of them, in fact. Another, much the same."
+    for start, end in [("<div class='layout with-sidebar'>", "</div>"), ("<div class='post-content share-enabled'>", "</div>"), ("<form>", "</form>")]:
+        assert main_text(f"<body>{start}{story}{end}<footer>Imprint</footer></body>") == want
+        assert main_text(f"<body><article>{start}{story}{end}</article></body>") == want
+        assert main_text(f"<body>{start}<article>{story}</article><div class=sidebar>Buy, now.</div>{end}</body>") == want
+    comments = "<div id=comments><article class=comment-body><p>Nice, really; a very long remark, longer than all of the text.</p></article></div>"
+    assert main_text(f"<body><article>{story}</article>{comments * 3}</body>") == want
+    assert main_text(f"<body><main><article>{story}</article><div id=comments>{comments * 3}</div></main></body>") == want
+
+
 def test_top_k_equals_scoring_everything(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=6).astype(np.float32)]) for i in range(300)] + [(300, None), (301, [1.0, None]), (302, [float("nan")])]
