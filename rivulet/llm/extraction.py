@@ -85,13 +85,13 @@ def _beside(nodes: list[tuple[str, int, str, tuple[int, ...]]], elements: list[t
     return {e for e in around if elements[e][1] and elements[e][0] not in ROOTS and not is_wrapper(e)}
 
 
-def text_nodes(page: str) -> list[tuple[str, int, str, bool]]:
-    """The page's text in order: (tag path, block number, text, whether within an article)."""
+def text_nodes(page: str) -> list[tuple[str, int, str, int]]:
+    """The page's text in order: (tag path, block number, text, number of the nearest article or main element around it, or -1)."""
     elements: list[tuple[str, bool]] = []  # articles and doubtful elements: tag, and whether it is doubtful
     nodes = list(_all_nodes(page, elements))
     beside = _beside(nodes, elements)
     return [
-        (path, block, text, any(elements[e][0] in ("article", "main") for e in within))
+        (path, block, text, next((e for e in reversed(within) if elements[e][0] in ("article", "main")), -1))
         for path, block, text, within in nodes
         if beside.isdisjoint(within)
     ]
@@ -170,8 +170,9 @@ def content_paths(paths: list[str], texts: list[str], share: float = 0.1) -> set
 
     Each root-to-leaf path has a text ratio, its characters per node, and a
     punctuation ratio, its marks per node. Both are smoothed over the paths in
-    page order and multiplied; paths of at least ``share`` of the greatest
-    product's root are chosen.
+    page order and multiplied. The product's root is the path's score, doubled
+    within an article or main element; paths of at least ``share`` of the
+    greatest score are chosen.
     """
     order = {p: i for i, p in enumerate(dict.fromkeys(paths))}
     at = np.array([order[p] for p in paths])
@@ -179,16 +180,16 @@ def content_paths(paths: list[str], texts: list[str], share: float = 0.1) -> set
     length = np.bincount(at, [len(t) for t in texts]) / nodes
     marks = np.bincount(at, [len(PUNCTUATION.findall(t)) for t in texts]) / nodes
     fused = np.sqrt((_smooth(length) + length) * (_smooth(marks) + marks + 0.01))
+    fused *= [1 if {"article", "main"}.isdisjoint(p.split("/")) else 2 for p in order]
     return {p for p, i in order.items() if fused[i] >= share * fused.max()}
 
 
 def main_text(page: str | None) -> str:
     """The article of a page without menus, adverts, forms, scripts, comments and markup.
 
-    Nodes on the content paths are found by their ratios. If any lie within an
-    article or main element, all text of those elements is kept, its headings
-    and short lines too; otherwise the text on the content paths and headings
-    that directly precede it. Character references are decoded, white space
+    The text on the content paths is kept, and headings that directly precede
+    it. Where it lies in an article or main element, the other text of that
+    element is kept as well, such as short lines. Character references are decoded, white space
     becomes one space, and blocks are joined by one space.
     """
     nodes = [(path, block, html.unescape(raw), inside) for path, block, raw, inside in text_nodes(page or "")]
@@ -196,16 +197,16 @@ def main_text(page: str | None) -> str:
     if not full:
         return ""
     chosen = content_paths([n[0] for n in full], [n[2] for n in full])
-    if any(n[3] for n in full if n[0] in chosen):
-        keep = [n[3] for n in nodes]
-    else:
-        keep = [n[0] in chosen or n[0].split("/")[-1] in INLINE and any(n[0].startswith(c + "/") for c in chosen) for n in nodes]
-        follows = False
-        for i in range(len(nodes) - 1, -1, -1):
-            if keep[i]:
-                follows = True
-            elif nodes[i][2].strip():
-                keep[i] = follows = follows and re.search(r"(^|/)h[1-6](/|$)", nodes[i][0]) is not None
+    articles = {n[3] for n in full if n[0] in chosen} - {-1}
+    keep = [
+        n[0] in chosen or n[3] in articles or n[0].split("/")[-1] in INLINE and any(n[0].startswith(c + "/") for c in chosen) for n in nodes
+    ]
+    follows = False
+    for i in range(len(nodes) - 1, -1, -1):
+        if keep[i]:
+            follows = True
+        elif nodes[i][2].strip():
+            keep[i] = follows = follows and re.search(r"(^|/)h[1-6](/|$)", nodes[i][0]) is not None
     out, last = [], None
     for (_, block, text, _), kept in zip(nodes, keep, strict=True):
         if kept:

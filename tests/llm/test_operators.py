@@ -60,6 +60,12 @@ def test_main_text_within_wrappers_named_like_side_blocks():
     assert main_text(f"<body><main><article>{story}</article><div id=comments>{comments * 3}</div></main></body>") == want
 
 
+def test_main_text_beside_cards_marked_as_articles():
+    story = "A long text, with marks; many of them, in fact, and more than any card has. Another sentence follows, much the same."
+    cards = "<section><article><p>Read this, too.</p></article><article><p>And this, now.</p></article></section>"
+    assert story in main_text(f"<body><div><div>{story}</div><div>{story}</div></div>{cards}</body>")
+
+
 def test_top_k_equals_scoring_everything(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=6).astype(np.float32)]) for i in range(300)] + [(300, None), (301, [1.0, None]), (302, [float("nan")])]
