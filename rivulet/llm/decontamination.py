@@ -24,22 +24,8 @@ def _windows(words: Column, length: int) -> Column:
     return F.when(F.size(words) >= length, made).otherwise(F.array().cast("array<struct<start:int,length:int,gram:string>>"))
 
 
-def benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 256 << 20
-) -> DataFrame:
-    """Per document, the words that belong to windows of benchmark items.
-
-    A window is ``window`` consecutive words of an item; an item of fewer
-    words is one window, and an item without words has none. The windows are
-    compared as whole word sequences, so a hit is never a hash collision. The
-    set of test windows is sent to every task while its measured size is at
-    most ``broadcast_bytes``; a larger set is joined by shuffling.
-
-    ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other
-    columns are ignored. One row per row of ``docs``: doc_id, n_words, n_hit
-    (words inside any hit), item_ids (sorted as strings) and starts (word
-    position and length of every hit window). A null text has no words.
-    """
+def _row_hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
+    """starts, item_ids and n_hit of the rows with hits, by row_key, a hash of doc_id and text, and digest, one of the text."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), word_array(F.col("text")).alias("words"))
     items = items.where(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(window)))
     grams = (
@@ -77,7 +63,26 @@ def benchmark_hits(
         )
     )
     covered = F.flatten(F.transform("starts", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
-    hits = hits.withColumn("n_hit", F.size(F.array_distinct(covered)).cast("long"))
+    return hits.withColumn("n_hit", F.size(F.array_distinct(covered)).cast("long"))
+
+
+def benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 256 << 20
+) -> DataFrame:
+    """Per document, the words that belong to windows of benchmark items.
+
+    A window is ``window`` consecutive words of an item; an item of fewer
+    words is one window, and an item without words has none. The windows are
+    compared as whole word sequences, so a hit is never a hash collision. The
+    set of test windows is sent to every task while its measured size is at
+    most ``broadcast_bytes``; a larger set is joined by shuffling.
+
+    ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other
+    columns are ignored. One row per row of ``docs``: doc_id, n_words, n_hit
+    (words inside any hit), item_ids (sorted as strings) and starts (word
+    position and length of every hit window). A null text has no words.
+    """
+    hits = _row_hits(docs, benchmark, window, broadcast_bytes)
     return (
         docs.select(
             "doc_id", word_count(F.col("text")).alias("n_words"), F.xxhash64("doc_id", "text").alias("row_key"), F.md5("text").alias("digest")
@@ -93,7 +98,11 @@ def benchmark_hits(
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns."""
-    bad = benchmark_hits(docs, benchmark, window).where(F.col("n_hit") > 0).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 256 << 20) -> DataFrame:
+    """The documents in which no benchmark window occurs, with all their columns.
+
+    Each row is judged by its own text, whether its doc_id is null or shared.
+    """
+    bad = _row_hits(docs, benchmark, window, broadcast_bytes).select(F.col("row_key").alias("_row"), F.col("digest").alias("_digest"))
+    keyed = docs.withColumns({"_row": F.xxhash64("doc_id", "text"), "_digest": F.md5("text")})
+    return keyed.join(bad, ["_row", "_digest"], "left_anti").select(docs.columns)

@@ -207,14 +207,10 @@ def components(edges: DataFrame) -> DataFrame:
         labels = lower.join(hook, F.col("next") == F.col("root"), "left").select("node", F.least("next", "hooked").alias("label"))
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The class of every document of ``docs`` (doc_id, text; other columns are ignored).
+def _labelled_rows(docs: DataFrame, similarity: float) -> DataFrame:
+    """doc_id, row, node and label of every row of ``docs`` with a text; rows of a class share a label.
 
-    Documents are linked if their bags of five-word shingles have a weighted
-    Jaccard similarity of ``similarity`` or more; a class is everything that
-    links connect, and its class_id is its least doc_id. Texts of fewer than five
-    words are one shingle. Equal texts share a class, empty ones too; a null text
-    is a class by itself. Returns doc_id and class_id, a row per row.
+    ``row`` is a hash of doc_id and text, also where doc_id is null.
 
     Equal texts are one node, named by a 64-bit hash. Nodes that agree in a band
     share a bucket. Each member is compared with the bucket's least one, and the
@@ -225,7 +221,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     pairs that are still in different classes are compared by their bags, as a
     likeliest partner that proves too different may hide a true one.
     """
-    texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text", "doc_id")
+    texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text", "doc_id", F.xxhash64("doc_id", "text").alias("row"))
     signed = stored(sign_texts(texts).groupBy("node").agg(F.first("short").alias("short"), F.first("bands").alias("bands")), "signed")
     buckets = signed.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
@@ -253,13 +249,32 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             break
         likeliest = joined
 
-    classes = texts.select("doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    return texts.select("doc_id", "row", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The class of every document of ``docs`` (doc_id, text; other columns are ignored).
+
+    Documents are linked if their bags of five-word shingles have a weighted
+    Jaccard similarity of ``similarity`` or more; a class is everything that
+    links connect, and its class_id is its least doc_id. Texts of fewer than five
+    words are one shingle. Equal texts share a class, empty ones too; a null text
+    is a class by itself. Returns doc_id and class_id, a row per row.
+    """
+    classes = _labelled_rows(docs, similarity)
     least = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     alone = docs.where(F.col("text").isNull()).select("doc_id", F.col("doc_id").alias("class_id"))
     return classes.join(least, "label").select("doc_id", "class_id").union(alone)
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the least doc_id of each near-duplicate class, one row each."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One row of ``docs`` of each near-duplicate class, the one with the least doc_id, and all rows without a text.
+
+    A row without a doc_id stands for its class only if no other has one.
+    """
+    rows = _labelled_rows(docs, SIMILARITY)
+    least = rows.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "node")).alias("kept"))
+    kept = least.select(F.col("kept.row").alias("_row"), F.col("kept.node").alias("_node"))
+    keyed = docs.where(F.col("text").isNotNull()).withColumns({"_row": F.xxhash64("doc_id", "text"), "_node": F.xxhash64("text")})
+    found = keyed.join(kept, ["_row", "_node"]).dropDuplicates(["_row", "_node"])
+    return found.select(docs.columns).union(docs.where(F.col("text").isNull()))

@@ -208,3 +208,13 @@ def test_benchmark_windows_in_documents(spark):
     assert got == {0: (14, 12, ["7"]), 1: (9, 0, []), 2: (12, 12, ["7"]), 3: (0, 0, []), 4: (0, 0, []), 5: (4, 2, ["8"])}
     assert {r.doc_id for r in remove_contaminated(docs(spark, texts), bench).collect()} == {1, 3, 4}
     assert benchmark_hits(docs(spark, texts), bench.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_rows_with_null_and_shared_ids_are_judged_by_their_texts(spark):
+    clean, other, item = words(1, 30), words(2, 30), words(3, 12)
+    rows = [(None, clean), (None, other), (None, None), (1, words(4, 30)), (1, words(5, 30)), (2, words(6, 30)), (None, words(6, 30))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, keep_one_per_class(table).collect())) == Counter(rows[:-1])
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    leaked = spark.createDataFrame([(None, f"x {item}"), (1, item), *rows], "doc_id long, text string")
+    assert Counter(map(tuple, remove_contaminated(leaked, bench).collect())) == Counter(rows)
