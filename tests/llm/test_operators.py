@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from rivulet.llm.decontamination import benchmark_hits, remove_contaminated
 from rivulet.llm.extraction import extract_main_text, main_text
 from rivulet.llm.language import identify_languages, learn_languages
@@ -92,6 +93,16 @@ def test_languages_of_unseen_texts(spark):
     assert identify_languages(asked, {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_of_unknown_languages_go_only_if_some_are_known(spark):
+    make = lambda letters, seed: " ".join("".join(np.random.default_rng(seed * 100 + i).choice(list(letters), 5)) for i in range(40))
+    rows = [(i, make("abcdeilmn", i), "aa") for i in range(20)] + [(20, make("abcdeilmn", 20), None), (21, make("жзийклмнп", 21), None), (22, "12 !", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_known_languages(spark, table, "").collect()} >= set(range(20))
+    assert {r.doc_id for r in keep_known_languages(spark, table, "").collect()}.isdisjoint({21, 22})
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in keep_known_languages(spark, unlabelled, "").collect()} == set(range(22))
+
+
 def test_packing_keeps_every_token_once(spark, vocabulary):
     texts = [words(i, 5 + 97 * i % 400) for i in range(60)] + [None, "", words(99, 9000)]
     rows = pack_documents(docs(spark, texts), vocabulary, capacity=512, per_group=20).collect()
