@@ -14,9 +14,12 @@ HEX_KEY = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex", "random"]
 SHORTEST_VALUE = 8
 
-# Strings that the Markov models compare: long runs of characters found in keys.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"[A-Za-z_]{4,}"
+# Strings that the Markov models compare: runs of characters found in keys; and ordinary words, names, slugs and paths.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{8,}"
+ORDINARY = r"[A-Za-z0-9/_-]{4,}"
+SEPARATORS = r"[+/_=-]+"
+MOST = 3.0  # log-likelihood ratio of a step at most, so that no single pair unseen in training decides
+EVIDENCE = 19  # steps from character to character at the least mean ratio that a secret's sum must reach
 CODES = 128
 
 SPAN = "array<struct<start:int,kind_no:int,end:int>>"
@@ -51,7 +54,7 @@ def labelled_strings(docs: DataFrame, sample_rows: int = 20_000) -> DataFrame:
     """Training strings for the Markov models: (word, is_random).
 
     Values of assigned secrets, access keys and hex keys are random strings;
-    words of letters are ordinary. They come from about ``sample_rows``
+    words, names, slugs and paths outside them are ordinary. They come from about ``sample_rows``
     documents, chosen by a hash of doc_id.
     """
     share = min(1.0, sample_rows / max(1, docs.count()))
@@ -63,7 +66,8 @@ def labelled_strings(docs: DataFrame, sample_rows: int = 20_000) -> DataFrame:
         F.regexp_extract_all("text", F.lit(ACCESS_KEY), F.lit(0)),
         F.regexp_extract_all("text", F.lit(HEX_KEY), F.lit(0)),
     )
-    words = F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))
+    plain = F.regexp_replace("text", f"{ASSIGNED}|{ACCESS_KEY}|{HEX_KEY}", " ")
+    words = F.filter(F.regexp_extract_all(plain, F.lit(ORDINARY), F.lit(0)), lambda w: w.rlike("[A-Za-z]"))
     return some.select(F.explode(keys).alias("word"), F.lit(True).alias("is_random")).union(
         some.select(F.explode(words).alias("word"), F.lit(False).alias("is_random"))
     )
@@ -110,18 +114,30 @@ def scan_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.0)
     A span is (start, kind_no, end) in code points, end exclusive, kind_no an
     index of KINDS; spans are sorted. Besides the fixed patterns, a run of key
     characters with a digit and a letter is a secret of kind "random" if its
-    mean log-likelihood ratio under ``model`` is at least ``least_ratio`` and no
-    fixed pattern overlaps it. A null or empty text has no spans. Every step
+    mean log-likelihood ratio under ``model`` is at least ``least_ratio``, the
+    sum at least EVIDENCE times that, and no fixed pattern overlaps it. Only the
+    steps within the parts between separators count, and none from digit to
+    digit, so dates, numbers and the joints of slugs and paths say nothing. A null or empty text has no spans. Every step
     stays within a row. A column named ``spans`` in ``docs`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    ratios = F.split(F.lit(",".join(f"{x:.5f}" for x in model)), ",").cast("array<double>")
-
-    def ratio(word: Column) -> Column:
-        step = lambda total, i: total + F.get(
-            ratios, F.ascii(F.substr(word, i, F.lit(1))) * CODES + F.ascii(F.substr(word, i + 1, F.lit(1)))
-        )
-        return F.aggregate(F.sequence(F.lit(1), F.length(word) - 1), F.lit(0.0), step) / (F.length(word) - 1)
+    ratios = F.split(F.lit(",".join(f"{min(x, MOST):.5f}" for x in model)), ",").cast("array<double>")
+
+    def is_random(word: Column) -> Column:
+        def add(done: Column, part: Column) -> Column:
+            steps = F.transform(F.sequence(F.lit(1), F.length(part) - 1), lambda i: F.substr(part, i, F.lit(2)))
+            return F.aggregate(
+                F.filter(steps, lambda pair: pair.rlike("[A-Za-z]")),
+                done,
+                lambda so_far, pair: F.struct(
+                    (so_far["total"] + F.get(ratios, F.ascii(pair) * CODES + F.ascii(F.substr(pair, F.lit(2))))).alias("total"),
+                    (so_far["steps"] + 1).alias("steps"),
+                ),
+            )
+
+        parts = F.filter(F.split(word, SEPARATORS), lambda part: F.length(part) >= 2)
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("steps"))
+        return F.aggregate(parts, start, add, lambda done: done["total"] >= least_ratio * F.greatest(done["steps"], F.lit(EVIDENCE)))
 
     value = lambda m: F.regexp_extract(m["match"], ASSIGNED, 2)
     assigned = F.filter(_located(text, ASSIGNED), lambda m: F.length(value(m)) >= SHORTEST_VALUE)
@@ -130,7 +146,7 @@ def scan_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.0)
     )
     likely = F.filter(
         _located(text, CANDIDATE),
-        lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]") & (ratio(m["match"]) >= least_ratio),
+        lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]") & is_random(m["match"]),
     )
     found = docs.drop("spans").select("*", fixed.alias("_fixed"), _as_spans(likely, "random").alias("_likely"))
     added = F.filter("_likely", lambda m: ~F.exists("_fixed", lambda f: (f["start"] < m["end"]) & (m["start"] < f["end"])))

@@ -211,6 +211,21 @@ def test_secrets_are_found_and_hidden(spark):
     assert clean[1][0] == texts[1] and clean[5][0] is None
 
 
+def test_slugs_and_paths_are_no_secrets_but_short_keys_are(spark):
+    """The keys are made up for the test."""
+    rng = np.random.default_rng(8)
+    key = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), n))
+    text = """how to build a house with a picture of the user profile, get more from content uploads and vaccination centre
+        covid information version number identity common country another internal server language national conference"""
+    strings = [(key(30), True) for _ in range(300)] + [(w, False) for w in text.split() * 30]
+    model = train_random_model(spark.createDataFrame(strings, "word string, is_random boolean"))
+    clean = ["com/2024/01/15/how-to-build-a-house", "wp-content/uploads/2019/05/picture", "get_user_profile_by_id_v2", "covid-19-vaccination-centre"]
+    clean += ["2024-01-15T10", "version2"]
+    keys = ["x7Kq9ZpR2vLw4T", "Q8z5Xk2Wj9Vb"]
+    found = {r.text for r in scan_secrets(docs(spark, clean + keys), model).where(F.size("spans") > 0).collect()}
+    assert found == set(keys)
+
+
 def test_benchmark_windows_in_documents(spark):
     item = words(1, 12)
     texts = [f"x {item} y", " ".join(item.split()[:9]), item.upper().replace(" ", ", "), None, "", "only three words here"]
