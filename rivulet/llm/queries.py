@@ -14,6 +14,7 @@ from rivulet.llm.language import identify_languages, learn_languages
 from rivulet.llm.licenses import scan_licenses
 from rivulet.llm.neardup import near_duplicate_classes
 from rivulet.llm.packing import pack_documents
+from rivulet.llm.ranking import rank_documents
 from rivulet.llm.secret_scan import KINDS, labelled_strings, scan_secrets, train_random_model
 from rivulet.llm.sharding import shard_by_bytes
 from rivulet.llm.storage import stored
@@ -116,3 +117,26 @@ def token_links(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
     """How the tokens of a byte-level and a SentencePiece vocabulary fit together in every document."""
     files = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return link_counts(read_table(spark, folder, "documents"), *files)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that score highest for the words of every benchmark item."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+# Every document scored for every item; words are runs of digits, letters and characters beyond ASCII.
+RANKED_DOCUMENTS_SQL = r"""
+WITH d AS (SELECT row_number() OVER () AS row, doc_id,
+                  regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+') AS words
+           FROM documents),
+s AS (SELECT count(*) AS docs, sum(len(words)) AS total FROM d WHERE len(words) > 0),
+i AS (SELECT DISTINCT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                                         '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS word FROM benchmark),
+p AS (SELECT row, doc_id, word, n, count(*) AS tf FROM (SELECT row, doc_id, len(words) AS n, unnest(words) AS word FROM d)
+      WHERE word IN (SELECT word FROM i) GROUP BY ALL),
+w AS (SELECT word, CAST(floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS w FROM p, s GROUP BY word, docs),
+r AS (SELECT item_id, row, doc_id, CAST(sum(w * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * docs // total)))) AS BIGINT) AS score
+      FROM i JOIN p USING (word) JOIN w USING (word), s GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank, doc_id, score
+FROM r WHERE score > 0 QUALIFY rank <= 50
+"""

@@ -42,6 +42,13 @@ for _c in string.ascii_uppercase.encode():
     _CHARS[_c] = _c + 32
 _CHARS[128:] = np.arange(128, 256)
 
+# For texts whose words are parted by ASCII white space alone; a NUL is a character like others, so it takes a byte that UTF-8 never has.
+SPACED_CHARS = np.arange(256, dtype=np.uint8)
+SPACED_CHARS[ord("A") : ord("Z") + 1] += 32
+SPACED_CHARS[0] = 255
+for _c in b" \t\n\v\f\r":
+    SPACED_CHARS[_c] = 0
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers: dict[str, np.ndarray] = {}
@@ -85,21 +92,36 @@ def chunks(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, np
         first = last
 
 
-def shingles(data: np.ndarray, at: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_bounds(chars: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where every run of non-zero ``chars`` starts and where its last byte is; runs end with their text."""
+    inside = chars > 0
+    edge = np.zeros(len(chars) + 1, bool)
+    edge[at] = True
+    before, after = np.ones(len(chars), bool), np.ones(len(chars), bool)
+    before[1:] = edge[1:-1] | ~inside[:-1]
+    after[:-1] = edge[1:-1] | ~inside[1:]
+    return np.flatnonzero(inside & before), np.flatnonzero(inside & after)
+
+
+def lower_words(data: np.ndarray, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts that lie in ``data`` from ``at``, as UTF-8 bytes in lower case, and how many each text has."""
+    chars = _CHARS[data]
+    start, end = _word_bounds(chars, at)
+    offsets = np.append(0, np.cumsum(end - start + 1)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(chars[chars > 0])])
+    return words, np.diff(np.searchsorted(start, at))
+
+
+def shingles(data: np.ndarray, at: np.ndarray, size: int = 5, known_chars: np.ndarray = _CHARS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed word shingles of the texts that lie in ``data`` from ``at``.
 
     Returns (text index of every shingle, 64-bit hash of every shingle, words
     of every text). A text of fewer words than ``size`` is one shingle.
+    ``known_chars`` maps every byte to what it counts as, 0 for the gaps.
     """
     n = len(at) - 1
-    chars = _CHARS[data]
-    inside = chars > 0
-    edge = np.zeros(len(data) + 1, bool)
-    edge[at] = True
-    before, after = np.ones(len(data), bool), np.ones(len(data), bool)
-    before[1:] = edge[1:-1] | ~inside[:-1]
-    after[:-1] = edge[1:-1] | ~inside[1:]
-    start, end = np.flatnonzero(inside & before), np.flatnonzero(inside & after)
+    chars = known_chars[data]
+    start, end = _word_bounds(chars, at)
     if not len(start):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(n, np.int64)
     total = np.cumsum(chars * _power_table("up", _BASE, len(data)), dtype=np.uint64)
