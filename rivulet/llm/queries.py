@@ -16,6 +16,7 @@ from rivulet.llm.neardup import near_duplicate_classes
 from rivulet.llm.packing import pack_documents
 from rivulet.llm.ranking import rank_documents
 from rivulet.llm.secret_scan import KINDS, labelled_strings, scan_secrets, train_random_model
+from rivulet.llm.setjoin import jaccard_components
 from rivulet.llm.sharding import shard_by_bytes
 from rivulet.llm.storage import stored
 from rivulet.llm.topk import integer_vectors, top_k
@@ -124,6 +125,11 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold nearly the same three-word shingles, as components."""
+    return jaccard_components(read_table(spark, folder, "documents"))
+
+
 # Every document scored for every item; words are runs of digits, letters and characters beyond ASCII.
 RANKED_DOCUMENTS_SQL = r"""
 WITH d AS (SELECT row_number() OVER () AS row, doc_id,
