@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from itertools import accumulate, batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +25,10 @@ from tokenizers import Tokenizer
 
 from rivulet.llm.storage import stored
 
-PIECE_CHARS = 1 << 20
 BLOCK_CHARS = 8 << 20
-BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")  # no token of either tokenizer reaches across the front of such a space
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")  # both tokenizers start a new token at such a space
 
-
-class Aligned(NamedTuple):
-    """Token ids of a text, and how many of them each group and all before it have."""
-
-    first: np.ndarray
-    second: np.ndarray
-    first_ends: np.ndarray
-    second_ends: np.ndarray
+Group = tuple[list[int], list[int]]
 
 
 def _byte_level_alphabet() -> dict[str, int]:
@@ -51,9 +43,14 @@ def _byte_level_alphabet() -> dict[str, int]:
 
 
 class TokenPair:
-    """Both tokenizers, and the bytes of each of their tokens."""
+    """Both tokenizers, and the bytes of each of their tokens.
 
-    def __init__(self, byte_level: str, pieces: bytes) -> None:
+    Texts are taken word by word; a word is what stands between two single
+    spaces. What is known of a word is kept: as soon as more than
+    ``most_words`` are, only those of the last call.
+    """
+
+    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 250_000) -> None:
         self.byte_level = Tokenizer.from_str(byte_level)
         self.byte_level.encode_special_tokens = True  # their names in a text are ordinary text
         self.pieces = SentencePieceProcessor(model_proto=pieces)
@@ -68,65 +65,39 @@ class TokenPair:
             bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
             for i in range(model.get_piece_size())
         ]
-        self.first_sizes = np.fromiter(map(len, self.first_bytes), np.int64)
-        self.second_sizes = np.fromiter(map(len, self.second_bytes), np.int64)
-
-    def align(self, texts: list[str]) -> Iterator[Aligned | None]:
-        """The groups of every text; None if the tokens of one tokenizer do not spell the text."""
-        spaced = [" " + text for text in texts]
-        firsts = self.byte_level.encode_batch_fast(spaced, add_special_tokens=False)
-        for whole, first, second in zip(spaced, firsts, self.pieces.encode(texts, num_threads=1), strict=True):
-            first, spelled = first.ids, whole.encode()
-            if b"".join(map(self.first_bytes.__getitem__, first)) != spelled or b"".join(map(self.second_bytes.__getitem__, second)) != spelled:
-                yield None
-                continue
-            first, second = np.array(first, np.int64), np.array(second, np.int64)
-            first_at = dict(zip(np.cumsum(self.first_sizes[first]).tolist(), range(1, len(first) + 1), strict=True))
-            second_at = dict(zip(np.cumsum(self.second_sizes[second]).tolist(), range(1, len(second) + 1), strict=True))
-            ends = sorted(first_at.keys() & second_at.keys())
-            cuts = (np.fromiter(map(at.__getitem__, ends), np.int64, len(ends)) for at in (first_at, second_at))
-            yield Aligned(first, second, *cuts)
-
-    def align_all(self, texts: list[str | None], most_chars: int = PIECE_CHARS) -> Iterator[list[Aligned]]:
-        """The groups of every text, longer texts in pieces that are cut between words.
-
-        The list is empty for a text that is null, empty, or not spelled by the tokens.
-        """
-        held: list[tuple[int, str]] = []
-        found: dict[int, list[Aligned]] = {}
-        wrong: set[int] = set()
-        size = sent = 0
-
-        def work() -> None:
-            for (i, _), aligned in zip(held, self.align([piece for _, piece in held]), strict=True):
-                if aligned is None:
-                    wrong.add(i)
-                else:
-                    found.setdefault(i, []).append(aligned)
-            held.clear()
-
-        for i, text in enumerate(texts):
-            for piece in _pieces(text or "", most_chars):
-                held.append((i, piece))
-                size += len(piece)
-                if size >= most_chars:
-                    work()
-                    size = 0
-            if not held:
-                yield from ([] if k in wrong else found.pop(k, []) for k in range(sent, i + 1))
-                sent = i + 1
-        work()
-        yield from ([] if k in wrong else found.pop(k, []) for k in range(sent, len(texts)))
-
-
-def _pieces(text: str, most_chars: int) -> Iterator[str]:
-    """The text in pieces of about ``most_chars``, without the spaces between them; none if it is empty."""
-    start = 0
-    while len(text) - start > most_chars and (gap := BETWEEN_WORDS.search(text, start + most_chars)):
-        yield text[start : gap.start()]
-        start = gap.end()
-    if text[start:]:
-        yield text[start:]
+        self.most_words = most_words
+        self.known: dict[str, list[Group] | None] = {}
+
+    def groups(self, first: list[int], second: list[int]) -> list[Group]:
+        """The ids of both tokenizers, cut wherever tokens of both end at the same byte."""
+        first_at, second_at = (
+            dict(zip(accumulate(len(spelled[i]) for i in ids), count(1))) for spelled, ids in ((self.first_bytes, first), (self.second_bytes, second))
+        )
+        found, i, j = [], 0, 0
+        for end in sorted(first_at.keys() & second_at.keys()):
+            found.append((first[i : first_at[end]], second[j : second_at[end]]))
+            i, j = first_at[end], second_at[end]
+        return found
+
+    def align(self, words: list[str]) -> Iterator[list[Group] | None]:
+        """The groups of every word; None if the tokens of one tokenizer do not spell it."""
+        for some in batched(words, 10_000):
+            firsts = self.byte_level.encode_batch_fast([" " + word for word in some], add_special_tokens=False)
+            for word, first, second in zip(some, firsts, self.pieces.encode(list(some), num_threads=1), strict=True):
+                first, spelled = first.ids, (" " + word).encode()
+                spells = (b"".join(map(names.__getitem__, ids)) == spelled for names, ids in ((self.first_bytes, first), (self.second_bytes, second)))
+                yield self.groups(first, second) if all(spells) else None
+
+    def by_word(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[Group] | None]]:
+        """Every text as places in a list of words, and the groups of these words."""
+        number: dict[str, int] = {}
+        places = [[number.setdefault(word, len(number)) for word in BETWEEN_WORDS.split(text)] if text else [] for text in texts]
+        new = [word for word in number if word not in self.known]
+        self.known.update(zip(new, self.align(new), strict=True))
+        found = [self.known[word] for word in number]
+        if len(self.known) > self.most_words:
+            self.known = dict(zip(number, found, strict=True))
+        return places, found
 
 
 @lru_cache(maxsize=2)
@@ -134,90 +105,101 @@ def _token_pair(byte_level: str, pieces: bytes) -> TokenPair:
     return TokenPair(byte_level, pieces)
 
 
-def _on_tasks(docs: DataFrame, byte_level_file: str, piece_file: str):
+def _on_tasks(docs: DataFrame, byte_level_file: str, piece_file: str) -> Callable[[], TokenPair]:
     """A function that gives the tokenizers inside a task; the files are read on the driver and sent along."""
     with open(byte_level_file, encoding="utf-8") as first, open(piece_file, "rb") as second:
         sent = docs.sparkSession.sparkContext.broadcast((first.read(), second.read()))
     return lambda: _token_pair(*sent.value)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
+    """The documents of batches (doc_id, text) in blocks of about BLOCK_CHARS or one long text."""
+    for batch in batches:
+        before = np.cumsum(np.asarray(pc.utf8_length(batch.column(1)).fill_null(0)))
+        cuts = [0, *(np.flatnonzero(np.diff(before // BLOCK_CHARS)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if end > start:
+                yield batch.column(0).slice(start, end - start), batch.column(1).slice(start, end - start).to_pylist()
+
+
 def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """The tokens of both tokenizers for every document (doc_id, text), and their groups.
+    """The groups of both tokenizers' tokens for every document (doc_id, text).
 
-    Returns doc_id, first_ids, second_ids, first_ends and second_ends; group g
-    holds the ids from place ends[g - 1] (0 for the first) to ends[g]. All four
-    are empty for a null or empty text, and for one that either tokenizer alters.
+    Returns doc_id and groups, an array of (first, second) with the ids of each
+    tokenizer. It is empty for a null or empty text, and for one that either
+    tokenizer alters.
     """
     tokenizers = _on_tasks(docs, byte_level_file, piece_file)
+    kind = pa.list_(pa.struct([("first", pa.list_(pa.int32())), ("second", pa.list_(pa.int32()))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, parts in enumerate(tokenizers().align_all(batch.column(1).to_pylist())):
-                before = np.cumsum([[0, 0]] + [[len(p.first), len(p.second)] for p in parts], axis=0)
-                ends = [np.concatenate([p[2 + side] + b[side] for p, b in zip(parts, before, strict=False)] or [[]]) for side in (0, 1)]
-                ids = [np.concatenate([p[side] for p in parts] or [[]]) for side in (0, 1)]
-                columns = [pa.array([x.astype(np.int32)], pa.list_(pa.int32())) for x in (*ids, *ends)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), *columns], ["doc_id", "first_ids", "second_ids", "first_ends", "second_ends"])
+        for ids, texts in _blocks(batches):
+            places, words = tokenizers().by_word(texts)
+            for i, place in enumerate(places):
+                parts = [words[w] for w in place]
+                groups = [] if None in parts else [{"first": a, "second": b} for part in parts for a, b in part]
+                yield pa.RecordBatch.from_arrays([ids.slice(i, 1), pa.array([groups], kind)], ["doc_id", "groups"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    arrays = ", ".join(f"{name} array<int>" for name in ("first_ids", "second_ids", "first_ends", "second_ends"))
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, {arrays}")
-
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, groups array<struct<first:array<int>,second:array<int>>>")
 
-_FOLLOWED = {mark: np.array([f"{i}{mark}" for i in range(1 << 16)], "S6") for mark in ",|;"}
 
+def told(groups: list[Group]) -> str:
+    """Groups as text: ``a1,a2|b1;a3|b2,b3`` with the ids of both tokenizers in order."""
+    return ";".join(f"{','.join(map(str, first))}|{','.join(map(str, second))}" for first, second in groups)
 
-def told(aligned: Aligned) -> bytes:
-    """The groups as text: ``a1,a2|b1;a3|b2,b3`` with the ids of both tokenizers in order; ids are below 65,536."""
-    first, second, first_ends, second_ends = aligned
-    words = np.empty(len(first) + len(second), "S6")
-    first_at = np.arange(len(first)) + np.repeat(np.append(0, second_ends[:-1]), np.diff(first_ends, prepend=0))
-    second_at = np.arange(len(second)) + np.repeat(first_ends, np.diff(second_ends, prepend=0))
-    words[first_at], words[second_at] = _FOLLOWED[","][first], _FOLLOWED[","][second]
-    words[first_at[first_ends - 1]] = _FOLLOWED["|"][first[first_ends - 1]]
-    words[second_at[second_ends - 1]] = _FOLLOWED[";"][second[second_ends - 1]]
-    return words.tobytes().translate(None, b"\0")[:-1]
 
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of ``values`` that end before ``ends``."""
+    return np.diff(np.append(0, np.cumsum(values))[np.append(0, ends)])
 
-BLOCK_SCHEMA = (
-    "n_a array<long>, n_b array<long>, n_links array<long>, groups_sha256 array<string>, "
-    "links array<int>, pairs array<long>, times array<long>"
-)
 
+BLOCK_COLUMNS = {
+    "n_a": "long",
+    "n_b": "long",
+    "groups_sha256": "string",
+    "words": "int",  # places of the words of all documents, one after another
+    "document_ends": "int",  # where each document's words end
+    "links": "int",  # places in pairs of the links of all distinct words
+    "word_ends": "int",  # where each distinct word's links end
+    "pairs": "long",  # distinct linked pairs: the first id times 2^32 and the second id
+    "times": "long",  # how many links of the block's documents have each pair
+}
 
-def _blocks(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """Documents in blocks of about BLOCK_CHARS: counts of each, its links, and each distinct linked pair with its times.
 
-    A pair is one number, the first id times 2^32 and the second id; ``links``
-    are places in ``pairs``.
-    """
+def _linked_blocks(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
+    """Blocks of documents with what BLOCK_COLUMNS says of each, as arrays."""
     tokenizers = _on_tasks(docs, byte_level_file, piece_file)
-    names = ["doc_id", *(column.split()[0] for column in BLOCK_SCHEMA.split(", "))]
-
-    def block(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        rows, links = [], [np.zeros(0, np.int64)]
-        for parts in tokenizers().align_all(texts.to_pylist()):
-            digest = hashlib.sha256()
-            for k, part in enumerate(parts):
-                digest.update(b";" * (k > 0) + told(part))
-                links.append(part.first[part.first_ends - 1] << 32 | part.second[part.second_ends - 1])
-            counts = (sum(len(part[side]) for part in parts) for side in (0, 1, 2))
-            rows.append((*counts, digest.hexdigest() if parts else ""))
-        coded = pa.array(np.concatenate(links)).dictionary_encode()
-        times = np.bincount(coded.indices, minlength=len(coded.dictionary))
-        columns = [ids, *(pa.array(c) for c in zip(*rows, strict=True)), coded.indices, coded.dictionary, pa.array(times)]
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names)
+    kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
+
+    def block(ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
+        places, words = tokenizers().by_word(texts)
+        wrong = {i for i, groups in enumerate(words) if groups is None}
+        if wrong:
+            places = [[] if wrong.intersection(place) else place for place in places]
+        words = [groups or [] for groups in words]
+        names = [told(groups) for groups in words]
+        digests = [hashlib.sha256(";".join(map(names.__getitem__, place)).encode()).hexdigest() if place else "" for place in places]
+        flat = np.fromiter((w for place in places for w in place), np.int64)
+        document_ends = np.cumsum([len(place) for place in places])
+        tokens = (np.array([sum(len(group[side]) for group in groups) for groups in words], np.int64) for side in (0, 1))
+        coded = pa.array([first[-1] << 32 | second[-1] for groups in words for first, second in groups], pa.int64()).dictionary_encode()
+        word_ends = np.cumsum([len(groups) for groups in words])
+        uses = np.repeat(np.bincount(flat, minlength=len(words)), np.diff(word_ends, prepend=0))
+        times = np.zeros(len(coded.dictionary), np.int64)
+        np.add.at(times, coded.indices.to_numpy(), uses)
+        columns = [*(_sums(n[flat], document_ends) for n in tokens), digests, flat, document_ends, coded.indices, word_ends, coded.dictionary, times]
+        arrays = [ids, *(pa.array(c).cast(kinds[kind]) for c, kind in zip(columns, BLOCK_COLUMNS.values(), strict=True))]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in arrays]
+        return pa.RecordBatch.from_arrays(lists, ["doc_id", *BLOCK_COLUMNS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = np.cumsum(np.asarray(pc.utf8_length(batch.column(1)).fill_null(0)))
-            cuts = np.append(np.flatnonzero(np.diff(size // BLOCK_CHARS)) + 1, len(batch))
-            for start, end in zip(np.append(0, cuts[:-1]), cuts, strict=True):
-                if end > start:
-                    yield block(*(batch.column(c).slice(start, end - start) for c in (0, 1)))
+        for ids, texts in _blocks(batches):
+            yield block(ids, texts)
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id array<{key}>, {BLOCK_SCHEMA}")
+    schema = ", ".join(f"{name} array<{kind}>" for name, kind in {"doc_id": key, **BLOCK_COLUMNS}.items())
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
@@ -233,7 +215,7 @@ def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     Counts are summed per block of documents before they meet, and come back to
     a block once for each of its distinct pairs.
     """
-    numbered = _blocks(docs, byte_level_file, piece_file).withColumn("block", F.monotonically_increasing_id())
+    numbered = _linked_blocks(docs, byte_level_file, piece_file).withColumn("block", F.monotonically_increasing_id())
     blocks = stored(numbered, "token-blocks")
     seen = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "seen")).select("block", "place", "seen.pairs", "seen.times")
     totals = stored(seen.groupBy("pairs").agg(F.sum("times").alias("total")), "pair-counts")
@@ -241,22 +223,22 @@ def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     highest = totals.groupBy(second.alias("second")).agg(F.max("total").alias("highest"))
     totals = totals.withColumn("second", second).join(highest, "second").select("pairs", "total", (F.col("total") == F.col("highest")).alias("best"))
     known = seen.join(totals, "pairs").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "total", "best"))).alias("known"))
+    rows = blocks.select("block", "doc_id", "n_a", "n_b", "groups_sha256", "words", "document_ends", "links", "word_ends").join(known, "block", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                ids, n_a, n_b, n_links, digests, links, known = (c[row].values for c in batch.columns)
-                links, n_links = links.to_numpy(), n_links.to_numpy()
-                total, best = (
-                    (known.field(name).to_numpy(zero_copy_only=False).astype(np.int64) if known is not None else np.zeros(0, np.int64))
-                    for name in ("total", "best")
-                )
-                ends = np.cumsum(n_links)
-                sums = [np.diff(np.append(0, np.append(0, np.cumsum(x[links]))[ends])) for x in (best, total)]
-                columns = [ids, n_a, n_b, pa.array(n_links), pa.array(n_links), *map(pa.array, sums), digests]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+                ids, n_a, n_b, digests, words, document_ends, links, word_ends, known = (c[row].values for c in batch.columns[1:])
+                columns = [np.zeros(len(ids), np.int64)] * 3
+                if known is not None:
+                    _, total, best = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in known.flatten())
+                    links = links.to_numpy()
+                    by_word = (_sums(x[links], word_ends) for x in (np.ones_like(total), best, total))
+                    columns = [_sums(x[words], document_ends) for x in by_word]
+                n_links, n_best, count_sum = map(pa.array, columns)
+                yield pa.RecordBatch.from_arrays([ids, n_a, n_b, n_links, n_links, n_best, count_sum, digests], names)
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    numbers = ", ".join(f"{name} long" for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    rows = blocks.join(known, "block", "left").select("doc_id", "n_a", "n_b", "n_links", "groups_sha256", "links", "known")
-    return rows.mapInArrow(run, f"doc_id {key}, {numbers}, groups_sha256 string")
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(names, [key, *["long"] * 6, "string"], strict=True))
+    return rows.mapInArrow(run, schema)

@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from rivulet.llm.alignment import align_tokens, link_counts
+from rivulet.llm.alignment import TokenPair, align_tokens, link_counts
 
 TEXTS = [
     "The quick brown fox, it isn't quick: 12345 times!",
@@ -92,22 +92,21 @@ def test_link_counts_equal_a_plain_walk(spark, files):
         )
 
 
-def test_long_texts_are_cut_between_words_without_a_change(spark, files):
-    from rivulet.llm.alignment import TokenPair
-
+def test_words_are_forgotten_without_a_change(files):
     with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
-        pair = TokenPair(a.read(), b.read())
-    joined = lambda most: [[[i for part in parts for i in part[side]] for side in (0, 1)] for parts in pair.align_all(TEXTS, most)]
-    assert joined(1 << 20) == joined(7)
-
-
-def test_aligned_tokens_are_returned_with_their_groups(spark, files):
-    docs = spark.createDataFrame([(1, TEXTS[1]), (None, None)], "doc_id long, text string").selectExpr("*", "1 AS first_ids")
-    rows = {r.doc_id: r for r in align_tokens(docs, *files).collect()}
-    groups = walked(TEXTS[1:2], files)[0]
-    assert rows[1].first_ids == [i for a, _ in groups for i in a] and rows[1].second_ids == [i for _, b in groups for i in b]
-    assert [y - x for x, y in zip([0, *rows[1].second_ends], rows[1].second_ends)] == [len(b) for _, b in groups]
-    assert rows[None].first_ends == []
+        pair = TokenPair(a.read(), b.read(), most_words=2)
+    for _ in range(2):
+        for text, expected in zip(TEXTS, walked(TEXTS, files), strict=True):
+            (place,), words = pair.by_word([text])
+            parts = [words[w] for w in place]
+            assert [g for part in parts for g in part] == expected if None not in parts else not expected
+
+
+def test_aligned_tokens_are_returned_in_groups(spark, files):
+    docs = spark.createDataFrame([(1, TEXTS[1]), (None, None)], "doc_id long, text string").selectExpr("*", "1 AS groups")
+    rows = {r.doc_id: r.groups for r in align_tokens(docs, *files).collect()}
+    assert [tuple(g) for g in rows[1]] == walked(TEXTS[1:2], files)[0]
+    assert rows[None] == []
 
 
 def test_no_documents_give_no_rows(spark, files):
