@@ -13,7 +13,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, batched, count
+from itertools import batched, chain, compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,8 @@ from rivulet.llm.storage import stored
 BLOCK_CHARS = 8 << 20
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")  # both tokenizers start a new token at such a space
 
-Group = tuple[list[int], list[int]]
+# A token id and the mark that follows it in the text of a group.
+ID_TEXT = {mark: np.array([f"{i}{mark}" for i in range(1 << 16)], "S6") for mark in ",|;\n"}
 
 
 def _byte_level_alphabet() -> dict[str, int]:
@@ -46,11 +47,11 @@ class TokenPair:
     """Both tokenizers, and the bytes of each of their tokens.
 
     Texts are taken word by word; a word is what stands between two single
-    spaces. What is known of a word is kept: as soon as more than
-    ``most_words`` are, only those of the last call.
+    spaces. Words are remembered until they are more than ``most_words``; then
+    only those that the last texts had in common with earlier ones are.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 250_000) -> None:
+    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 400_000) -> None:
         self.byte_level = Tokenizer.from_str(byte_level)
         self.byte_level.encode_special_tokens = True  # their names in a text are ordinary text
         self.pieces = SentencePieceProcessor(model_proto=pieces)
@@ -65,38 +66,64 @@ class TokenPair:
             bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
             for i in range(model.get_piece_size())
         ]
+        self.first_sizes, self.second_sizes = (np.fromiter(map(len, spelled), np.int64) for spelled in (self.first_bytes, self.second_bytes))
         self.most_words = most_words
-        self.known: dict[str, list[Group] | None] = {}
-
-    def groups(self, first: list[int], second: list[int]) -> list[Group]:
-        """The ids of both tokenizers, cut wherever tokens of both end at the same byte."""
-        first_at, second_at = (
-            dict(zip(accumulate(len(spelled[i]) for i in ids), count(1))) for spelled, ids in ((self.first_bytes, first), (self.second_bytes, second))
-        )
-        found, i, j = [], 0, 0
-        for end in sorted(first_at.keys() & second_at.keys()):
-            found.append((first[i : first_at[end]], second[j : second_at[end]]))
-            i, j = first_at[end], second_at[end]
-        return found
-
-    def align(self, words: list[str]) -> Iterator[list[Group] | None]:
-        """The groups of every word; None if the tokens of one tokenizer do not spell it."""
-        for some in batched(words, 10_000):
-            firsts = self.byte_level.encode_batch_fast([" " + word for word in some], add_special_tokens=False)
-            for word, first, second in zip(some, firsts, self.pieces.encode(list(some), num_threads=1), strict=True):
-                first, spelled = first.ids, (" " + word).encode()
-                spells = (b"".join(map(names.__getitem__, ids)) == spelled for names, ids in ((self.first_bytes, first), (self.second_bytes, second)))
-                yield self.groups(first, second) if all(spells) else None
-
-    def by_word(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[Group] | None]]:
-        """Every text as places in a list of words, and the groups of these words."""
+        self.known: dict[str, tuple | None] = {}
+
+    def align(self, words: list[str]) -> Iterator[tuple | None]:
+        """The groups of every word: their text, the tokens of each tokenizer, and the linked pairs.
+
+        The text is ``a1,a2|b1;a3|b2,b3`` with the ids of both tokenizers in
+        order; ids are below 65,536. A pair is the first id times 2^32 and the
+        second id. None stands for a word that the tokens of one tokenizer do not spell.
+        """
+        for some in batched(words, 20_000):
+            firsts = [x.ids for x in self.byte_level.encode_batch_fast([" " + word for word in some], add_special_tokens=False)]
+            seconds = self.pieces.encode(list(some), num_threads=1)
+            spells = [
+                b"".join([self.first_bytes[i] for i in first]) == (" " + word).encode() == b"".join([self.second_bytes[i] for i in second])
+                for word, first, second in zip(some, firsts, seconds, strict=True)
+            ]
+            found = self._cut(list(compress(firsts, spells)), list(compress(seconds, spells)))
+            yield from (next(found) if good else None for good in spells)
+
+    def _cut(self, firsts: list[list[int]], seconds: list[list[int]]) -> Iterator[tuple]:
+        """What ``align`` tells of words that both tokenizers spell, all cut as one text, as their bytes go on alike."""
+        if not firsts:
+            return
+        counts = [np.fromiter(map(len, ids), np.int64) for ids in (firsts, seconds)]
+        first, second = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (firsts, seconds))
+        first_at = dict(zip(np.cumsum(self.first_sizes[first]).tolist(), count(1)))
+        second_at = dict(zip(np.cumsum(self.second_sizes[second]).tolist(), count(1)))
+        ends = sorted(first_at.keys() & second_at.keys())
+        first_ends, second_ends = (np.fromiter(map(at.__getitem__, ends), np.int64, len(ends)) for at in (first_at, second_at))
+        word_ends = np.searchsorted(first_ends, np.cumsum(counts[0])) + 1
+
+        # Both lists of ids in one, group after group.
+        first_place = np.arange(len(first)) + np.repeat(np.append(0, second_ends[:-1]), np.diff(first_ends, prepend=0))
+        second_place = np.arange(len(second)) + np.repeat(first_ends, np.diff(second_ends, prepend=0))
+        text = np.empty(len(first) + len(second), "S6")
+        text[first_place], text[second_place] = ID_TEXT[","][first], ID_TEXT[","][second]
+        text[first_place[first_ends - 1]] = ID_TEXT["|"][first[first_ends - 1]]
+        text[second_place[second_ends - 1]] = ID_TEXT[";"][second[second_ends - 1]]
+        last = second_ends[word_ends - 1] - 1
+        text[second_place[last]] = ID_TEXT["\n"][second[last]]
+        told = text.tobytes().translate(None, b"\0").decode().split("\n")
+        pairs = (first[first_ends - 1] << 32 | second[second_ends - 1]).tolist()
+        start = 0
+        for line, end, n_first, n_second in zip(told, word_ends.tolist(), *(n.tolist() for n in counts)):
+            yield line, n_first, n_second, *pairs[start:end]
+            start = end
+
+    def by_word(self, texts: list[str | None]) -> tuple[list[list[int]], list[tuple | None]]:
+        """Every text as places in a list of words, and what ``align`` tells of these words."""
         number: dict[str, int] = {}
         places = [[number.setdefault(word, len(number)) for word in BETWEEN_WORDS.split(text)] if text else [] for text in texts]
-        new = [word for word in number if word not in self.known]
-        self.known.update(zip(new, self.align(new), strict=True))
-        found = [self.known[word] for word in number]
-        if len(self.known) > self.most_words:
-            self.known = dict(zip(number, found, strict=True))
+        met = {word: self.known[word] for word in number if word in self.known}
+        new = [word for word in number if word not in met]
+        fresh = dict(zip(new, self.align(new), strict=True))
+        found = [met[word] if word in met else fresh[word] for word in number]
+        self.known = met if len(self.known) + len(fresh) > self.most_words else self.known | fresh
         return places, found
 
 
@@ -134,21 +161,16 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _blocks(batches):
-            places, words = tokenizers().by_word(texts)
-            for i, place in enumerate(places):
-                parts = [words[w] for w in place]
-                groups = [] if None in parts else [{"first": a, "second": b} for part in parts for a, b in part]
+            for i, text in enumerate(texts):
+                parts = list(tokenizers().align(BETWEEN_WORDS.split(text))) if text else []
+                told = [group.split("|") for part in parts for group in part[0].split(";")] if None not in parts else []
+                groups = [{name: [int(i) for i in ids.split(",")] for name, ids in zip(("first", "second"), group, strict=True)} for group in told]
                 yield pa.RecordBatch.from_arrays([ids.slice(i, 1), pa.array([groups], kind)], ["doc_id", "groups"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, groups array<struct<first:array<int>,second:array<int>>>")
 
 
-def told(groups: list[Group]) -> str:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3`` with the ids of both tokenizers in order."""
-    return ";".join(f"{','.join(map(str, first))}|{','.join(map(str, second))}" for first, second in groups)
-
-
 def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The sums of consecutive runs of ``values`` that end before ``ends``."""
     return np.diff(np.append(0, np.cumsum(values))[np.append(0, ends)])
@@ -174,17 +196,17 @@ def _linked_blocks(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
 
     def block(ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
         places, words = tokenizers().by_word(texts)
-        wrong = {i for i, groups in enumerate(words) if groups is None}
+        wrong = {i for i, word in enumerate(words) if word is None}
         if wrong:
             places = [[] if wrong.intersection(place) else place for place in places]
-        words = [groups or [] for groups in words]
-        names = [told(groups) for groups in words]
+            words = [word or ("", 0, 0) for word in words]
+        names = [word[0] for word in words]
         digests = [hashlib.sha256(";".join(map(names.__getitem__, place)).encode()).hexdigest() if place else "" for place in places]
         flat = np.fromiter((w for place in places for w in place), np.int64)
         document_ends = np.cumsum([len(place) for place in places])
-        tokens = (np.array([sum(len(group[side]) for group in groups) for groups in words], np.int64) for side in (0, 1))
-        coded = pa.array([first[-1] << 32 | second[-1] for groups in words for first, second in groups], pa.int64()).dictionary_encode()
-        word_ends = np.cumsum([len(groups) for groups in words])
+        tokens = (np.array([word[side] for word in words], np.int64) for side in (1, 2))
+        coded = pa.array([pair for word in words for pair in word[3:]], pa.int64()).dictionary_encode()
+        word_ends = np.cumsum([len(word) - 3 for word in words])
         uses = np.repeat(np.bincount(flat, minlength=len(words)), np.diff(word_ends, prepend=0))
         times = np.zeros(len(coded.dictionary), np.int64)
         np.add.at(times, coded.indices.to_numpy(), uses)
@@ -209,7 +231,7 @@ def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     Returns a row per row: doc_id, n_a and n_b (tokens), n_groups, n_links,
     n_best (links whose count is the highest that their second id has with any
     first id), count_sum (over its links) and groups_sha256 (of the groups as
-    ``told`` writes them). Texts that are null, empty or altered by a tokenizer
+    ``TokenPair.align`` writes them). Texts that are null, empty or altered by a tokenizer
     have zeros and an empty groups_sha256.
 
     Counts are summed per block of documents before they meet, and come back to

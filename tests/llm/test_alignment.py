@@ -68,6 +68,10 @@ def walked(texts, files):
     return out
 
 
+def told(groups):
+    return ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+
+
 def test_link_counts_equal_a_plain_walk(spark, files):
     expected = walked(TEXTS, files)
     assert not expected[5] and expected[4]  # the tokens cannot spell a literal U+2581
@@ -79,7 +83,6 @@ def test_link_counts_equal_a_plain_walk(spark, files):
     rows = {r.doc_id: r for r in link_counts(docs.repartition(3), *files).collect()}
     assert len(rows) == len(TEXTS)
     for i, groups in enumerate(expected):
-        told = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
         counts = [(total[a[-1], b[-1]], highest[b[-1]]) for a, b in groups]
         assert tuple(rows[i])[1:] == (
             sum(len(a) for a, _ in groups),
@@ -88,7 +91,7 @@ def test_link_counts_equal_a_plain_walk(spark, files):
             len(groups),
             sum(n == most for n, most in counts),
             sum(n for n, _ in counts),
-            hashlib.sha256(told.encode()).hexdigest() if groups else "",
+            hashlib.sha256(told(groups).encode()).hexdigest() if groups else "",
         )
 
 
@@ -99,7 +102,7 @@ def test_words_are_forgotten_without_a_change(files):
         for text, expected in zip(TEXTS, walked(TEXTS, files), strict=True):
             (place,), words = pair.by_word([text])
             parts = [words[w] for w in place]
-            assert [g for part in parts for g in part] == expected if None not in parts else not expected
+            assert ";".join(part[0] for part in parts) == told(expected) if None not in parts else not expected
 
 
 def test_aligned_tokens_are_returned_in_groups(spark, files):
