@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from rivulet.llm.storage import stored
 
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")  # both tokenizers start a new token at such a space
 
 # A token id and the mark that follows it in the text of a group.
@@ -51,7 +51,7 @@ class TokenPair:
     only those that the last texts had in common with earlier ones are.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 400_000) -> None:
+    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 250_000) -> None:
         self.byte_level = Tokenizer.from_str(byte_level)
         self.byte_level.encode_special_tokens = True  # their names in a text are ordinary text
         self.pieces = SentencePieceProcessor(model_proto=pieces)
@@ -70,34 +70,47 @@ class TokenPair:
         self.most_words = most_words
         self.known: dict[str, tuple | None] = {}
 
-    def align(self, words: list[str]) -> Iterator[tuple | None]:
+    def align(self, words: list[str]) -> dict[str, tuple | None]:
         """The groups of every word: their text, the tokens of each tokenizer, and the linked pairs.
 
         The text is ``a1,a2|b1;a3|b2,b3`` with the ids of both tokenizers in
         order; ids are below 65,536. A pair is the first id times 2^32 and the
         second id. None stands for a word that the tokens of one tokenizer do not spell.
+
+        Words go to the tokenizers a thousand at a time with spaces between
+        them, but for those with white space at an end. If the tokens do not
+        spell such a run, its words follow one by one.
         """
-        for some in batched(words, 20_000):
-            firsts = [x.ids for x in self.byte_level.encode_batch_fast([" " + word for word in some], add_special_tokens=False)]
-            seconds = self.pieces.encode(list(some), num_threads=1)
+        found: dict[str, tuple | None] = {}
+        plain = [word for word in words if not (word[0].isspace() or word[-1].isspace())]
+        runs = list(batched(plain, 1000)) + [(word,) for word in words if word[0].isspace() or word[-1].isspace()]
+        while runs:
+            some, runs = runs[:20], runs[20:]
+            texts = [" ".join(run) for run in some]
+            firsts = [x.ids for x in self.byte_level.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+            seconds = self.pieces.encode(texts, num_threads=1)
             spells = [
-                b"".join([self.first_bytes[i] for i in first]) == (" " + word).encode() == b"".join([self.second_bytes[i] for i in second])
-                for word, first, second in zip(some, firsts, seconds, strict=True)
+                b"".join([self.first_bytes[i] for i in first]) == (" " + text).encode() == b"".join([self.second_bytes[i] for i in second])
+                for text, first, second in zip(texts, firsts, seconds, strict=True)
             ]
-            found = self._cut(list(compress(firsts, spells)), list(compress(seconds, spells)))
-            yield from (next(found) if good else None for good in spells)
-
-    def _cut(self, firsts: list[list[int]], seconds: list[list[int]]) -> Iterator[tuple]:
-        """What ``align`` tells of words that both tokenizers spell, all cut as one text, as their bytes go on alike."""
-        if not firsts:
+            good = list(chain.from_iterable(compress(some, spells)))
+            first, second = (np.fromiter(chain.from_iterable(compress(ids, spells)), np.int64) for ids in (firsts, seconds))
+            found.update(zip(good, self._cut(good, first, second), strict=True))
+            for run, spelled in zip(some, spells, strict=True):
+                if not spelled:
+                    found.update(dict.fromkeys(run) if len(run) == 1 else {})
+                    runs += [(word,) for word in run if len(run) > 1]
+        return found
+
+    def _cut(self, words: list[str], first: np.ndarray, second: np.ndarray) -> Iterator[tuple]:
+        """What ``align`` tells of words that both lists of ids spell, each with a space before it."""
+        if not words:
             return
-        counts = [np.fromiter(map(len, ids), np.int64) for ids in (firsts, seconds)]
-        first, second = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (firsts, seconds))
         first_at = dict(zip(np.cumsum(self.first_sizes[first]).tolist(), count(1)))
         second_at = dict(zip(np.cumsum(self.second_sizes[second]).tolist(), count(1)))
         ends = sorted(first_at.keys() & second_at.keys())
         first_ends, second_ends = (np.fromiter(map(at.__getitem__, ends), np.int64, len(ends)) for at in (first_at, second_at))
-        word_ends = np.searchsorted(first_ends, np.cumsum(counts[0])) + 1
+        word_ends = np.searchsorted(ends, np.cumsum([len(word.encode()) + 1 for word in words])) + 1
 
         # Both lists of ids in one, group after group.
         first_place = np.arange(len(first)) + np.repeat(np.append(0, second_ends[:-1]), np.diff(first_ends, prepend=0))
@@ -111,7 +124,8 @@ class TokenPair:
         told = text.tobytes().translate(None, b"\0").decode().split("\n")
         pairs = (first[first_ends - 1] << 32 | second[second_ends - 1]).tolist()
         start = 0
-        for line, end, n_first, n_second in zip(told, word_ends.tolist(), *(n.tolist() for n in counts)):
+        counts = (np.diff(at[word_ends - 1], prepend=0).tolist() for at in (first_ends, second_ends))
+        for line, end, n_first, n_second in zip(told, word_ends.tolist(), *counts, strict=False):
             yield line, n_first, n_second, *pairs[start:end]
             start = end
 
@@ -121,7 +135,7 @@ class TokenPair:
         places = [[number.setdefault(word, len(number)) for word in BETWEEN_WORDS.split(text)] if text else [] for text in texts]
         met = {word: self.known[word] for word in number if word in self.known}
         new = [word for word in number if word not in met]
-        fresh = dict(zip(new, self.align(new), strict=True))
+        fresh = self.align(new)
         found = [met[word] if word in met else fresh[word] for word in number]
         self.known = met if len(self.known) + len(fresh) > self.most_words else self.known | fresh
         return places, found
@@ -162,7 +176,9 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _blocks(batches):
             for i, text in enumerate(texts):
-                parts = list(tokenizers().align(BETWEEN_WORDS.split(text))) if text else []
+                words = BETWEEN_WORDS.split(text) if text else []
+                known = tokenizers().align(list(dict.fromkeys(words)))
+                parts = [known[word] for word in words]
                 told = [group.split("|") for part in parts for group in part[0].split(";")] if None not in parts else []
                 groups = [{name: [int(i) for i in ids.split(",")] for name, ids in zip(("first", "second"), group, strict=True)} for group in told]
                 yield pa.RecordBatch.from_arrays([ids.slice(i, 1), pa.array([groups], kind)], ["doc_id", "groups"])
