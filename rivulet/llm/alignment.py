@@ -51,7 +51,7 @@ class TokenPair:
     only those that the last texts had in common with earlier ones are.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 250_000) -> None:
+    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 200_000) -> None:
         self.byte_level = Tokenizer.from_str(byte_level)
         self.byte_level.encode_special_tokens = True  # their names in a text are ordinary text
         self.pieces = SentencePieceProcessor(model_proto=pieces)
@@ -234,6 +234,7 @@ def _linked_blocks(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _blocks(batches):
             yield block(ids, texts)
+        tokenizers().known = {}  # the worker may wait long for its next task
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in {"doc_id": key, **BLOCK_COLUMNS}.items())
