@@ -23,12 +23,15 @@ def _w(keys: list[str]):
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
 
-def running_sums(df: DataFrame, keys: list[str], order: list, chunk: Column, values: dict[str, Column]) -> DataFrame:
+def running_sums(
+    df: DataFrame, keys: list[str], order: list, chunk: Column, values: dict[str, Column], before: DataFrame | None = None
+) -> DataFrame:
     """Add, for each ``out: value``, the sum of ``value`` over the key's rows up to this one.
 
     ``order`` must be unique within a key so the result is deterministic.
     With no ``keys`` the scan is global: only the per-chunk totals meet in one
-    task, one row per chunk.
+    task, one row per chunk. ``before`` holds sums to start from (keys and a
+    column per ``out``).
     """
     d = df.withColumn("_chunk", chunk)
     names = list(values)
@@ -38,6 +41,9 @@ def running_sums(df: DataFrame, keys: list[str], order: list, chunk: Column, val
     prev_w = _w(keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     local = d.select("*", *[F.sum(f"_val{i}").over(local_w).alias(f"_local{i}") for i in range(len(names))])
     totals = d.groupBy(*keys, "_chunk").agg(*[F.sum(f"_val{i}").alias(f"_tot{i}") for i in range(len(names))])
+    if before is not None:  # a null chunk comes before all others and joins with no row
+        start = before.select(*keys, F.lit(None).cast(d.schema["_chunk"].dataType).alias("_chunk"), *[F.col(n).alias(f"_tot{i}") for i, n in enumerate(names)])
+        totals = totals.unionByName(start)
     offsets = totals.select(*keys, "_chunk", *[F.coalesce(F.sum(f"_tot{i}").over(prev_w), F.lit(0)).alias(f"_off{i}") for i in range(len(names))])
     joined = local.join(offsets, keys + ["_chunk"], "inner")
     for i, n in enumerate(names):

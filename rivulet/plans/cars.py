@@ -45,11 +45,25 @@ def parse_line_records_from_text(spark: SparkSession, path: str) -> DataFrame:
 KM = 1000.0
 
 
+def records(readings: DataFrame, chunk_ms: int) -> DataFrame:
+    """The readings (car_id, ts, distance) whose distance is above that of all earlier ones of the car.
+
+    The greatest distance so far is found inside each (car, chunk of time),
+    and before it from one row per chunk.
+    """
+    r = readings.select("car_id", "ts", "distance", floor_div(F.col("ts"), chunk_ms).alias("_chunk"))
+    earlier = Window.partitionBy("car_id", "_chunk").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("car_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = r.groupBy("car_id", "_chunk").agg(F.max("distance").alias("_max")).select("car_id", "_chunk", F.max("_max").over(before).alias("_carry"))
+    r = r.withColumn("_so_far", F.max("distance").over(earlier)).join(chunks, ["car_id", "_chunk"])
+    return r.where(F.greatest("_so_far", "_carry").isNull() | (F.col("distance") > F.greatest("_so_far", "_carry"))).select("car_id", "ts", "distance")
+
+
 def next_trigger(readings: DataFrame, delta: float) -> DataFrame:
     """Per reading, the time of the car's first reading with distance above ``distance + delta``.
 
-    Distance never decreases along a car's time, so this is an as-of match
-    on distance: queries and readings are merged per (car, kilometre) chunk,
+    ``readings`` are records, so distance rises along a car's time and this is
+    an as-of match on distance: queries and readings are merged per (car, kilometre) chunk,
     and a query left unmatched in its chunk takes the first reading of the
     car's next non-empty chunk.
     """
@@ -121,6 +135,9 @@ def _chunk_fires(pdf: pd.DataFrame) -> pd.DataFrame:
 def trigger_chain(readings: DataFrame, delta: float, chunk_ms: int = CHAIN_CHUNK_MS) -> DataFrame:
     """``(car_id, ts)`` of the readings that fire: first -> next -> next ..., without the first.
 
+    A reading that fires lies above all earlier ones: those before the last
+    firing were no higher than that one, and those after it within ``delta`` of
+    it. So only records are searched, also where distance falls in between.
     Every reading's next trigger comes from ``next_trigger``. A chain can only
     enter a chunk at a reading some earlier chunk points to (or at the car's
     first reading), so each (car, chunk) group records, for those entry
@@ -132,6 +149,7 @@ def trigger_chain(readings: DataFrame, delta: float, chunk_ms: int = CHAIN_CHUNK
     def chunk(c: str):
         return floor_div(F.col(c), chunk_ms)
 
+    readings = records(readings, chunk_ms)
     nxt = next_trigger(readings, delta).withColumn("_chunk", chunk("ts"))
     heads = readings.groupBy("car_id").agg(F.min("ts").alias("ts"))
     crossing = nxt.where(F.col("next_ts").isNotNull() & (chunk("next_ts") != F.col("_chunk"))).select("car_id", F.col("next_ts").alias("ts"))
@@ -146,12 +164,13 @@ def trigger_chain(readings: DataFrame, delta: float, chunk_ms: int = CHAIN_CHUNK
 def top_speed(readings: DataFrame, delta: float = 50.0, keep_ms: int = 10000) -> DataFrame:
     """At every trigger, the car's fastest reading of the last ``keep_ms`` (earliest wins ties).
 
+    Copies (same car and time) count once; readings whose distance is no finite number are left out.
     A car's first reading sets the baseline; a reading more than ``delta``
     metres past the baseline fires and becomes the new baseline. The window
     ``(t - keep_ms, t]`` is matched by a band join on time buckets of
     ``keep_ms``, so each firing meets only two buckets of its car.
     """
-    r = readings.dropDuplicates(["car_id", "ts"])
+    r = readings.where(~F.isnan("distance") & (F.abs("distance") < float("inf"))).dropDuplicates(["car_id", "ts"])
     fires = trigger_chain(r, delta).withColumnRenamed("ts", "fire_ts")
     fb = fires.select("car_id", "fire_ts", F.explode(F.array(floor_div(F.col("fire_ts"), keep_ms), floor_div(F.col("fire_ts"), keep_ms) - 1)).alias("_b"))
     rb = r.where(F.col("speed").isNotNull()).withColumn("_b", floor_div(F.col("ts"), keep_ms))

@@ -27,10 +27,10 @@ HOUR_US = 3_600_000_000
 DAY_MS = 86_400_000
 
 
-def decode_train_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(events, quarantine)`` from topic rows; one event per distinct (partition, offset)."""
-    m = topic.distinct_messages(messages.select("partition", "offset", F.col("timestamp").alias("publish_time"), "value"))
-    return topic.decode_delimited(m, TRAIN_FIELDS)
+def decode_train_events(messages: DataFrame, distinct: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(events, quarantine)`` from topic rows; one event per distinct (partition, offset), unless copies are gone already."""
+    m = messages.select("partition", "offset", F.col("timestamp").alias("publish_time"), "value")
+    return topic.decode_delimited(topic.distinct_messages(m) if distinct else m, TRAIN_FIELDS)
 
 
 def train_events(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,19 +10,17 @@ many new files a micro-batch takes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import word_tokens
-from rivulet.operators.windows import top_n_per_group
+from rivulet.operators.windows import floor_div, top_n_per_group
 from rivulet.plans import events as ev
 from rivulet.sources.delimited import stream_behavior_csv
 from rivulet.streaming.sinks import batch_writer, run_available
+from rivulet.streaming.stateful import land_once
+from rivulet.streaming.totals import running_sums_writer
 
 # Columns of a topic as Spark's Kafka source or a stored dump presents it.
 TOPIC_SCHEMA = T.StructType(
@@ -45,7 +43,9 @@ def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: in
 def stream_train_events(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Decoded training events of a topic stream; copies of a message (same partition and offset) collapse.
 
-    The de-duplication state keeps every (partition, offset) seen.
+    The de-duplication state keeps every (partition, offset) seen, which any
+    later operator and output mode allows. Jobs over long histories can read a
+    table that ``topic_once_stream`` keeps instead.
     """
     return ev.decode_train_events(stream_topic_files(spark, path, files_per_trigger))[0]
 
@@ -116,41 +116,27 @@ def ad_event_static_join(spark: SparkSession, events_src: str, ads: DataFrame, s
     run_available(joined.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
-RUNNING_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
-
-def _running_count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Number one word's occurrences of this micro-batch after those of earlier batches."""
-    seen = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["line_id", "position"], kind="stable")
-    pdf["count"] = seen + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-    state.update((int(seen + len(pdf)),))
-    yield pdf[["line_id", "position", "word", "count"]]
-
-
 def running_word_count_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
-    """Every word occurrence with its count so far; per-word counts live in checkpointed state.
+    """Every word occurrence with its count so far, also across restarts; a hot word is counted by many tasks.
 
     Lines arrive as JSON records ``(line_id, event_ms, arrived_at, text)`` in
     line order; the output is written as 'line_id position word count' text.
     """
+    from rivulet.plans.text import LINE_CHUNK, token_occurrences
+
     schema = "line_id long, event_ms long, arrived_at timestamp, text string"
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).json(src)
-    occ = lines.select("line_id", F.posexplode(word_tokens(F.col("text"))).alias("_p", "word")).select(
-        "line_id", (F.col("_p") + 1).cast("int").alias("position"), "word"
+    write = running_sums_writer(
+        sink,
+        f"{checkpoint}/totals",
+        ["word"],
+        ["line_id", "position"],
+        floor_div(F.col("line_id"), LINE_CHUNK),
+        {"count": F.lit(1).cast("long")},
+        lambda rows: rows.select(F.concat_ws(" ", "line_id", "position", "word", "count").alias("value")),
+        "text",
     )
-    counted = occ.groupBy("word").applyInPandasWithState(
-        _running_count, RUNNING_SCHEMA, T.StructType([T.StructField("seen", T.LongType())]), "append", GroupStateTimeout.NoTimeout
-    )
-    text = counted.select(F.concat_ws(" ", "line_id", "position", "word", "count").alias("value"))
-    run_available(text.writeStream.format("text").option("path", sink), checkpoint)
+    run_available(token_occurrences(lines, word_tokens(F.col("text"))).writeStream.foreachBatch(write), checkpoint)
 
 
 def read_running_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -160,42 +146,33 @@ def read_running_counts(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-LABEL_TOTAL_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("aid", T.LongType()),
-        T.StructField("uid", T.LongType()),
-        T.StructField("label_total", T.LongType()),
-        T.StructField("ts", T.LongType()),
-    ]
-)
-
-
-def _running_label_total(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add one user's labels of this micro-batch, in publish order, to the total carried in state."""
-    total = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["publish_time", "partition", "offset"], kind="stable")
-    pdf["label_total"] = total + pdf["label"].astype("int64").cumsum()
-    state.update((int(total + pdf["label"].astype("int64").sum()),))
-    yield pdf[["partition", "offset", "aid", "uid", "label_total", "ts"]]
-
-
 def label_running_sum_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Replace each event's label by its user's running total and publish ``aid,uid,total,ts``.
 
-    The per-user total lives in checkpointed state; the output goes to an
-    exactly-once file sink holding the message value next to its source
+    Earlier totals are kept with the checkpoint, and a hot user's events are
+    summed by many tasks. The sink holds the message value next to its source
     partition and offset.
     """
-    events = stream_train_events(spark, src, files_per_trigger)
-    totals = events.groupBy("uid").applyInPandasWithState(
-        _running_label_total, LABEL_TOTAL_SCHEMA, T.StructType([T.StructField("total", T.LongType())]), "append", GroupStateTimeout.NoTimeout
-    )
     from rivulet.sources.topic import encode_delimited
 
-    out = totals.withColumn("value", encode_delimited(["aid", "uid", "label_total", "ts"]))
-    run_available(out.writeStream.format("parquet").option("path", sink), checkpoint)
+    events = ev.decode_train_events(land_once(stream_topic_files(spark, src, files_per_trigger)), distinct=False)[0]
+    fields = ["aid", "uid", "label_total", "ts"]
+    write = running_sums_writer(
+        sink,
+        f"{checkpoint}/totals",
+        ["uid"],
+        ev.PUBLISH_ORDER,
+        floor_div(F.unix_micros("publish_time"), ev.HOUR_US),
+        {"label_total": F.col("label").cast("long")},
+        lambda rows: rows.select("partition", "offset", *fields, encode_delimited(fields).alias("value")),
+    )
+    run_available(events.writeStream.foreachBatch(write), checkpoint)
+
+
+def topic_once_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+    """Append every message of a topic to a table once, however late its copies arrive."""
+    messages = land_once(stream_topic_files(spark, src, files_per_trigger))
+    run_available(messages.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
 def timed_word_window_count_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
@@ -214,8 +191,6 @@ def grade_salary_stream_join(spark: SparkSession, grades_src: str, salaries_src:
     Both sides carry a 10 s watermark on their event time, and the window
     start is a join key, so state of windows behind the watermark is dropped.
     """
-    from rivulet.operators.windows import floor_div
-
     def side(path: str, schema: str, value: str) -> DataFrame:
         s = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(path)
         s = s.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", "10 seconds")
@@ -278,8 +253,8 @@ def side_output_stream(spark: SparkSession, src: str, counts_sink: str, side_sin
     """Ingestion-time word counts with long tokens routed to a side output, both from one micro-batch.
 
     Lines are text files; their ingestion time is the file's modification
-    time. Each micro-batch writes the 'rejected: <token>' lines and the
-    counts of its windows (an update changelog keyed by word and window).
+    time. Each micro-batch writes the 'rejected: <token>' lines and how often
+    its own words fall in each window; ``read_side_output_counts`` adds these up.
     """
     from rivulet.plans.text import route_tokens
 
@@ -299,6 +274,11 @@ def side_output_stream(spark: SparkSession, src: str, counts_sink: str, side_sin
     run_available(routed.writeStream.foreachBatch(write), checkpoint)
 
 
+def read_side_output_counts(spark: SparkSession, counts_sink: str) -> DataFrame:
+    """``(word, window_start, count)`` over all micro-batches that ``side_output_stream`` has written."""
+    return spark.read.parquet(counts_sink).groupBy("word", "window_start").agg(F.sum("count").alias("count"))
+
+
 def lookup_join_stream(spark: SparkSession, events_src: str, records: DataFrame, sink: str, checkpoint: str, limit: int = 10, files_per_trigger: int = 1) -> None:
     """Each arriving event with up to ``limit`` records of its aid from a cached lookup table."""
     cut = ev.first_records(records.select("rec_id", "aid", "uid", "label"), "aid", "rec_id", limit).persist()

@@ -11,14 +11,60 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+SEEN_STATE = T.StructType([T.StructField("first", T.ArrayType(T.LongType())), T.StructField("last", T.ArrayType(T.LongType()))])
+
+
+def merged_intervals(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Intervals of whole numbers, ends included, with those that touch or overlap made one; in rising order."""
+    order = np.argsort(first, kind="stable")
+    first, reach = first[order], np.maximum.accumulate(last[order])
+    apart = np.flatnonzero(np.append(True, first[1:] > reach[:-1] + 1)[: len(first)])
+    return first[apart], reach[np.append(apart[1:], len(first))[: len(apart)] - 1]
+
+
+def land_once(messages: DataFrame, range_size: int = 1_000_000) -> DataFrame:
+    """The messages of a topic stream without copies (same topic, partition and offset), at any distance.
+
+    State holds the offsets seen as intervals. A topic's offsets rise without
+    many gaps, so a range of ``range_size`` offsets soon needs a single one,
+    however long the stream runs. Ranges of a partition are separate keys, and
+    rows pass through in batches, so no task has to hold a partition at once.
+    """
+
+    columns = messages.columns
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first, last = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+        for pdf in batches:
+            offsets = pdf["offset"].to_numpy(np.int64)
+            new = ~pdf["offset"].duplicated().to_numpy()
+            if len(first):
+                at = np.searchsorted(first, offsets, "right") - 1
+                new &= (at < 0) | (offsets > last[at])
+            first, last = merged_intervals(np.append(first, offsets), np.append(last, offsets))
+            yield pdf.loc[new, columns]
+        state.update((first.tolist(), last.tolist()))
+
+    keyed = messages.withColumn("_range", F.floor(F.col("offset") / range_size))
+    return keyed.groupBy("topic", "partition", "_range").applyInPandasWithState(
+        step, messages.schema, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 EVENT_KEY = ["aid", "uid", "label", "ts"]
 
+def _set_timer(state: GroupState, at_ms: int) -> None:
+    """Let the key time out once the watermark passes ``at_ms``, or in the next batch if it has: a late row may come after that."""
+    state.setTimeoutTimestamp(max(at_ms, state.getCurrentWatermarkMs() + 1))
+
+
 TTL_OUT = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -53,7 +99,7 @@ def distinct_with_ttl(events: DataFrame, ttl_seconds: int = 60, delay: str = "10
             keep.append(last is None or t - last >= ttl_us)
             last = t if last is None else max(last, t)
         state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000) + ttl_seconds * 1000)
+        _set_timer(state, int(last // 1000) + ttl_seconds * 1000)
         yield pdf.loc[keep, ["partition", "offset", "aid", "uid", "label", "ts"]]
 
     d = events.withColumn("_pub_us", F.unix_micros("publish_time")).withWatermark("publish_time", delay)
@@ -91,7 +137,7 @@ def idle_timeout_count(behavior: DataFrame, idle_s: int = 60, delay: str = "3 ho
                 last, fired = t, False
         state.update((count, last, fired))
         if not fired:
-            state.setTimeoutTimestamp((last + idle_s) * 1000 + 1)
+            _set_timer(state, (last + idle_s) * 1000 + 1)
         yield pd.DataFrame(fires, columns=["user_id", "fire_ts", "count"])
 
     d = behavior.where(F.col("ts").isNotNull()).select("user_id", "ts").withColumn("_et", F.timestamp_seconds("ts")).withWatermark("_et", delay)
@@ -293,7 +339,7 @@ def pattern_match(messages: DataFrame, stages: dict, within_us: int | None = Non
         state.update((sub, nxt, start, steps))
         if within_us is not None:  # a user's newest open match is the last to expire
             newest = max(start, default=int(pdf["pub_us"].iloc[-1]))
-            state.setTimeoutTimestamp(max((newest + within_us) // 1000, state.getCurrentWatermarkMs()) + 1)
+            _set_timer(state, (newest + within_us) // 1000 + 1)
         yield pd.DataFrame(out, columns=[f.name for f in MATCH_OUT.fields])
 
     if within_us is not None:

@@ -1,5 +1,7 @@
 """Top speed at distance triggers, and reading-line parsing."""
 
+import random
+
 from oracle import assert_same, duck
 from rivulet.plans import cars
 
@@ -28,3 +30,19 @@ def test_parse_lines(spark):
     good, bad = cars.parse_line_records(lines)
     assert sorted((tuple(r) for r in good.collect()), key=lambda r: r[3]) == [(1, 50, 12.5, 1000), (1, None, 13.0, 2000)]
     assert bad.count() == 3
+
+
+def test_triggers_follow_time_when_distance_falls(spark):
+    schema = "car_id long, speed int, distance double, ts long"
+    fall = [(1, 10, d, 1000 * t) for t, d in enumerate([0.0, 100.0, 55.0, 160.0, float("nan")])]
+    assert sorted(r.fire_ts for r in cars.top_speed(spark.createDataFrame(fall, schema)).collect()) == [1000, 3000]
+    rng = random.Random(4)
+    rows = [(car, 10, float(rng.randrange(0, 3 + t // 4)), 60_000 * t) for car in (1, 2) for t in range(1500)]
+    expected = []
+    for car in (1, 2):
+        base = None
+        for _, _, distance, ts in (r for r in rows if r[0] == car):
+            if base is None or distance > base + 20:
+                expected += [(car, ts)] * (base is not None)
+                base = distance
+    assert sorted((r.car_id, r.ts) for r in cars.trigger_chain(spark.createDataFrame(rows, schema), 20.0).collect()) == expected

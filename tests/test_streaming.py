@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rivulet.plans import events as ev
@@ -66,6 +67,50 @@ def test_counts_and_totals_restart(spark, tmp_path):
     assert [(r.offset, r.raw_value) for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [(3, "bad")]
 
 
+def test_copies_of_messages_are_dropped_at_any_distance(spark, tmp_path):
+    from rivulet.streaming.stateful import merged_intervals
+
+    src, sink, ckpt = (str(tmp_path / name) for name in ("topic", "sink", "ckpt"))
+    for rows in ([0, 1, 2, 2, 5], [6, 3, 0, 2], [5, 4, 9, 2_000_000], [2_000_000, 9, 7]):
+        _topic_file(spark, src, [(off, f"message {off}") for off in rows])
+        jobs.topic_once_stream(spark, src, sink, ckpt)
+    got = spark.read.parquet(sink)
+    assert sorted(r.offset for r in got.collect()) == [0, 1, 2, 3, 4, 5, 6, 7, 9, 2_000_000]
+    assert got.columns == spark.read.parquet(src).columns
+    first, last = merged_intervals(np.array([5, 1, 2, 9]), np.array([6, 1, 4, 9]))
+    assert (first.tolist(), last.tolist()) == ([1, 9], [6, 9])
+
+
+def test_running_sums_go_on_from_a_table_of_totals(spark, tmp_path):
+    from rivulet.streaming.totals import _versions, running_sums_writer
+
+    assert [_versions(n) for n in (0, 1, 6, 8)] == [[], [1], [6, 4], [8]]
+    sink, totals = str(tmp_path / "sink"), str(tmp_path / "totals")
+    write = running_sums_writer(sink, totals, ["k"], ["t"], F.floor(F.col("t") / 3), {"s": F.col("v")}, lambda rows: rows.select("k", "t", "s"))
+    rows, expected, total = [], [], {}
+    for t in range(50):
+        rows.append(("hot" if t % 3 else f"k{t % 5}", t, t % 7))
+        total[rows[-1][0]] = total.get(rows[-1][0], 0) + rows[-1][2]
+        expected.append((rows[-1][0], t, total[rows[-1][0]]))
+    for batch_id in range(10):
+        batch = spark.createDataFrame(rows[batch_id * 5 : batch_id * 5 + 5], "k string, t long, v long")
+        for _ in range(1 + batch_id % 2):  # every second batch is repeated, as after a failure
+            write(batch, batch_id)
+    assert sorted((r.k, r.t, r.s) for r in spark.read.parquet(sink).collect()) == sorted(expected)
+
+
+def test_counts_of_a_window_add_up_over_files(spark, tmp_path):
+    lines, counts, side, ckpt = (str(tmp_path / name) for name in ("lines", "counts", "side", "ckpt"))
+    os.makedirs(lines)
+    for name, text in (("a.txt", "one two\n"), ("b.txt", "one extraordinary\n")):
+        path = os.path.join(lines, name)
+        with open(path, "w") as f:
+            f.write(text)
+        os.utime(path, (1_740_960_000, 1_740_960_000))
+        jobs.side_output_stream(spark, lines, counts, side, ckpt)
+    assert sorted((r.word, r["count"]) for r in jobs.read_side_output_counts(spark, counts).collect()) == [("one", 2), ("two", 1)]
+
+
 def test_changelog_sink_keeps_latest(spark, tmp_path):
     path = str(tmp_path / "log")
     from rivulet.streaming.sinks import batch_writer
