@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from rivulet.llm.storage import stored
 
-BLOCK_CHARS = 4 << 20
+BLOCK_CHARS = 1 << 19
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")  # both tokenizers start a new token at such a space
 
 # A token id and the mark that follows it in the text of a group.
@@ -48,7 +48,7 @@ class TokenPair:
 
     Texts are taken word by word; a word is what stands between two single
     spaces. Words are remembered until they are more than ``most_words``; then
-    only those that the last texts had in common with earlier ones are.
+    only those met again since the last time are.
     """
 
     def __init__(self, byte_level: str, pieces: bytes, most_words: int = 200_000) -> None:
@@ -68,7 +68,11 @@ class TokenPair:
         ]
         self.first_sizes, self.second_sizes = (np.fromiter(map(len, spelled), np.int64) for spelled in (self.first_bytes, self.second_bytes))
         self.most_words = most_words
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, tuple | None] = {}
+        self.again: dict[str, tuple | None] = {}
 
     def align(self, words: list[str]) -> dict[str, tuple | None]:
         """The groups of every word: their text, the tokens of each tokenizer, and the linked pairs.
@@ -137,7 +141,10 @@ class TokenPair:
         new = [word for word in number if word not in met]
         fresh = self.align(new)
         found = [met[word] if word in met else fresh[word] for word in number]
-        self.known = met if len(self.known) + len(fresh) > self.most_words else self.known | fresh
+        self.again.update(met)
+        if len(self.known) + len(fresh) > self.most_words:
+            self.known, self.again = self.again, {}
+        self.known.update(fresh)
         return places, found
 
 
@@ -234,7 +241,7 @@ def _linked_blocks(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _blocks(batches):
             yield block(ids, texts)
-        tokenizers().known = {}  # the worker may wait long for its next task
+        tokenizers().forget()  # the worker may wait long for its next task
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in {"doc_id": key, **BLOCK_COLUMNS}.items())
