@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.operators.regression import least_squares, linear_score
 from rivulet.operators.scans import latest_at_or_before, running_sums
 from rivulet.operators.windows import floor_div
 from rivulet.session import scratch_path
@@ -126,17 +127,42 @@ def window_models(events: DataFrame, size_ms: int = 5000) -> DataFrame:
     return g
 
 
-def score_with_latest_model(events: DataFrame, models: DataFrame, size_ms: int = 5000) -> DataFrame:
+def score_with_latest_model(events: DataFrame, models: DataFrame, size_ms: int = 5000, model: str = "score", predict: Column | None = None) -> DataFrame:
     """Score each event with the newest model whose window ended at or before its time.
 
+    ``models`` holds model_end_ms and the column ``model``; ``predict`` turns
+    that column and those of the event into a score, by default the model as it is.
+
     Model ends are multiples of the window size, so an event at ts needs the
     latest model ending at or before ``floor(ts / size) * size``; that as-of
     match runs over the distinct keys, then joins back by equality.
     """
     keyed = events.withColumn("_k", floor_div(F.col("ts"), size_ms) * size_ms)
-    filled = latest_at_or_before(keyed, "_k", models, "model_end_ms", ["score"], DAY_MS)
+    filled = latest_at_or_before(keyed, "_k", models, "model_end_ms", [model], DAY_MS)
     j = keyed.join(filled, "_k", "left")
-    return j.select("partition", "offset", "ts", F.timestamp_millis("model_end_ms").alias("model_end"), "score")
+    score = F.col(model) if predict is None else predict
+    return j.select("partition", "offset", "ts", F.timestamp_millis("model_end_ms").alias("model_end"), score.alias("score"))
+
+
+def linear_models(events: DataFrame, features: list[Column], target: Column, size_ms: int) -> DataFrame:
+    """A linear model per tumbling window holding events: ``(model_end_ms, rows, weights)``."""
+    end = (floor_div(F.col("ts"), size_ms) + 1) * size_ms
+    return least_squares(events, [end.alias("model_end_ms")], features, target)
+
+
+def score_with_latest_trend(events: DataFrame, size_ms: int = DAY_MS) -> DataFrame:
+    """Expected click rate of every event by its time of day, as the trend of the last complete day has it.
+
+    The trend is fitted on the share of the day that has passed, and its square.
+    """
+    share = F.pmod(F.col("ts"), F.lit(DAY_MS)) / DAY_MS
+    features = [share, share * share]
+    models = linear_models(events, features, F.col("label"), size_ms)
+    return score_with_latest_model(events, models, size_ms, "weights", linear_score(F.col("weights"), features))
+
+
+def score_with_latest_trend_job(spark: SparkSession, tables: str) -> DataFrame:
+    return score_with_latest_trend(train_events(spark, tables))
 
 
 def score_with_latest_model_job(spark: SparkSession, tables: str) -> DataFrame:

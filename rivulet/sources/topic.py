@@ -62,13 +62,15 @@ def decode_json(df: DataFrame, schema: T.StructType, value: str = "value", requi
     lacks one of the ``required`` fields is quarantined, as is an empty or
     ``null`` value, and text after the object.
     """
-    # In brackets, text after the object makes the value invalid or a second element.
+    # In brackets, text after the object makes the value invalid or a second element. Text that closes the
+    # brackets early is invalid within braces.
     whole = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")))
     kind = lambda path: F.schema_of_variant(F.try_variant_get(whole, path, "variant"))
     with_bad = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(F.col(value), with_bad, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     d = df.withColumn("_p", parsed)
-    ok = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull() & kind("$[0]").startswith("OBJECT") & kind("$[1]").isNull()
+    ok = F.col("_p").isNotNull() & F.col("_p._corrupt").isNull() & kind("$[0]").startswith("OBJECT") & kind("$[1]").isNull() & member.isNotNull()
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):  # the reader turns any value into text
             ok = ok & F.coalesce(kind(f"$[0].{f.name}"), F.lit("VOID")).isin("STRING", "VOID")

@@ -310,10 +310,11 @@ TAGGED_SCHEMA = "side int, aid long, arrival long, created_ms long, creative_id
 
 def ad_buffered_join_stream(spark: SparkSession, src: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """The buffered ad/event join over a tagged stream of both inputs in arrival order."""
-    from rivulet.streaming.stateful import buffered_join
+    from rivulet.streaming.stateful import buffered_join, with_list_state
 
     tagged = spark.readStream.schema(TAGGED_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(src)
-    run_available(buffered_join(tagged).writeStream.format("parquet").option("path", sink), checkpoint)
+    with with_list_state(spark):
+        run_available(buffered_join(tagged).writeStream.format("parquet").option("path", sink), checkpoint)
 
 
 TRADE_SCHEMA = "ts long, customer_id long, trade_info string"

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 SEEN_STATE = T.StructType([T.StructField("first", T.ArrayType(T.LongType())), T.StructField("last", T.ArrayType(T.LongType()))])
 
@@ -145,6 +147,29 @@ def idle_timeout_count(behavior: DataFrame, idle_s: int = 60, delay: str = "3 ho
     return d.groupBy("user_id").applyInPandasWithState(step, IDLE_OUT, state, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+SILENT_OUT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("count", T.LongType())])
+
+
+def silent_users(behavior: DataFrame, idle_ms: int = 60_000) -> DataFrame:
+    """Per user, emit the running count once no row has arrived for ``idle_ms`` by the wall clock.
+
+    Nothing else needs to arrive for that: Spark runs batches without data while
+    timers are open. Event times play no part. The count never resets.
+    """
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        count = state.get[0] if state.exists else 0
+        if state.hasTimedOut:
+            state.update((count,))
+            yield pd.DataFrame({"user_id": [key[0]], "count": [count]})
+            return
+        state.update((count + sum(len(pdf) for pdf in batches),))
+        state.setTimeoutDuration(idle_ms)
+
+    state = T.StructType([T.StructField("count", T.LongType())])
+    return behavior.select("user_id").groupBy("user_id").applyInPandasWithState(step, SILENT_OUT, state, "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
 CHANGELOG_OUT = T.StructType(
     [
         T.StructField("rec_id", T.LongType()),
@@ -191,17 +216,6 @@ BUFFERED_OUT = T.StructType(
     ]
 )
 
-BUFFERED_STATE = T.StructType(
-    [
-        T.StructField("first_ms", T.LongType()),
-        T.StructField("ad_ms", T.ArrayType(T.LongType())),
-        T.StructField("ad_creative", T.ArrayType(T.LongType())),
-        T.StructField("wait_partition", T.ArrayType(T.IntegerType())),
-        T.StructField("wait_offset", T.ArrayType(T.LongType())),
-    ]
-)
-
-
 def tag_buffered_inputs(ads: DataFrame, events: DataFrame) -> DataFrame:
     """One input of both sides: ad rows arrive at ``created_ms``, events at ``ts``."""
     left = ads.select(
@@ -215,44 +229,71 @@ def tag_buffered_inputs(ads: DataFrame, events: DataFrame) -> DataFrame:
     return left.unionByName(right)
 
 
-def buffered_join(tagged: DataFrame) -> DataFrame:
-    """Keep ad rows per aid; join each event with the ad rows already arrived, or hold it.
+class _BufferedJoin(StatefulProcessor):
+    """Ad rows and waiting events of one aid, each in a list that only grows at its end."""
 
-    An event finding earlier ad rows pairs with each ('right'). Otherwise it
-    waits and pairs with the ad's first-arriving rows ('left'), including
-    later exact copies of that first row. Rows of a key are taken in arrival
-    order (ad rows first at equal times), so the input must arrive in that
-    order across micro-batches. State holds the ad rows and the events that
-    waited for them.
-    """
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", "created_ms long")
+        self.ads = handle.getListState("ads", "created_ms long, creative_id long")
+        self.waiting = handle.getListState("waiting", "partition int, offset long")
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         (aid,) = key
-        if state.exists:
-            first, ad_ms, ad_cr, w_part, w_off = state.get
-            ad_ms, ad_cr, w_part, w_off = list(ad_ms), list(ad_cr), list(w_part), list(w_off)
-        else:
-            first, ad_ms, ad_cr, w_part, w_off = None, [], [], [], []
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrival", "side"], kind="stable")
+        first = self.first.get()[0] if self.first.exists() else None
+        known = new_ads = None
+        waits: list[tuple] = []
         out = []
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["arrival", "side"], kind="stable")
         for r in pdf.itertuples(index=False):
             if r.side == 0:
-                created, creative = int(r.created_ms), None if pd.isna(r.creative_id) else int(r.creative_id)
+                ad = int(r.created_ms), None if pd.isna(r.creative_id) else int(r.creative_id)
                 if first is None:
-                    first = created
-                ad_ms.append(created)
-                ad_cr.append(creative)
-                if created == first:
-                    out.extend((p, o, aid, created, creative, "left") for p, o in zip(w_part, w_off))
-            elif ad_ms:
-                out.extend((int(r.partition), int(r.offset), aid, m, c, "right") for m, c in zip(ad_ms, ad_cr))
+                    first = ad[0]
+                    self.first.update((first,))
+                new_ads = [*(new_ads or []), ad]
+                if ad[0] == first:
+                    earlier = list(self.waiting.get()) if self.waiting.exists() else []
+                    out.extend((*event, aid, *ad, "left") for event in [*earlier, *waits])
+            elif first is None:
+                waits.append((int(r.partition), int(r.offset)))
             else:
-                w_part.append(int(r.partition))
-                w_off.append(int(r.offset))
-        state.update((first, ad_ms, ad_cr, w_part, w_off))
-        yield pd.DataFrame(out, columns=["partition", "offset", "aid", "created_ms", "creative_id", "triggered_by"])
+                if known is None:  # read once, and only if an event needs them
+                    known = list(self.ads.get()) if self.ads.exists() else []
+                out.extend((int(r.partition), int(r.offset), aid, *ad, "right") for ad in [*known, *(new_ads or [])])
+        if new_ads:
+            self.ads.appendList(new_ads)
+        if waits:
+            self.waiting.appendList(waits)
+        yield pd.DataFrame(out, columns=BUFFERED_OUT.fieldNames()).astype({"creative_id": "Int64"})
+
+    def close(self) -> None:
+        pass
+
 
-    return tagged.groupBy("aid").applyInPandasWithState(step, BUFFERED_OUT, BUFFERED_STATE, "append", GroupStateTimeout.NoTimeout)
+def buffered_join(tagged: DataFrame) -> DataFrame:
+    """Keep ad rows per aid; join each event with the ad rows already arrived, or hold it.
+
+    An event finding earlier ad rows pairs with each ('right'). Otherwise it
+    waits and pairs with the ad's first-arriving rows ('left'), including
+    later exact copies of that first row. Rows of a key are taken in arrival
+    order (ad rows first at equal times), so the input must arrive in that
+    order across micro-batches. State holds the ad rows and the events that
+    waited for them, in lists that a batch adds to without rewriting them; the
+    session needs the RocksDB state store (``with_list_state``).
+    """
+    return tagged.groupBy("aid").transformWithStateInPandas(_BufferedJoin(), BUFFERED_OUT, "Append", "None")
+
+
+@contextmanager
+def with_list_state(spark: SparkSession) -> Iterator[None]:
+    """Start streams inside this block on the RocksDB state store, which list state needs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 MATCH_OUT = T.StructType(

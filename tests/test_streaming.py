@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -329,3 +330,37 @@ def test_pattern_match_must_end_within_its_time(spark, tmp_path):
     run_available(matches.writeStream.format("parquet").option("path", str(tmp_path / "sink")), str(tmp_path / "ckpt"))
     got = {(r.start_offset, r.stages, r.offset) for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
     assert got == {(0, "a", 0), (1, "a", 1), (2, "b", 2), (3, "b", 3), (1, "a,b", 1), (1, "a,b", 2)}
+
+
+def test_silent_users_fire_without_new_rows(spark, tmp_path):
+    from rivulet.streaming.stateful import silent_users
+
+    src, sink, ckpt = (str(tmp_path / name) for name in ("src", "sink", "ckpt"))
+    spark.createDataFrame([(1,), (1,), (2,)], "user_id long").coalesce(1).write.parquet(src)
+    rows = silent_users(spark.readStream.schema("user_id long").parquet(src), 2000)
+    query = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", ckpt).trigger(processingTime="1 second").start()
+    try:
+        for _ in range(60):
+            time.sleep(1)
+            found = sorted(map(tuple, spark.read.schema("user_id long, count long").parquet(sink).collect())) if os.path.isdir(sink) else []
+            if len(found) == 2:
+                break
+    finally:
+        query.stop()
+    assert found == [(1, 2), (2, 1)]
+
+
+def test_late_rows_do_not_stop_timers(spark, tmp_path):
+    """Rows that are behind the newest watermark when they arrive, but not dropped."""
+    src, ttl, ttl_ckpt = (str(tmp_path / name) for name in ("topic", "ttl", "ttl-ckpt"))
+    for offsets in ([0], [90_000], [60, 90_100]):
+        _topic_file(spark, src, [(off, "1,10,1,100") for off in offsets])
+        jobs.distinct_ttl_stream(spark, src, ttl, ttl_ckpt)
+    assert {0, 90_000} <= {r.offset for r in spark.read.parquet(ttl).collect()}
+    behavior, idle, idle_ckpt = (str(tmp_path / name) for name in ("behavior", "idle", "idle-ckpt"))
+    base = 1_740_960_000
+    for times in ([base], [base + 10**5], [base + 100, base + 10**5 + 1]):
+        rows = spark.createDataFrame([(1, 1, 1, "pv", t) for t in times], "userId long, itemId long, categoryId int, behavior string, timestamp long")
+        rows.coalesce(1).write.mode("append").option("header", "true").csv(behavior)
+        jobs.idle_timeout_stream(spark, behavior, idle, idle_ckpt)
+    assert base + 60 in {r.fire_ts for r in spark.read.parquet(idle).collect()}

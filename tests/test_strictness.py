@@ -4,10 +4,12 @@ import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.operators.features import scaled_text
 from rivulet.plans.events import async_enrich
 from rivulet.sources.clicklog import INT_TEXT
+from rivulet.sources.topic import decode_json
 
 
 def test_integer_text_with_a_line_break_is_no_integer(spark):
@@ -42,3 +44,13 @@ def test_json_fields_have_their_own_type(spark):
     decoded, quarantine = decode_json(spark.createDataFrame([(v,) for v in good + bad], "value string"), schema)
     assert sorted(r.id for r in decoded.collect()) == [1, 2, 3]
     assert quarantine.count() == len(bad)
+
+
+def test_text_after_a_json_object_is_never_accepted(spark):
+    """Made-up messages that close the brackets or braces put around them."""
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    bad = ['{"id":1}] junk', '{"id":1}],[2', '{"id":1}]', '{"id":1}}', '{"id":1},"w":{"id":2}', '{"id":1},{"id":2}', '{"id":1} x']
+    rows = spark.createDataFrame([(v,) for v in [*bad, '{"id":1}', ' {"id" : 2} ']], "value string")
+    good, quarantine = decode_json(rows, schema)
+    assert sorted(r.id for r in good.collect()) == [1, 2]
+    assert sorted(r.raw_value for r in quarantine.collect()) == sorted(bad)
