@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.bitmaps import bitmaps, pairs_across_classes, possible_pairs
 from rivulet.llm.storage import stored
 from rivulet.llm.words import chunks, mix, shingles
 
@@ -16,8 +17,6 @@ SIMILARITY = 0.8
 WORDS = 5
 BANDS, ROWS = 24, 5
 SIGNATURE = BANDS * ROWS
-PROMISING = 0.65  # agreement of signatures that a pair at SIMILARITY misses once in 20,000 times
-BLOCK = 512
 
 
 def _bags(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -76,10 +75,11 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def sign_texts(texts: DataFrame) -> DataFrame:
-    """node, a short signature and band keys of every text (node, text) that has words.
+    """node, shingles, their bitmap and band keys of every text (node, text) that has words.
 
-    The short signature has a byte per component.
+    A shingle that occurs n times counts as n different ones.
     """
+    names = ["node", "size", "bitmap", "bands"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,13 +89,15 @@ def sign_texts(texts: DataFrame) -> DataFrame:
                 if not len(full):
                     continue
                 signed = bag_minhash(of, shingle, times, len(at) - 1)[full]
-                short = mix(signed.view(np.uint32).astype(np.uint64)).astype(np.uint8)
+                before = np.repeat(np.cumsum(times) - times, times)
+                single = mix(np.repeat(shingle, times) + mix((np.arange(times.sum()) - before).astype(np.uint64)))
+                size = np.bincount(of, times, minlength=len(at) - 1).astype(np.int64)
+                maps = pa.array(bitmaps(single, size), pa.binary()).take(pa.array(full))
                 keys = band_keys(signed)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
-                short = pa.array([row.tobytes() for row in short], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(full + first)), short, lists], ["node", "short", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(full + first)), pa.array(size[full]), maps, lists], names)
 
-    return texts.select("node", "text").mapInArrow(run, "node long, short binary, bands array<long>")
+    return texts.select("node", "text").mapInArrow(run, "node long, size long, bitmap binary, bands array<long>")
 
 
 def _overlap(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray) -> float:
@@ -124,62 +126,6 @@ def verify_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _promising(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b, short_a, short_b) of which enough signature bytes agree."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(len(batch), -1) for i in (2, 3))
-                yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= PROMISING))
-
-    return pairs.select("a", "b", "short_a", "short_b").mapInArrow(run, "a long, b long")
-
-
-def _across_classes(buckets: DataFrame, signed: DataFrame, labels: DataFrame, likeliest: bool) -> DataFrame:
-    """Promising pairs (a, b) of nodes that share a bucket and have different labels.
-
-    With ``likeliest``, only the one whose signatures agree most of a member's
-    pairs with a block is returned, otherwise all of them.
-
-    Each bucket with several classes is cut into blocks of about BLOCK members.
-    Members outside its main class meet all blocks; those inside meet no one of
-    their own.
-    """
-    members = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    sizes = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("k"))
-    members = members.join(mixed.where("k > 1").drop("k"), "bucket").join(signed.select("node", "short"), "node")
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
-    blocks = stored(
-        members.groupBy("bucket", (F.col("label") == F.col("main")).alias("is_main"), block.alias("block")).agg(
-            F.collect_list(F.struct("node", "label", "short")).alias("members")
-        ),
-        "blocks",
-    )
-    others = blocks.where("not is_main").select("bucket", F.col("block").alias("other_block"), F.col("members").alias("others"))
-    met = others.join(blocks, "bucket").where("is_main or block >= other_block").select("others", "members")
-
-    def columns(members: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        node, label, short = members.flatten()
-        return np.asarray(node), np.asarray(label), np.frombuffer(b"".join(short.to_pylist()), np.uint8).reshape(len(node), -1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                found = [np.zeros((0, 2), np.int64)]
-                (a, label_a, short_a), (b, label_b, short_b) = (columns(batch.column(c)[i].values) for c in (0, 1))
-                for k in range(len(a)):
-                    agreement = np.where(label_b != label_a[k], (short_b == short_a[k]).mean(axis=1), 0)
-                    alike = np.flatnonzero(agreement >= max(PROMISING, agreement.max() if likeliest else 0))
-                    found.append(np.stack([np.minimum(a[k], b[alike]), np.maximum(a[k], b[alike])], axis=1))
-                pairs = np.unique(np.concatenate(found), axis=0)
-                if len(pairs):
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return met.mapInArrow(run, "a long, b long").distinct()
-
-
 def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts are alike, as a stored table."""
     with_text = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -215,31 +161,30 @@ def _labelled_rows(docs: DataFrame, similarity: float) -> DataFrame:
     Equal texts are one node, named by a 64-bit hash. Nodes that agree in a band
     share a bucket. Each member is compared with the bucket's least one, and the
     links found give a first set of classes. Members of a bucket that are still in
-    different classes are then compared block by block by their short signatures;
-    each one's likeliest partner in every block is compared by its bag. This
-    repeats, as classes grow, until it finds no new link. At last all promising
-    pairs that are still in different classes are compared by their bags, as a
-    likeliest partner that proves too different may hide a true one.
+    different classes are then compared block by block by their bitmaps, which
+    rule out nearly all pairs that are too different; each one's likeliest
+    partner of every class in a block is compared by its bag. This repeats, as
+    classes grow, until it finds no new link. At last all pairs that their
+    bitmaps allow and that are still in different classes are compared by their
+    bags, as a likeliest partner that proves too different may hide a true one.
     """
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text", "doc_id", F.xxhash64("doc_id", "text").alias("row"))
-    signed = stored(sign_texts(texts).groupBy("node").agg(F.first("short").alias("short"), F.first("bands").alias("bands")), "signed")
-    buckets = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    buckets = stored(buckets.join(shared, "bucket"), "buckets")
+    signed = stored(sign_texts(texts).groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "bitmap", "bands")]), "signed")
+    buckets = signed.select("node", F.explode("bands").alias("tile"))
+    shared = buckets.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("tile")
+    buckets = stored(buckets.join(shared, "tile"), "buckets")
     wanted = texts.join(buckets.select("node").distinct(), "node", "left_semi")
     wanted = stored(wanted.dropDuplicates(["node"]).select("node", "text"), "texts")
 
     # First every member of a bucket meets the least one, which joins most groups.
-    first = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
-    pairs = buckets.join(first, "bucket").where("a < node").select("a", F.col("node").alias("b")).distinct()
-    short = signed.select("node", "short")
-    pairs = _promising(pairs.join(short.toDF("a", "short_a"), "a").join(short.toDF("b", "short_b"), "b"))
-    links = _linked(stored(pairs, "pairs"), wanted, similarity)
+    first = buckets.groupBy("tile").agg(F.min("node").alias("a"))
+    pairs = buckets.join(first, "tile").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    links = _linked(stored(possible_pairs(pairs, signed, similarity), "pairs"), wanted, similarity)
     labels = components(links)
     # Then members of different classes meet their likeliest partners, until no meeting joins two classes, and last all others.
     likeliest = True
     while True:
-        pairs = stored(_across_classes(buckets, signed, labels, likeliest), "pairs")
+        pairs = stored(pairs_across_classes(buckets, signed, labels, similarity, likeliest), "pairs")
         found = _linked(pairs, wanted, similarity)
         joined = not found.isEmpty()
         if joined:

@@ -5,8 +5,9 @@ import re
 import numpy as np
 import pytest
 
+from rivulet.llm.bitmaps import bitmaps
 from rivulet.llm.queries import linked_documents
-from rivulet.llm.setjoin import SPACED_CHARS, bitmaps, jaccard_components, tile_keys
+from rivulet.llm.setjoin import SPACED_CHARS, jaccard_components, tile_keys
 from rivulet.sources.tables import read_table
 
 
