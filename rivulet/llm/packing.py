@@ -19,26 +19,35 @@ from rivulet.llm.storage import stored
 
 CAPACITY = 4096
 END_ID = 1
+MARK_AFTER_WORD = r"([A-Za-z0-9])([.,;:!?])(\s|$)"
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokens:
     """Token ids by white-space separated word, each distinct word encoded once.
 
-    For vocabularies that never join text across white space. At most
-    ``most_words`` words are remembered.
+    For vocabularies that ignore the case of letters and never join text across
+    white space or a letter and the mark after it. Words are remembered until
+    they are more than ``most_words``; then only those met again since the last
+    time are.
     """
 
     def __init__(self, vocabulary: str, most_words: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.most_words = most_words
-        self._forget()
-
-    def _forget(self) -> None:
+        self._again: dict[str, None] = {}
         self._known: dict[str, int] = {}  # the number of every word
         self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # ids of all words in a row, and where each word's end
 
+    def _keep(self, words: list[str]) -> None:
+        """Remember no others than these known ``words``."""
+        kept = self._tokens_of([self._known[w] for w in words])
+        self._known = {w: i for i, w in enumerate(words)}
+        self._ids, self._ends = kept.values.to_numpy(), kept.offsets.to_numpy()
+
+    def _tokens_of(self, numbers: list[int] | np.ndarray) -> pa.LargeListArray:
+        return pa.LargeListArray.from_arrays(self._ends, self._ids).take(pa.array(numbers, pa.int64()))
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words, a thousand at once with a bar between them; those that hold a bar, one by one."""
         plain, barred = [w for w in words if "|" not in w], [w for w in words if "|" in w]
@@ -54,15 +63,20 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text."""
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        apart = pc.replace_substring_regex(texts.cast(pa.large_string()), MARK_AFTER_WORD, r"\1 \2\3")
+        words = pc.ascii_split_whitespace(apart)
         ends = np.asarray(words.offsets) - words.offsets[0].as_py()
-        kinds = words.flatten().dictionary_encode()
+        words = words.flatten()
+        # Names of special tokens hold a bar and are written in lower case.
+        kinds = pc.if_else(pc.match_substring(words, "|"), words, pc.ascii_lower(words)).dictionary_encode()
         names = kinds.dictionary.to_pylist()
+        self._again.update(dict.fromkeys(w for w in names if w in self._known))
         if len(self._known) + len(names) > self.most_words:
-            self._forget()
+            self._keep(list(self._again))
+            self._again = {}
         self._learn([w for w in names if w not in self._known])
         number = np.fromiter(map(self._known.__getitem__, names), np.int64, len(names))[np.asarray(kinds.indices)]
-        found = pa.LargeListArray.from_arrays(self._ends, self._ids).take(pa.array(number))
+        found = self._tokens_of(number)
         ids, at = found.values.to_numpy(), found.offsets.to_numpy()[ends]
         for a, b in zip(at[:-1], at[1:], strict=True):
             yield ids[a:b]
