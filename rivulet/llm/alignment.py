@@ -9,6 +9,7 @@ together; that pair is a link.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -51,7 +52,7 @@ class TokenPair:
     only those met again since the last time are.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 200_000) -> None:
+    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 120_000) -> None:
         self.byte_level = Tokenizer.from_str(byte_level)
         self.byte_level.encode_special_tokens = True  # their names in a text are ordinary text
         self.pieces = SentencePieceProcessor(model_proto=pieces)
@@ -68,9 +69,6 @@ class TokenPair:
         ]
         self.first_sizes, self.second_sizes = (np.fromiter(map(len, spelled), np.int64) for spelled in (self.first_bytes, self.second_bytes))
         self.most_words = most_words
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, tuple | None] = {}
         self.again: dict[str, tuple | None] = {}
 
@@ -241,7 +239,10 @@ def _linked_blocks(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _blocks(batches):
             yield block(ids, texts)
-        tokenizers().forget()  # the worker may wait long for its next task
+        # The worker may wait long for its next task, beside others that need memory.
+        _token_pair.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in {"doc_id": key, **BLOCK_COLUMNS}.items())
