@@ -7,15 +7,31 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import relational as rel
 from rivulet.operators.windows import floor_div
+from rivulet.plans.events import EVENTS_CTE, train_events
+from rivulet.session import scratch_path
 from rivulet.sources import topic
 from rivulet.sources.delimited import AD_FEATURE_CSV_SCHEMA, TRAIN_RECORD_CSV_SCHEMA, read_header_csv
 from rivulet.sources.tables import read_table
+from rivulet.sources.text import sink_csv
 
 
 def _sides(spark: SparkSession, tables: str):
     return read_table(spark, tables, "ad_features"), read_table(spark, tables, "ad_train")
 
 
+def labels_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Every known (aid, uid, label), from the records table and the event topic, written once as comma-separated text.
+
+    This is the input of tools outside Spark; the rows are read back from the
+    text. Labels that are missing stay empty.
+    """
+    records = read_table(spark, tables, "ad_train").select("aid", "uid", "label")
+    labels = rel.union_distinct(records, train_events(spark, tables).select("aid", "uid", "label"))
+    out = scratch_path(spark, "labels-csv")
+    sink_csv(labels, out, sep=",")
+    return spark.read.schema("aid long, uid long, label int").csv(out)
+
+
 def join_inner(spark: SparkSession, tables: str) -> DataFrame:
     ads, train = _sides(spark, tables)
     return rel.join_payload(ads, train, "aid", "creative_id", "uid", "inner")
@@ -192,3 +208,5 @@ r AS (SELECT * FROM p WHERE prev IS NULL OR uid > prev)
 SELECT rec_id, aid, false AS is_add, prev AS max_uid FROM r WHERE prev IS NOT NULL
 UNION ALL SELECT rec_id, aid, true AS is_add, uid AS max_uid FROM r
 """
+
+LABELS_EXPORT_SQL = f"WITH {EVENTS_CTE} SELECT aid, uid, label FROM ad_train UNION SELECT aid, uid, label FROM ev"

@@ -103,7 +103,7 @@ def _chunk_landings(pdf: pd.DataFrame) -> pd.DataFrame:
     for i in range(len(ts) - 1, -1, -1):
         j = at.get(nxt[i]) if nxt[i] is not None else None
         land[i] = land[j] if j is not None else nxt[i]
-    cand = pdf["_cand"].fillna(False).to_numpy(dtype=bool)
+    cand = pdf["_cand"].to_numpy(dtype=bool)
     rows = [(int(pdf["car_id"].iloc[0]), int(pdf["_chunk"].iloc[0]), ts[i], land[i]) for i in range(len(ts)) if cand[i]]
     return pd.DataFrame(rows, columns=["car_id", "_chunk", "ts", "landing"]).astype({"landing": "Int64"})
 
@@ -154,7 +154,7 @@ def trigger_chain(readings: DataFrame, delta: float, chunk_ms: int = CHAIN_CHUNK
     heads = readings.groupBy("car_id").agg(F.min("ts").alias("ts"))
     crossing = nxt.where(F.col("next_ts").isNotNull() & (chunk("next_ts") != F.col("_chunk"))).select("car_id", F.col("next_ts").alias("ts"))
     cands = crossing.unionByName(heads).distinct().withColumn("_cand", F.lit(True))
-    marked = nxt.join(cands, ["car_id", "ts"], "left")
+    marked = nxt.join(cands, ["car_id", "ts"], "left").fillna(False, ["_cand"])
     summary = marked.groupBy("car_id", "_chunk").applyInPandas(_chunk_landings, _LANDING)
     entries = summary.groupBy("car_id").applyInPandas(lambda pdf: _chunk_entries(pdf, chunk_ms), _ENTRY)
     walked = nxt.join(entries, ["car_id", "_chunk"], "inner").groupBy("car_id", "_chunk").applyInPandas(_chunk_fires, _FIRE)

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same, duck
-from rivulet.plans import behavior, pairs, trades
+from rivulet.plans import ads, behavior, pairs, trades
 
 CASES = [
     ("group_count_prefixed", behavior.group_count_prefixed_job, behavior.GROUP_COUNT_PREFIXED_SQL),
@@ -14,6 +14,7 @@ CASES = [
     ("iterate_until", pairs.iterate_until_job, pairs.ITERATE_UNTIL_SQL),
     ("session_window_sums", trades.session_window_sums_job, trades.SESSION_WINDOW_SUMS_SQL),
     ("tumbling_top_n", trades.tumbling_top_n_job, trades.TUMBLING_TOP_N_SQL),
+    ("labels_export", ads.labels_export, ads.LABELS_EXPORT_SQL),
     ("grade_salary_window_join", trades.grade_salary_window_join_job, trades.GRADE_SALARY_WINDOW_JOIN_SQL),
 ]
 
