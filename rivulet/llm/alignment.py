@@ -9,7 +9,6 @@ together; that pair is a link.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -52,7 +51,7 @@ class TokenPair:
     only those met again since the last time are.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 120_000) -> None:
+    def __init__(self, byte_level: str, pieces: bytes, most_words: int = 200_000) -> None:
         self.byte_level = Tokenizer.from_str(byte_level)
         self.byte_level.encode_special_tokens = True  # their names in a text are ordinary text
         self.pieces = SentencePieceProcessor(model_proto=pieces)
@@ -69,6 +68,9 @@ class TokenPair:
         ]
         self.first_sizes, self.second_sizes = (np.fromiter(map(len, spelled), np.int64) for spelled in (self.first_bytes, self.second_bytes))
         self.most_words = most_words
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, tuple | None] = {}
         self.again: dict[str, tuple | None] = {}
 
@@ -239,10 +241,7 @@ def _linked_blocks(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _blocks(batches):
             yield block(ids, texts)
-        # The worker may wait long for its next task, beside others that need memory.
-        _token_pair.cache_clear()
-        gc.collect()
-        pa.default_memory_pool().release_unused()
+        tokenizers().forget()  # the worker may wait long for its next task
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in {"doc_id": key, **BLOCK_COLUMNS}.items())
@@ -263,7 +262,7 @@ def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     a block once for each of its distinct pairs.
     """
     numbered = _linked_blocks(docs, byte_level_file, piece_file).withColumn("block", F.monotonically_increasing_id())
-    blocks = stored(numbered, "token-blocks")
+    blocks = stored(numbered, "token-blocks", rows_per_page=1)
     seen = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "seen")).select("block", "place", "seen.pairs", "seen.times")
     totals = stored(seen.groupBy("pairs").agg(F.sum("times").alias("total")), "pair-counts")
     second = F.col("pairs").bitwiseAND((1 << 32) - 1)

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame
 from rivulet.session import scratch_path
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table below the shared checkpoint folder and read it back, so that lost executors cost no recomputation."""
+def stored(frame: DataFrame, name: str, rows_per_page: int = 100) -> DataFrame:
+    """Write a table below the shared checkpoint folder and read it back, so that lost executors cost no recomputation.
+
+    A page of a file ends at a megabyte, but no sooner than after
+    ``rows_per_page`` rows; set it to 1 for rows of hundreds of kilobytes, as
+    readers hold whole pages.
+    """
     path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("parquet.page.size.row.check.min", rows_per_page).parquet(path)
     return frame.sparkSession.read.parquet(path)
