@@ -9,6 +9,7 @@ together; that pair is a link.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -225,7 +226,7 @@ def _linked_blocks(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
             words = [word or ("", 0, 0) for word in words]
         names = [word[0] for word in words]
         digests = [hashlib.sha256(";".join(map(names.__getitem__, place)).encode()).hexdigest() if place else "" for place in places]
-        flat = np.fromiter((w for place in places for w in place), np.int64)
+        flat = np.fromiter(chain.from_iterable(places), np.int64)
         document_ends = np.cumsum([len(place) for place in places])
         tokens = (np.array([word[side] for word in words], np.int64) for side in (1, 2))
         coded = pa.array([pair for word in words for pair in word[3:]], pa.int64()).dictionary_encode()
@@ -239,9 +240,13 @@ def _linked_blocks(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
         return pa.RecordBatch.from_arrays(lists, ["doc_id", *BLOCK_COLUMNS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _blocks(batches):
-            yield block(ids, texts)
-        tokenizers().forget()  # the worker may wait long for its next task
+        gc.disable()  # millions of small objects, none in a cycle
+        try:
+            for ids, texts in _blocks(batches):
+                yield block(ids, texts)
+        finally:
+            gc.enable()
+            tokenizers().forget()  # the worker may wait long for its next task
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in {"doc_id": key, **BLOCK_COLUMNS}.items())
