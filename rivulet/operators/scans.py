@@ -136,30 +136,6 @@ def latest_at_or_before(points: DataFrame, at: str, facts: DataFrame, fact_at: s
     return out.select(F.col("_t").alias(at), *[F.col(f"_m.{c}").alias(c) for c in [fact_at] + values])
 
 
-def next_flagged(df: DataFrame, keys: list[str], pos: str, chunk: Column, flags: dict[str, Column]) -> DataFrame:
-    """Add, per flag, the smallest ``pos`` after this row (same key) where the flag holds.
-
-    ``pos`` must increase along the key's order and ``chunk`` must never
-    decrease along it. The search runs inside each ``(key, chunk)``; a row
-    with no later hit in its chunk takes the first hit of the key's later
-    chunks, found from one summary row per chunk.
-    """
-    d = df.withColumn("_chunk", chunk)
-    names = list(flags)
-    for i, n in enumerate(names):
-        d = d.withColumn(f"_flag{i}", F.coalesce(flags[n], F.lit(False)))
-    ahead = _w(keys + ["_chunk"]).orderBy(pos).rowsBetween(1, Window.unboundedFollowing)
-    d = d.select("*", *[F.min(F.when(F.col(f"_flag{i}"), F.col(pos))).over(ahead).alias(f"_local{i}") for i in range(len(names))])
-    firsts = d.groupBy(*keys, "_chunk").agg(*[F.min(F.when(F.col(f"_flag{i}"), F.col(pos))).alias(f"_first{i}") for i in range(len(names))])
-    later = _w(keys).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
-    carry = firsts.select(*keys, "_chunk", *[F.min(f"_first{i}").over(later).alias(f"_carry{i}") for i in range(len(names))])
-    j = d.join(carry, keys + ["_chunk"], "inner")
-    for i, n in enumerate(names):
-        j = j.withColumn(n, F.coalesce(F.col(f"_local{i}"), F.col(f"_carry{i}")))
-    drop = ["_chunk"] + [f"{p}{i}" for i in range(len(names)) for p in ("_flag", "_local", "_carry")]
-    return j.drop(*drop)
-
-
 def neighbour(df: DataFrame, keys: list[str], order: list[str], chunk: Column, value: Column, out: str, ahead: bool = False) -> DataFrame:
     """Add ``out``, a one-field struct with ``value`` of the key's previous row (next row if ``ahead``).
 

@@ -1,6 +1,7 @@
 """Profile jobs against SQL, and pattern matching against a brute-force search."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,27 @@ def test_pattern_single_event(spark):
     assert sorted(r.stages for r in got if "," not in r.stages) == ["any", "name_a", "price"]
 
 
+def test_pattern_match_over_many_chunks(spark):
+    """Matches that leave their chunk, skip chunks without a hit, or never end."""
+    rng = random.Random(3)
+    rows = [{"id": i % 3, "partition": 0, "offset": i, "a": rng.random() < 0.3, "b": rng.random() < 0.15, "c": i < 90 and rng.random() < 0.1} for i in range(120)]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "id int, partition int, offset long, a boolean, b boolean, c boolean")
+    names = ["a", "b", "c"]
+    expected = brute_force_matches(sorted(rows, key=lambda r: (r["id"], r["offset"])), names, {n: (lambda r, n=n: r[n]) for n in names})
+    for size in (1, 7, 1000):
+        got = pattern_match(df, "id", ["offset"], {n: F.col(n) for n in names}, ["partition", "offset"], F.floor(F.col("offset") / size)).collect()
+        assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_pattern_match_shuffles_the_rows_once(spark, sf001):
+    p = pf.profiles(spark, sf001)
+    before = p._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    plan = pf.profile_pattern_match(p)._jdf.queryExecution().executedPlan().toString()
+    # Once by key and day for the matches and once for the chunk summaries, which Spark reads from the same
+    # exchange; then the summaries, by key and back.
+    assert plan.count("Exchange hashpartitioning") - 2 * before <= 4
+
+
 def test_birthday_bounds(spark):
     vals = ["1980-01-01", "1980-01-02", "1989-12-30", "1989-12-31", "1985/05/05", "19850505", "1985-2-3", "1985-02-30", "", None, "unknown"]
     df = spark.createDataFrame([(v,) for v in vals], "birthday string")
