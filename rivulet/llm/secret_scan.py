@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,15 @@ HEX_KEY = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex", "random"]
 SHORTEST_VALUE = 8
 
-# Strings that the Markov models compare: runs of characters found in keys; and ordinary words, names, slugs and paths.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{8,}"
+# Strings that the Markov models compare: whole runs of characters found in keys, with a digit and a letter; and
+# ordinary words, names, slugs and paths.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{8,}"
 ORDINARY = r"[A-Za-z0-9/_-]{4,}"
 SEPARATORS = r"[+/_=-]+"
 MOST = 3.0  # log-likelihood ratio of a step at most, so that no single pair unseen in training decides
 EVIDENCE = 19  # steps from character to character at the least mean ratio that a secret's sum must reach
 CODES = 128
+BLOCK = 500  # matches or spans of a text that are worked through together
 
 SPAN = "array<struct<start:int,kind_no:int,end:int>>"
 
@@ -28,21 +31,40 @@ SPAN = "array<struct<start:int,kind_no:int,end:int>>"
 def _located(text: Column, pattern: str) -> Column:
     """Every match of a pattern as (start, end, text), in code points.
 
-    The text between matches gives each match's place.
+    The text between matches gives each match's place. Places are summed within
+    blocks of matches and then over the blocks, so that a long list isn't copied for every match.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, match: F.struct(F.char_length(gap).alias("gap"), match.alias("match")))
     empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
     first = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
     def add(done: Column, step: Column) -> Column:
-        start = done["at"] + F.char_length(step["gap"])
+        start = done["at"] + step["gap"]
         end = start + F.char_length(step["match"])
         span = F.struct(start.alias("start"), end.alias("end"), step["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, first, add, lambda done: done["spans"])).otherwise(empty)
+    def in_blocks(steps: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK))
+        return F.transform(starts, lambda at: F.aggregate(F.slice(steps, at, F.lit(BLOCK)), first, add))
+
+    def joined(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda sums, block: F.concat(sums, F.array(F.element_at(sums, -1) + block["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)), moved))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(
+            block["spans"], lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["match"].alias("match"))
+        )
+
+    return F.when(text.rlike(pattern), _once(_once(steps, in_blocks), joined)).otherwise(empty)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often lambdas in ``use`` read it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _as_spans(located: Column, kind: str) -> Column:
@@ -107,7 +129,6 @@ def train_random_model(strings: DataFrame, prior: float = 20.0) -> list[float]:
     return [r - o for r, o in zip(random, ordinary, strict=True)]
 
 
-
 def scan_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.0) -> DataFrame:
     """Secrets in every text of ``docs``: all its columns and ``spans``.
 
@@ -144,10 +165,7 @@ def scan_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.0)
     fixed = F.concat(
         _as_spans(assigned, "assign"), _as_spans(_located(text, ACCESS_KEY), "access"), _as_spans(_located(text, HEX_KEY), "hex")
     )
-    likely = F.filter(
-        _located(text, CANDIDATE),
-        lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]") & is_random(m["match"]),
-    )
+    likely = F.filter(_located(text, CANDIDATE), lambda m: is_random(m["match"]))
     found = docs.drop("spans").select("*", fixed.alias("_fixed"), _as_spans(likely, "random").alias("_likely"))
     added = F.filter("_likely", lambda m: ~F.exists("_fixed", lambda f: (f["start"] < m["end"]) & (m["start"] < f["end"])))
     return found.withColumn("spans", F.array_sort(F.concat("_fixed", added)).cast(SPAN)).drop("_fixed", "_likely")
@@ -160,14 +178,25 @@ def redact_secrets(docs: DataFrame, model: list[float], mark: str = "[SECRET]")
     included, stay as they are.
     """
     found = scan_secrets(docs, model)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    last_end = lambda spans: F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+
+    def clean_block(first: Column) -> Column:
+        """The text from the end of the spans before a block of spans to the end of the block's last one."""
+        some = F.struct(last_end(F.slice("spans", F.lit(1), first - 1)).alias("from"), F.slice("spans", first, F.lit(BLOCK)).alias("spans"))
+        part = lambda block: F.substr(F.col("text"), block["from"] + 1, F.greatest(last_end(block["spans"]) - block["from"], F.lit(0)))
+        return _once(some, lambda block: _once(part(block), lambda text: clean_part(text, block)))
+
+    def clean_part(text: Column, block: Column) -> Column:
+        def cut(done: Column, span: Column) -> Column:
+            gap = F.substr(text, done["at"] - block["from"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+            more = F.when(span["start"] >= done["at"], F.array(gap, F.lit(mark))).otherwise(F.array().cast("array<string>"))
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["pieces"], more).alias("pieces"))
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substr(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        more = F.when(span["start"] < done["at"], F.lit("")).otherwise(F.concat(gap, F.lit(mark)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], more).alias("text"))
+        start = F.struct(block["from"].alias("at"), F.array().cast("array<string>").alias("pieces"))
+        return F.aggregate(block["spans"], start, cut, lambda done: F.array_join(done["pieces"], ""))
 
-    clean = F.aggregate("spans", start, cut, lambda done: F.concat(done["text"], F.substr(F.col("text"), done["at"] + 1)))
+    blocks = F.transform(F.sequence(F.lit(1), F.size("spans"), F.lit(BLOCK)), clean_block)
+    clean = F.concat(F.array_join(blocks, ""), F.substr(F.col("text"), last_end(F.col("spans")) + 1))
     changed = F.size("spans") > 0
     return found.withColumn("_clean", F.when(changed, clean).otherwise(F.col("text"))).select(
         *(

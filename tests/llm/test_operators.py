@@ -226,6 +226,17 @@ def test_slugs_and_paths_are_no_secrets_but_short_keys_are(spark):
     assert found == set(keys)
 
 
+def test_places_of_many_secrets_in_one_text(spark):
+    """More keys, made up for the test, than one block of matches holds, among many long words."""
+    rng = np.random.default_rng(9)
+    parts = [f"{rng.integers(16**14, 16**15):015x}0" * 2 if i % 40 == 7 else "internationalisation" for i in range(60_000)]
+    text = "é" + " ".join(parts)
+    model = train_random_model(spark.createDataFrame([("x7Kq9ZpR2vLw4T", True), ("internationalisation", False)], "word string, is_random boolean"))
+    got = scan_secrets(docs(spark, [text]), model).first().spans
+    assert [(s.start, s.end) for s in got] == [m.span() for m in re.finditer("[0-9a-f]{32,}", text)] and len(got) == 1500
+    assert redact_secrets(docs(spark, [text]), model).first().text == re.sub("[0-9a-f]{32,}", "[SECRET]", text)
+
+
 def test_benchmark_windows_in_documents(spark):
     item = words(1, 12)
     texts = [f"x {item} y", " ".join(item.split()[:9]), item.upper().replace(" ", ", "), None, "", "only three words here"]
