@@ -17,12 +17,15 @@ BLOCK = 128
 def integer_vectors(vectors: DataFrame, id_column: str, vector_column: str, factor: int = 256) -> DataFrame:
     """(vec_id, components): floor(factor x component) of every usable vector.
 
-    Vectors that are null or hold a null or non-finite component are left out.
+    Vectors that are null or hold a null or non-finite component are left out,
+    and so are those without an id. Of several with one id, the greatest counts,
+    component by component.
     """
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     values = F.transform(vector_column, lambda x: F.floor(x.cast("double") * factor).cast("double"))
-    usable = F.col(vector_column).isNotNull() & ~F.exists(vector_column, bad)
-    return vectors.where(usable).select(F.col(id_column).alias("vec_id"), values.alias("components"))
+    usable = F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & ~F.exists(vector_column, bad)
+    whole = vectors.where(usable).select(F.col(id_column).alias("vec_id"), values.alias("components"))
+    return whole.groupBy("vec_id").agg(F.max("components").alias("components"))
 
 
 def _packed(vectors: DataFrame, rows: int) -> DataFrame:

@@ -31,14 +31,17 @@ def _open(path: str, write: bool = False) -> BinaryIO:
     return store.open_output_stream(inner, compression=None)
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = DATE) -> bytes:
-    """One WARC record; with ``refers_to`` a revisit, which names its payload but does not hold it."""
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = DATE) -> bytes:
+    """One WARC record; with ``refers_to`` a revisit, which names its payload but does not hold it.
+
+    The record of a page without an id gets a random one.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:{f'uuid:{uuid.uuid4()}' if page_id is None else f'page:{page_id}'}>",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http; msgtype=response",
@@ -104,12 +107,13 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     """page_id, url, html, sha1 and refers_to: the page whose equal payload stands for this one's.
 
     Of pages with equal html (null counts as empty) that with the largest
-    page_id keeps its payload, and has no refers_to.
+    page_id keeps its payload, and has no refers_to. Pages without an id keep theirs
+    only if no page with one has the same payload.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("sha1", F.sha1("html"))
     repeated = pages.groupBy("sha1").agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    refers_to = F.when(F.col("kept") != F.col("page_id"), F.col("kept"))
+    refers_to = F.when(~F.col("kept").eqNullSafe(F.col("page_id")), F.col("kept"))
     return pages.join(repeated.drop("n"), "sha1", "left").select("page_id", "url", "html", "sha1", refers_to.alias("refers_to"))
 
 
@@ -171,7 +175,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     Returns page_id, payload_bytes, payload_digest, record_type and refers_to. A
     response's size and digest are taken from its payload, a revisit's from its
-    headers.
+    headers. A page written without an id has none here.
     """
 
     def one(path: str, index_path: str) -> Iterator[tuple]:
@@ -186,7 +190,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 size, digest = int(parse_head(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
                 if refers_to is None:
                     size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                number = lambda uri: int(uri.removeprefix("<urn:page:").removesuffix(">"))
+                number = lambda uri: int(uri.removeprefix("<urn:page:").removesuffix(">")) if uri.startswith("<urn:page:") else None
                 yield number(fields["warc-record-id"]), size, digest, fields["warc-type"], refers_to and number(refers_to)
 
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]

@@ -82,6 +82,13 @@ def test_top_k_equals_scoring_everything(spark):
     assert top_k(integer_vectors(table.limit(0), "vec_id", "v"), F.lit(True)).count() == 0
 
 
+def test_top_k_with_repeated_missing_and_very_large_ids(spark):
+    rows = [(50, [1.0, 2.0])] * 2 + [(2**53 + 1, [3.0, 1.0])] * 6 + [(None, [9.0, 9.0]), (7, [1.0, 1.0]), (7, [0.0, 5.0])]
+    vectors = integer_vectors(spark.createDataFrame(rows, "vec_id long, v array<float>"), "vec_id", "v")
+    got = top_k(vectors, F.col("vec_id") % 50 == 0).collect()
+    assert sorted(map(tuple, got)) == [(50, 1, 2**53 + 1, 5 * 65536), (50, 2, 7, 3 * 65536)]
+
+
 def test_languages_of_unseen_texts(spark):
     letters = {"aa": "abcdeilmn", "bb": "orstuvwäö"}
     make = lambda lang, seed: " ".join("".join(np.random.default_rng(seed * 100 + i).choice(list(letters[lang]), 5)) for i in range(40))
@@ -140,6 +147,15 @@ def test_archives_round_trip(spark, tmp_path):
         list(inflate(file))
 
 
+def test_archived_pages_without_an_id(spark, tmp_path):
+    rows = [(None, "http://a", "same"), (2, None, "same"), (None, "u", "other"), (None, "u", "other")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole = spark.createDataFrame(write_archives(mark_revisits(pages), str(tmp_path / "whole")).collect())
+    indexed = spark.createDataFrame(normalise_archives(whole, str(tmp_path / "indexed")).collect())
+    got = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in read_archives(indexed).collect())
+    assert got == {(None, 4, "revisit", 2): 1, (2, 4, "response", None): 1, (None, 5, "response", None): 2}
+
+
 def test_near_duplicates_equal_comparing_all_pairs(spark):
     base = words(5, 120).split()
     texts = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(0, 120, 4)] + [" ".join(base)] * 5
