@@ -64,38 +64,28 @@ def _packed(vectors: DataFrame, rows: int) -> DataFrame:
 
 
 def block_search(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, block: int = BLOCK
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best (score, id) of every query among ``vectors``; equal scores by smaller id.
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: np.ndarray, best_ids: np.ndarray, block: int = BLOCK
+) -> None:
+    """Put into ``best`` and ``best_ids`` what ``vectors`` add to every query's best scores so far; equal scores by smaller id.
 
     A query's bound for a block is the sum of its components times the block's
-    greatest (for negative ones, least) components. Every query takes its
-    blocks in falling order of bounds and ends once a bound is below its kth score.
-    Returns flat arrays: query position, id, score.
+    greatest (for negative ones, least) components. Every query takes its most
+    promising block first, then each other block whose bound reaches its kth score.
     """
-    blocks = -(-len(ids) // block)
-    starts = np.arange(blocks) * block
+    starts = np.arange(0, len(ids), block)
     most, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
-    order = np.argsort(-bounds, axis=1, kind="stable")
-    best = np.full((len(queries), k), -np.inf)
-    best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-    for turn in range(blocks):
-        mine = order[:, turn]
-        going = np.flatnonzero(bounds[np.arange(len(queries)), mine] >= best[:, -1])
-        if not len(going):
-            break
-        for b in np.unique(mine[going]):
-            q = going[mine[going] == b]
-            members = ids[b * block : (b + 1) * block]
-            scores = queries[q] @ vectors[b * block : (b + 1) * block].T
-            scores[query_ids[q][:, None] == members] = -np.inf
-            scores = np.hstack([best[q], scores])
-            names = np.hstack([best_ids[q], np.broadcast_to(members, (len(q), len(members)))])
-            rank = np.lexsort((names, -scores), axis=1)[:, :k]
-            best[q], best_ids[q] = np.take_along_axis(scores, rank, 1), np.take_along_axis(names, rank, 1)
-    query, place = np.nonzero(best > -np.inf)
-    return query, best_ids[query, place], best[query, place]
+    first = bounds.argmax(1)
+    for b, others in [(b, False) for b in np.unique(first)] + [(b, True) for b in range(len(starts))]:
+        q = np.flatnonzero(((first != b) == others) & (bounds[:, b] >= best[:, -1]))
+        members = ids[starts[b] : starts[b] + block]
+        scores = queries[q] @ vectors[starts[b] : starts[b] + block].T
+        scores[query_ids[q][:, None] == members] = -np.inf
+        better = scores.max(1) >= best[q, -1]
+        q, scores = q[better], np.hstack([best[q[better]], scores[better]])
+        names = np.hstack([best_ids[q], np.broadcast_to(members, (len(q), len(members)))])
+        rank = np.lexsort((names, -scores), axis=1)[:, : best.shape[1]]
+        best[q], best_ids[q] = np.take_along_axis(scores, rank, 1), np.take_along_axis(names, rank, 1)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, per_part: int = 8192, per_query_part: int = 1024) -> DataFrame:
@@ -103,8 +93,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, per_part: int = 8192
 
     ``vectors`` comes from ``integer_vectors``; ``is_query`` is a condition on
     vec_id. Vectors are packed into parts of ``per_part``, queries into parts of
-    ``per_query_part``, and each pair of parts is searched in one step, so that
-    memory does not grow with the input. Scores are exact while sums of products
+    ``per_query_part``, and each pair of parts is searched in one step. The pairs
+    meet by a shuffle, never through the driver; a task keeps the best scores of
+    every query so far, so later parts are searched only for better ones. Scores are exact while sums of products
     stay below 2^53. Missing components of shorter vectors count as 0. Returns
     query_id, rank (from 1), vec_id and score; equal scores rank by smaller
     vec_id. A query without other vectors has no rows.
@@ -117,9 +108,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, per_part: int = 8192
     queries = queries.select(
         F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"), F.col("width").alias("query_width"), every_lane
     )
-    pairs = parts.join(queries, "lane").drop("lane")
+    pairs = parts.join(queries.hint("merge"), "lane").drop("lane")  # small files, but a copy for every lane: too much to broadcast
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for row in range(len(batch)):
                 part = batch.slice(row, 1).to_pylist()[0]
@@ -127,9 +119,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, per_part: int = 8192
                 x = np.frombuffer(part["matrix"]).reshape(len(ids), part["width"])
                 q = np.frombuffer(part["query_matrix"]).reshape(len(asked), part["query_width"])
                 width = min(x.shape[1], q.shape[1])
-                of, found, score = block_search(q[:, :width], asked, x[:, :width], ids, k)
-                columns = [pa.array(asked[of]), pa.array(found), pa.array(score.astype(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+                if part["query_ids"] not in found:
+                    found[part["query_ids"]] = np.full((len(asked), k), -np.inf), np.full((len(asked), k), np.iinfo(np.int64).max)
+                block_search(q[:, :width], asked, x[:, :width], ids, *found[part["query_ids"]])
+        for asked, (best, best_ids) in found.items():
+            query, place = np.nonzero(best > -np.inf)
+            columns = [np.frombuffer(asked, "<i8")[query], best_ids[query, place], best[query, place].astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -89,6 +89,12 @@ def test_top_k_with_repeated_missing_and_very_large_ids(spark):
     assert sorted(map(tuple, got)) == [(50, 1, 2**53 + 1, 5 * 65536), (50, 2, 7, 3 * 65536)]
 
 
+def test_top_k_brings_no_queries_to_the_driver(spark):
+    table = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("float")).alias("v"))
+    found = top_k(integer_vectors(table, "vec_id", "v"), F.col("vec_id") % 50 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_languages_of_unseen_texts(spark):
     letters = {"aa": "abcdeilmn", "bb": "orstuvwäö"}
     make = lambda lang, seed: " ".join("".join(np.random.default_rng(seed * 100 + i).choice(list(letters[lang]), 5)) for i in range(40))
