@@ -267,7 +267,7 @@ def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
     a block once for each of its distinct pairs.
     """
     numbered = _linked_blocks(docs, byte_level_file, piece_file).withColumn("block", F.monotonically_increasing_id())
-    blocks = stored(numbered, "token-blocks", rows_per_page=1)
+    blocks = stored(numbered, "token-blocks", large_rows=True)
     seen = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "seen")).select("block", "place", "seen.pairs", "seen.times")
     totals = stored(seen.groupBy("pairs").agg(F.sum("times").alias("total")), "pair-counts")
     second = F.col("pairs").bitwiseAND((1 << 32) - 1)

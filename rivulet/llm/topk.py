@@ -102,8 +102,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, per_part: int = 8192
     """
     lanes = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane = F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int")
-    parts = stored(_packed(vectors, per_part).withColumn("lane", lane), "vector-parts")
-    queries = stored(_packed(vectors.where(is_query).coalesce(8), per_query_part), "query-parts")
+    parts = stored(_packed(vectors, per_part).withColumn("lane", lane), "vector-parts", large_rows=True)
+    queries = stored(_packed(vectors.where(is_query).coalesce(8), per_query_part), "query-parts", large_rows=True)
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
     queries = queries.select(
         F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"), F.col("width").alias("query_width"), every_lane
