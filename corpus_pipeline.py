@@ -30,8 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     prototypes = learn_languages(docs)
     if not any(p.any() for p in prototypes.values()):
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = F.col("lang").isNotNull() | (F.col("score") >= least_score(docs, prototypes))
-    return identify_languages(docs, prototypes).where((F.col("lang_pred") != UNKNOWN) & known).select(docs.columns)
+    found = stored(identify_languages(docs, prototypes), "languages")
+    known = F.col("lang").isNotNull() | (F.col("score") >= least_score(found))
+    return found.where((F.col("lang_pred") != UNKNOWN) & known).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

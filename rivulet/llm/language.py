@@ -171,14 +171,12 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     return docs.mapInArrow(run, schema)
 
 
-def least_score(labelled: DataFrame, prototypes: dict[str, np.ndarray], below: float = 0.001, sample_rows: int = 20_000) -> float:
+def least_score(found: DataFrame, below: float = 0.001) -> float:
     """The score that a share of ``below`` of the labelled texts with letters does not reach.
 
-    Texts in languages or scripts without a prototype lie below it. It is
-    estimated from about ``sample_rows`` texts, chosen by a hash.
+    ``found`` comes from ``identify_languages`` and has lang; every labelled
+    text counts. Texts in languages or scripts without a prototype lie below
+    the score. Its rank is right to a millionth of the texts.
     """
-    labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    some = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    found = identify_languages(some, prototypes).where(F.col("lang_pred") != UNKNOWN)
-    return found.agg(F.percentile_approx("score", below)).first()[0] or 0.0
+    labelled = found.where(F.col("lang").isNotNull() & (F.col("lang_pred") != UNKNOWN))
+    return labelled.agg(F.percentile_approx("score", below, 1_000_000)).first()[0] or 0.0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_known_languages
 from rivulet.llm.decontamination import benchmark_hits, remove_contaminated
 from rivulet.llm.extraction import extract_main_text, main_text
-from rivulet.llm.language import identify_languages, learn_languages
+from rivulet.llm.language import identify_languages, learn_languages, least_score
 from rivulet.llm.licenses import scan_licenses
 from rivulet.llm.neardup import keep_one_per_class, near_duplicate_classes
 from rivulet.llm.packing import pack_documents, sum_of_squares_bins
@@ -106,6 +106,12 @@ def test_languages_of_unseen_texts(spark):
     assert identify_languages(asked, {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_least_score_counts_every_labelled_text(spark):
+    scored = spark.range(50_000).selectExpr("'aa' AS lang", "'aa' AS lang_pred", "id / 50000 AS score")
+    others = spark.sql("SELECT CAST(NULL AS string) AS lang, 'aa' AS lang_pred, 0D AS score UNION ALL SELECT 'aa', 'und', 0D")
+    assert least_score(scored.union(others)) == 49 / 50_000
+
+
 def test_documents_of_unknown_languages_go_only_if_some_are_known(spark):
     make = lambda letters, seed: " ".join("".join(np.random.default_rng(seed * 100 + i).choice(list(letters), 5)) for i in range(40))
     rows = [(i, make("abcdeilmn", i), "aa") for i in range(20)] + [(20, make("abcdeilmn", 20), None), (21, make("жзийклмнп", 21), None), (22, "12 !", None)]
