@@ -1,7 +1,7 @@
 """Stateful stream operators with per-key state and event-time timeouts.
 
-Each operator keeps one small state row per key in the checkpointed state
-store. Rows of a key arrive in chunks per micro-batch; they are sorted by the
+Each operator keeps one small state row per key, or per bucket of keys, in the
+checkpointed state store. Rows of a key arrive in chunks per micro-batch; they are sorted by the
 operator's order before use. Timeouts remove state once the watermark passes
 the point where a key can no longer change the output.
 """
@@ -14,12 +14,21 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
+# Keys with few rows each share this many states, as a call and a state for every key would cost more than its rows.
+# A stream must keep the number that it was started with.
+BUCKETS = 256
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("_bucket")
+
+
 SEEN_STATE = T.StructType([T.StructField("first", T.ArrayType(T.LongType())), T.StructField("last", T.ArrayType(T.LongType()))])
 
 
@@ -308,96 +317,78 @@ MATCH_OUT = T.StructType(
     ]
 )
 
-MATCH_STATE = T.StructType(
-    [
-        T.StructField("subset", T.ArrayType(T.IntegerType())),
-        T.StructField("next_stage", T.ArrayType(T.IntegerType())),
-        T.StructField("start_us", T.ArrayType(T.LongType())),
-        T.StructField("steps", T.ArrayType(T.StringType())),
-    ]
-)
+MATCH_STATE = T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in ("id", "partition", "offset", "pub_us", "met")])
 
 
-def pattern_match(messages: DataFrame, stages: dict, within_us: int | None = None) -> DataFrame:
+def pattern_match(messages: DataFrame, stages: dict, within_us: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Ordered pattern matches per user as a stream; rows as the batch ``operators.patterns``.
 
     ``messages`` carries ``id, partition, offset, publish_time``; ``stages``
-    maps stage name to predicate, in pattern order. Per user, state holds the
-    open partial matches; each message (in publish order) first advances the
-    open matches whose next stage it meets, then opens a match for every
-    stage subset whose first stage it meets. A complete match emits one row
-    per stage. With ``within_us`` a match must end less than that after its
-    first message (by publish time); older open matches are dropped, at the
-    latest by a timer once the watermark has passed them, which bounds the
-    state. Messages must then arrive in publish order between micro-batches.
+    maps stage name to predicate, in pattern order. Users share ``buckets``
+    states, each with the messages whose matches may still be open and the
+    stages they meet. New messages follow these in publish order, and every
+    match that ends with a new one emits one row per stage. With ``within_us``
+    a match must end less than that after its first message (by publish time);
+    older messages are dropped, at the latest by a timer once the watermark has
+    passed them, which bounds the state. Messages must then arrive in publish
+    order between micro-batches.
     """
     from rivulet.operators.patterns import stage_subsets
 
     names = list(stages)
-    subsets = stage_subsets(names)
-    index = {n: i for i, n in enumerate(names)}
-    plans = [[index[n] for n in sub] for sub in subsets]
+    plans = [[names.index(n) for n in subset] for subset in stage_subsets(names)]
+    columns = MATCH_STATE.fieldNames()
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (uid,) = key
         if state.hasTimedOut:
             state.remove()
             return
-        if state.exists:
-            sub, nxt, start, steps = (list(x) for x in state.get)
-        else:
-            sub, nxt, start, steps = [], [], [], []
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["pub_us", "partition", "offset"], kind="stable")
-        out = []
-        for r in pdf.itertuples(index=False):
-            flags = [bool(getattr(r, f"m{i}")) for i in range(len(names))]
-            here = f"{int(r.partition)}:{int(r.offset)}"
-            keep_sub, keep_nxt, keep_start, keep_steps = [], [], [], []
-            for s, n, t0, st in zip(sub, nxt, start, steps):
-                if within_us is not None and r.pub_us - t0 >= within_us:
-                    continue
-                plan = plans[s]
-                if flags[plan[n]]:
-                    st = f"{st};{here}"
-                    n += 1
-                    if n == len(plan):
-                        out.extend(_match_rows(uid, names, plan, st))
-                        continue
-                keep_sub.append(s)
-                keep_nxt.append(n)
-                keep_start.append(t0)
-                keep_steps.append(st)
-            for s, plan in enumerate(plans):
-                if flags[plan[0]]:
-                    if len(plan) == 1:
-                        out.extend(_match_rows(uid, names, plan, here))
-                    else:
-                        keep_sub.append(s)
-                        keep_nxt.append(1)
-                        keep_start.append(int(r.pub_us))
-                        keep_steps.append(here)
-            sub, nxt, start, steps = keep_sub, keep_nxt, keep_start, keep_steps
-        state.update((sub, nxt, start, steps))
-        if within_us is not None:  # a user's newest open match is the last to expire
-            newest = max(start, default=int(pdf["pub_us"].iloc[-1]))
+        kept = pd.DataFrame(dict(zip(columns, state.get if state.exists else [[]] * len(columns), strict=True)), dtype="int64")
+        new = pd.concat(list(batches), ignore_index=True)[columns].sort_values(["pub_us", "partition", "offset"], kind="stable")
+        rows = pd.concat([kept.assign(new=False), new.assign(new=True)], ignore_index=True)
+        ordered = rows.sort_values("id", kind="stable")
+        yield _matches_ending_new(ordered, names, plans, within_us)
+        if within_us is not None:
+            newest = int(rows["pub_us"].max())
+            rows = rows[rows["pub_us"] > newest - within_us]
             _set_timer(state, (newest + within_us) // 1000 + 1)
-        yield pd.DataFrame(out, columns=[f.name for f in MATCH_OUT.fields])
+        state.update(tuple(rows[c].tolist() for c in columns))
 
-    if within_us is not None:
-        messages = messages.withWatermark("publish_time", "0 seconds")
+    if within_us is not None:  # messages of the greatest time so far are not late
+        messages = messages.withWatermark("publish_time", "1 millisecond")
     timeout = GroupStateTimeout.NoTimeout if within_us is None else GroupStateTimeout.EventTimeTimeout
-    flagged = messages.select(
-        "id", "partition", "offset", "publish_time", F.unix_micros("publish_time").alias("pub_us"),
-        *[F.coalesce(p, F.lit(False)).alias(f"m{i}") for i, p in enumerate(stages.values())],
+    met = sum((F.when(p, 1 << i).otherwise(0) for i, p in enumerate(stages.values())), F.lit(0))
+    flagged = messages.where(F.col("id").isNotNull()).select(
+        _bucket("id", buckets), "id", "partition", "offset", "publish_time", F.unix_micros("publish_time").alias("pub_us"), met.alias("met")
     )
-    return flagged.groupBy("id").applyInPandasWithState(step, MATCH_OUT, MATCH_STATE, "append", timeout)
-
-
-def _match_rows(uid, names: list[str], plan: list[int], steps: str) -> list[tuple]:
-    parts = [tuple(int(x) for x in s.split(":")) for s in steps.split(";")]
-    label = ",".join(names[i] for i in plan)
-    start_p, start_o = parts[0]
-    return [(uid, start_p, start_o, label, names[i], p, o) for i, (p, o) in zip(plan, parts)]
+    return flagged.groupBy("_bucket").applyInPandasWithState(step, MATCH_OUT, MATCH_STATE, "append", timeout)
+
+
+def _matches_ending_new(rows: pd.DataFrame, names: list[str], plans: list[list[int]], within_us: int | None) -> pd.DataFrame:
+    """A row per stage of every match that ends with a new message; ``rows`` are in order within each user."""
+    user, partition, offset, pub_us, met = (rows[c].to_numpy() for c in MATCH_STATE.fieldNames())
+    new, n = rows["new"].to_numpy(), len(rows)
+    following = []  # for every stage, the next message of the same user that meets it, or n
+    for i in range(len(names)):
+        meets = np.flatnonzero(met >> i & 1)
+        after = np.append(meets, n)[np.searchsorted(meets, np.arange(n), "right")]
+        following.append(np.where(np.append(user, 0)[after] == user, after, n))
+    found = []
+    for plan in plans:
+        steps = np.flatnonzero(met >> plan[0] & 1)[None]
+        for i in plan[1:]:
+            later = following[i][steps[-1]]
+            steps = np.vstack([steps, later])[:, later < n]
+        ends = new[steps[-1]]
+        if within_us is not None:
+            ends &= pub_us[steps[-1]] - pub_us[steps[0]] < within_us
+        steps = steps[:, ends]
+        first, at = np.tile(steps[0], len(plan)), steps.ravel()
+        stage = np.repeat(np.array([names[i] for i in plan], object), steps.shape[1])
+        label = ",".join(names[i] for i in plan)
+        values = (user[at], partition[first], offset[first], label, stage, partition[at], offset[at])
+        found.append(pd.DataFrame(dict(zip(MATCH_OUT.fieldNames(), values, strict=True))))
+    return pd.concat(found, ignore_index=True)
 
 
 COUNT_WINDOW_OUT = T.StructType([T.StructField("aid", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("clicks", T.LongType())])

@@ -332,6 +332,20 @@ def test_pattern_match_must_end_within_its_time(spark, tmp_path):
     assert got == {(0, "a", 0), (1, "a", 1), (2, "b", 2), (3, "b", 3), (1, "a,b", 1), (1, "a,b", 2)}
 
 
+def test_pattern_match_keeps_few_states_for_many_users(spark, tmp_path):
+    from rivulet.streaming.stateful import pattern_match
+
+    src, sink, ckpt = (str(tmp_path / name) for name in ("src", "sink", "ckpt"))
+    messages = spark.range(3000).select("id", F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds(F.lit(1_740_960_000)).alias("publish_time"))
+    messages.coalesce(1).write.parquet(src)
+    stream = spark.readStream.schema(messages.schema).parquet(src)
+    query = pattern_match(stream, {"a": F.lit(True), "b": F.lit(True)}).writeStream.format("parquet").option("path", sink).option("checkpointLocation", ckpt)
+    query = query.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]) <= 300
+    assert spark.read.parquet(sink).count() == 2 * 3000
+
+
 def test_silent_users_fire_without_new_rows(spark, tmp_path):
     from rivulet.streaming.stateful import silent_users
 
