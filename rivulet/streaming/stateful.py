@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
+from pyspark.sql.streaming.stateful_processor import ListState, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 # Keys with few rows each share this many states, as a call and a state for every key would cost more than its rows.
 # A stream must keep the number that it was started with.
@@ -225,6 +225,9 @@ BUFFERED_OUT = T.StructType(
     ]
 )
 
+JOIN_BLOCK = 50_000  # events joined at once
+
+
 def tag_buffered_inputs(ads: DataFrame, events: DataFrame) -> DataFrame:
     """One input of both sides: ad rows arrive at ``created_ms``, events at ``ts``."""
     left = ads.select(
@@ -239,58 +242,63 @@ def tag_buffered_inputs(ads: DataFrame, events: DataFrame) -> DataFrame:
 
 
 class _BufferedJoin(StatefulProcessor):
-    """Ad rows and waiting events of one aid, each in a list that only grows at its end."""
+    """Ad rows and waiting events of a bucket of ads, each in a list that only grows at its end."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getValueState("first", "created_ms long")
-        self.ads = handle.getListState("ads", "created_ms long, creative_id long")
-        self.waiting = handle.getListState("waiting", "partition int, offset long")
+        self.ads = handle.getListState("ads", "aid long, created_ms long, creative_id long")
+        self.waiting = handle.getListState("waiting", "aid long, partition int, offset long")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        (aid,) = key
-        first = self.first.get()[0] if self.first.exists() else None
-        known = new_ads = None
-        waits: list[tuple] = []
-        out = []
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["arrival", "side"], kind="stable")
-        for r in pdf.itertuples(index=False):
-            if r.side == 0:
-                ad = int(r.created_ms), None if pd.isna(r.creative_id) else int(r.creative_id)
-                if first is None:
-                    first = ad[0]
-                    self.first.update((first,))
-                new_ads = [*(new_ads or []), ad]
-                if ad[0] == first:
-                    earlier = list(self.waiting.get()) if self.waiting.exists() else []
-                    out.extend((*event, aid, *ad, "left") for event in [*earlier, *waits])
-            elif first is None:
-                waits.append((int(r.partition), int(r.offset)))
-            else:
-                if known is None:  # read once, and only if an event needs them
-                    known = list(self.ads.get()) if self.ads.exists() else []
-                out.extend((int(r.partition), int(r.offset), aid, *ad, "right") for ad in [*known, *(new_ads or [])])
-        if new_ads:
-            self.ads.appendList(new_ads)
-        if waits:
-            self.waiting.appendList(waits)
-        yield pd.DataFrame(out, columns=BUFFERED_OUT.fieldNames()).astype({"creative_id": "Int64"})
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["arrival", "side"], kind="stable", ignore_index=True)
+        pdf = pdf.astype({"creative_id": "Int64"}).assign(at=pdf.index)
+        new_ads = pdf.loc[pdf["side"] == 0, ["aid", "created_ms", "creative_id", "at"]]
+        events = pdf.loc[pdf["side"] == 1, ["aid", "partition", "offset", "at"]]
+        ads = pd.concat([_listed(self.ads, new_ads), new_ads], ignore_index=True)
+        first = ads.drop_duplicates("aid").set_index("aid")
+        waits = ~(events["aid"].map(first["at"]) < events["at"])
+        new_waiting, events = events[waits], events[~waits]
+        for start in range(0, len(events), JOIN_BLOCK):
+            yield _joined(events.iloc[start : start + JOIN_BLOCK], ads, "right")
+        opening = new_ads[new_ads["created_ms"] == new_ads["aid"].map(first["created_ms"])]
+        if len(opening):
+            waiting = pd.concat([_listed(self.waiting, new_waiting), new_waiting], ignore_index=True)
+            yield _joined(opening, waiting, "left")
+        for state, added in ((self.ads, new_ads), (self.waiting, new_waiting)):
+            if len(added):
+                columns = (added[c].astype(object).where(added[c].notna(), None) for c in added.columns.drop("at"))
+                state.appendList(list(zip(*columns, strict=True)))
 
     def close(self) -> None:
         pass
 
 
-def buffered_join(tagged: DataFrame) -> DataFrame:
+def _listed(state: ListState, like: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a list state with the columns of ``like``; they arrived before all new ones."""
+    rows = list(state.get()) if state.exists() else []
+    return pd.DataFrame(rows, columns=like.columns.drop("at")).assign(at=-1).astype(like.dtypes)
+
+
+def _joined(arriving: pd.DataFrame, earlier: pd.DataFrame, side: str) -> pd.DataFrame:
+    """Each arriving row with the earlier ones of its ad."""
+    pairs = arriving.merge(earlier, on="aid", suffixes=("", "_earlier"))
+    return pairs[pairs["at_earlier"] < pairs["at"]].assign(triggered_by=side)[BUFFERED_OUT.fieldNames()]
+
+
+def buffered_join(tagged: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Keep ad rows per aid; join each event with the ad rows already arrived, or hold it.
 
     An event finding earlier ad rows pairs with each ('right'). Otherwise it
     waits and pairs with the ad's first-arriving rows ('left'), including
     later exact copies of that first row. Rows of a key are taken in arrival
     order (ad rows first at equal times), so the input must arrive in that
-    order across micro-batches. State holds the ad rows and the events that
-    waited for them, in lists that a batch adds to without rewriting them; the
-    session needs the RocksDB state store (``with_list_state``).
+    order across micro-batches. Ads share ``buckets`` states with the ad rows
+    and the events that waited for them, in lists that a batch adds to without
+    rewriting them; the session needs the RocksDB state store (``with_list_state``).
     """
-    return tagged.groupBy("aid").transformWithStateInPandas(_BufferedJoin(), BUFFERED_OUT, "Append", "None")
+    # Only an ad row may lack a value: pandas would turn a column with missing numbers into floats.
+    filled = {c: F.when(F.col("side") == side, F.col(c)).otherwise(0).alias(c) for c, side in (("created_ms", 0), ("creative_id", 0), ("partition", 1), ("offset", 1))}
+    dealt = tagged.where(F.col("aid").isNotNull()).select(_bucket("aid", buckets), "side", "aid", "arrival", *filled.values())
+    return dealt.groupBy("_bucket").transformWithStateInPandas(_BufferedJoin(), BUFFERED_OUT, "Append", "None")
 
 
 @contextmanager

@@ -222,6 +222,21 @@ def test_buffered_join_stream_small(spark, tmp_path):
                    (3, 100, 7, "right"), (3, 100, 7, "right"), (3, 300, 8, "right")]
 
 
+def test_buffered_join_of_ads_that_share_a_state(spark, tmp_path):
+    from rivulet.streaming.sinks import run_available
+    from rivulet.streaming.stateful import buffered_join, with_list_state
+
+    src, sink = str(tmp_path / "src"), str(tmp_path / "sink")
+    # Made-up rows (side, aid, arrival, created_ms, creative_id, partition, offset): two events wait, one finds its ad.
+    parts = [[(1, 1, 5, None, None, 0, 1), (1, 2, 6, None, None, 0, 2), (0, 3, 7, 7, None, None, None)], [(0, 1, 8, 8, 70, None, None), (1, 3, 9, None, None, 0, 3), (0, 1, 9, 9, 71, None, None)]]
+    for part in parts:
+        spark.createDataFrame(part, jobs.TAGGED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    tagged = spark.readStream.schema(jobs.TAGGED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    with with_list_state(spark):
+        run_available(buffered_join(tagged, buckets=1).writeStream.format("parquet").option("path", sink), str(tmp_path / "ckpt"))
+    assert {tuple(r) for r in spark.read.parquet(sink).collect()} == {(0, 1, 1, 8, 70, "left"), (0, 3, 3, 7, None, "right")}
+
+
 def test_trade_streams_match_batch(spark, sf001, tmp_path):
     from rivulet.plans import trades
 
