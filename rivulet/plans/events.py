@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import concurrent.futures as cf
-import itertools
+import math
+import queue
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -201,43 +201,57 @@ def async_enrich(
     """
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.StringType())])
 
-    def start(value: object) -> tuple[cf.Future, float]:
-        """Begin a call in a thread that does not keep the worker alive; the call's result and its deadline."""
-        done: cf.Future = cf.Future()
-        deadline = time.monotonic() + timeout_s
+    def finished(values: list) -> list[tuple[int, str]]:
+        """(position, result) of every call in the order they finish, at most ``capacity`` of them running."""
+        calls, ended, results = queue.SimpleQueue(), queue.SimpleQueue(), []
+        for call in enumerate(values):
+            calls.put(call)
+        began = [math.inf] * min(capacity, len(values))  # when the running call of each thread began
 
-        def work() -> None:
+        def next_call() -> tuple[int, object] | None:
             try:
-                result = lookup(value)
-                if time.monotonic() > deadline:
-                    raise TimeoutError(f"lookup of {value!r} took longer than {timeout_s} s")
-                done.set_result(result)
-            except Exception as error:
-                done.set_exception(error)
-
-        threading.Thread(target=work, daemon=True).start()
-        return done, deadline
-
-    def finished(values: list) -> Iterator[tuple[int, str]]:
-        """(position, result) of every call, at most ``capacity`` of them running."""
-        running: dict[cf.Future, tuple[int, float]] = {}
-        waiting = iter(enumerate(values))
-        while True:
-            for i, value in itertools.islice(waiting, capacity - len(running)):
-                call, deadline = start(value)
-                running[call] = (i, deadline)
-            if not running:
-                return
-            first = min(deadline for _, deadline in running.values())
-            done, _ = cf.wait(running, timeout=max(0.0, first - time.monotonic()), return_when=cf.FIRST_COMPLETED)
-            if not done:
-                raise TimeoutError(f"a lookup took longer than {timeout_s} s")
-            for call in done:
-                yield running.pop(call)[0], call.result()
+                return calls.get_nowait()
+            except queue.Empty:
+                return None
+
+        def work(thread: int) -> None:
+            try:
+                while (call := next_call()) is not None:
+                    i, value = call
+                    began[thread] = time.monotonic()
+                    result = lookup(value)
+                    if time.monotonic() - began[thread] > timeout_s:
+                        raise TimeoutError(f"lookup of {value!r} took longer than {timeout_s} s")
+                    began[thread] = math.inf
+                    results.append((i, result))
+                ended.put(None)
+            except BaseException as error:
+                ended.put(error)
+
+        # Threads that hang do not keep the worker alive.
+        for thread in range(len(began)):
+            threading.Thread(target=work, args=(thread,), daemon=True).start()
+        running = len(began)
+        try:
+            while running:
+                left = min(began) + timeout_s - time.monotonic()
+                if left < 0:
+                    raise TimeoutError(f"a lookup took longer than {timeout_s} s")
+                try:
+                    error = ended.get(timeout=min(left, timeout_s))
+                except queue.Empty:
+                    continue
+                if error is not None:
+                    raise error
+                running -= 1
+        finally:
+            while next_call() is not None:  # after a failure no further call begins
+                pass
+        return results
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results = list(finished(pdf[col].tolist()))
+            results = finished(pdf[col].tolist())
             if ordered:
                 results.sort(key=lambda found: found[0])
             yield pdf.iloc[[i for i, _ in results]].assign(**{out: [result for _, result in results]})

@@ -1,5 +1,6 @@
 """Training-event jobs against SQL on the sf0.01 and odd tables, plus small cases."""
 
+import threading
 import datetime as dt
 
 import pytest
@@ -111,3 +112,8 @@ def test_async_enrich_keeps_order(spark):
     df = spark.range(200).withColumnRenamed("id", "uid").coalesce(1)
     got = [r.uid for r in ev.async_enrich(df, "uid", ev.remainder_key, capacity=5).collect()]
     assert got == list(range(200))
+
+
+def test_async_enrich_calls_share_their_threads(spark):
+    threads = ev.async_enrich(spark.range(2000).coalesce(1), "id", lambda _: str(threading.get_ident()), capacity=5)
+    assert 1 <= threads.select("enrich_key").distinct().count() <= 5
