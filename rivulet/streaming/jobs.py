@@ -60,15 +60,14 @@ def hot_items_stream(spark: SparkSession, src: str, sink: str, checkpoint: str,
     """Top ``n`` items per sliding hour (every five minutes), appended once each window closes.
 
     The watermark trails the greatest time seen, whatever the behaviour, by
-    1 ms. Views are therefore counted conditionally: Spark would push a filter
-    below the watermark. A late view still counts in those of its windows that
-    are open. All counts of a closed window arrive in one micro-batch, where
-    they are ranked.
+    1 ms. A late view still counts in those of its windows that are open. All
+    counts of a closed window arrive in one micro-batch, where they are ranked.
     """
-    rows = stream_behavior_csv(spark, src, max_files_per_trigger=files_per_trigger).withColumn("_et", F.timestamp_seconds("ts"))
-    is_view = F.when(F.col("behavior") == "pv", 1)
-    windows = rows.withWatermark("_et", "1 millisecond").groupBy("item_id", F.window("_et", "60 minutes", "5 minutes").alias("_w")).agg(F.count(is_view).alias("views"))
-    counts = windows.select("item_id", F.col("_w.end").alias("window_end"), "views").where("views > 0")
+    from rivulet.streaming.stateful import top_items_per_window
+
+    rows = stream_behavior_csv(spark, src, max_files_per_trigger=files_per_trigger)
+    views = rows.select(F.when(F.col("behavior") == "pv", F.col("item_id")).alias("item_id"), "ts")
+    counts = top_items_per_window(views, n).withColumn("window_end", F.timestamp_seconds("window_end"))
 
     def rank(batch: DataFrame) -> DataFrame:
         return top_n_per_group(batch, ["window_end"], "views", ["item_id"], n).select("window_end", "rank", "item_id", "views")

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -481,3 +482,77 @@ def top_speed(readings: DataFrame, delta: float = 50.0, recent_ms: int = 10_000)
 
     finite = ~F.isnan("distance") & (F.abs("distance") < float("inf"))
     return readings.where(finite).groupBy("car_id").applyInPandasWithState(step, TOP_SPEED_OUT, TOP_SPEED_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+SLIDING_OUT = T.StructType([T.StructField("window_end", T.LongType()), T.StructField("item_id", T.LongType()), T.StructField("views", T.LongType())])
+SLIDING_STATE = T.StructType([T.StructField("closed", T.LongType()), *(T.StructField(name, T.ArrayType(T.LongType())) for name in ("item_id", "pane", "views"))])
+
+
+def _best_per_window(item: np.ndarray, pane: np.ndarray, views: np.ndarray, first: int, last: int, width: int, n: int) -> list[np.ndarray]:
+    """Window, item and views of the ``n`` most viewed items of the windows from ``first`` to ``last``; window w holds the ``width`` panes before w.
+
+    Rows are sorted by item and pane. An item's last pane in a window stands for it there.
+    """
+    total = np.append(0, np.cumsum(views))
+    new_item = np.append(True, item[1:] != item[:-1])
+    key = np.cumsum(new_item) * (int(pane.max()) - int(pane.min()) + width + 1) + pane - int(pane.min())
+    following = np.append(np.where(new_item[1:], np.iinfo(np.int64).max, pane[1:]), np.iinfo(np.int64).max)
+    found = []
+    for after in range(1, width + 1):
+        window = pane + after
+        at = np.flatnonzero((window >= first) & (window <= last) & (window <= following))
+        start = np.searchsorted(key, key[at] + after - width)
+        found.append((window[at], item[at], total[at + 1] - total[start]))
+    window, item, views = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((item, -views, window))
+    ordered = window[order]
+    best = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < n]
+    return [window[best], item[best], views[best]]
+
+
+def top_items_per_window(views: DataFrame, n: int, size_s: int = 3600, slide_s: int = 300, buckets: int = BUCKETS) -> DataFrame:
+    """Candidates for the ``n`` most viewed items of every sliding window, once it closes.
+
+    ``views`` holds item_id and ts (epoch seconds); rows without an item only
+    move the watermark, which trails the greatest ts by 1 ms. Items share
+    ``buckets`` states that count views per pane of ``slide_s``, not per window.
+    A window is summed from its panes when it closes, so a late view still
+    counts in those of its windows that are open. Each bucket returns its own
+    best ``n``: window_end (epoch seconds), item_id, views.
+    """
+    width = size_s // slide_s
+
+    def with_all_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds a row without a view for every bucket: each must know which windows closed before its first view."""
+        for i, batch in enumerate(batches):
+            if i == 0:
+                nothing = pa.nulls(buckets, pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), nothing, nothing], ["_bucket", "item_id", "ts"])
+            yield batch
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        closed, *kept = state.get if state.exists else (0, [], [], [])
+        item, pane, views = (np.array(x, np.int64) for x in kept)
+        for pdf in () if state.hasTimedOut else batches:
+            new = pdf[(pdf["item_id"].notna() & pdf["pane"].notna()).to_numpy()]
+            item, pane = np.append(item, new["item_id"].to_numpy(np.int64)), np.append(pane, new["pane"].to_numpy(np.int64))
+            views = np.append(views, np.ones(len(new), np.int64))
+        order = np.lexsort((pane, item))
+        item, pane, views = item[order], pane[order], views[order]
+        starts = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (pane[1:] != pane[:-1]))[: len(item)])
+        if len(item):
+            item, pane, views = item[starts], pane[starts], np.add.reduceat(views, starts)
+        closing = max(closed, state.getCurrentWatermarkMs() // (slide_s * 1000))
+        if closing > closed and len(item):
+            end, best, seen = _best_per_window(item, pane, views, closed + 1, closing, width, n)
+            yield pd.DataFrame({"window_end": end * slide_s, "item_id": best, "views": seen})
+        still = pane + width > closing
+        state.update((closing, item[still].tolist(), pane[still].tolist(), views[still].tolist()))
+        _set_timer(state, 0)
+
+    dealt = views.select(_bucket("item_id", buckets), "item_id", "ts").mapInArrow(with_all_buckets, "_bucket int, item_id long, ts long")
+    # Spark drops rows behind the watermark. A view is late for good only when its last window has closed, so its event time is that much later.
+    event_time = F.timestamp_seconds(F.col("ts") + size_s)
+    panes = dealt.select("_bucket", "item_id", F.floor(F.col("ts") / slide_s).alias("pane"), event_time.alias("_et"))
+    panes = panes.withWatermark("_et", f"{size_s * 1000 + 1} milliseconds")
+    return panes.groupBy("_bucket").applyInPandasWithState(step, SLIDING_OUT, SLIDING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
