@@ -393,3 +393,17 @@ def test_late_rows_do_not_stop_timers(spark, tmp_path):
         rows.coalesce(1).write.mode("append").option("header", "true").csv(behavior)
         jobs.idle_timeout_stream(spark, behavior, idle, idle_ckpt)
     assert base + 60 in {r.fire_ts for r in spark.read.parquet(idle).collect()}
+
+
+def test_hot_items_keep_panes_and_count_late_views_in_open_windows(spark, tmp_path):
+    src, sink, ckpt = (str(tmp_path / name) for name in ("src", "sink", "ckpt"))
+    base = 1_740_960_000
+    # Made-up views of three files (item, seconds after base). The late view of item 1 misses only windows that have closed.
+    parts = [[(1, 10), (2, 20)], [(2, 1500)], [(3, 1600)], [(1, 30), (9, 100_000)]]
+    for part in parts:
+        rows = spark.createDataFrame([(0, item, 1, "pv", base + s) for item, s in part], "userId long, itemId long, categoryId int, behavior string, timestamp long")
+        rows.coalesce(1).write.mode("append").option("header", "true").csv(src)
+    jobs.hot_items_stream(spark, src, sink, ckpt)
+    got = {(int(r.window_end.timestamp()) - base, r.item_id): r.views for r in read_batches(spark, sink).collect()}
+    views = {i: got[(i * 300, 1)] for i in range(1, 13)}
+    assert views == {i: 1 if i * 300 <= 1499 else 2 for i in range(1, 13)}
