@@ -21,14 +21,18 @@ BLOCK = 512
 BITS = 4  # bits of a bitmap per shingle, at least
 
 
-def _bitmap_bytes(size: np.ndarray) -> np.ndarray:
-    """Bytes of the bitmap of a set: a power of two of at least 8, with BITS bits or more per shingle."""
-    return np.maximum(8, 1 << np.ceil(np.log2(np.maximum(size, 1) * BITS / 8)).astype(np.int64))
+def _bitmap_bytes(size: np.ndarray, bits: int) -> np.ndarray:
+    """Bytes of the bitmap of a set: a power of two of at least 8, with ``bits`` bits or more per shingle."""
+    return np.maximum(8, 1 << np.ceil(np.log2(np.maximum(size, 1) * bits / 8)).astype(np.int64))
 
 
-def bitmaps(hashed: np.ndarray, size: np.ndarray) -> list[bytes]:
-    """A bitmap of every set, in which each shingle flips the bit that its hash names."""
-    width = _bitmap_bytes(size)
+def bitmaps(hashed: np.ndarray, size: np.ndarray, bits: int = BITS) -> list[bytes]:
+    """A bitmap of every set, in which each shingle flips the bit that its hash names.
+
+    The fewer ``bits`` there are per shingle, the more flips undo each other, and
+    the more pairs that are slightly too different are let through.
+    """
+    width = _bitmap_bytes(size, bits)
     first = np.append(0, np.cumsum(width))
     of = np.repeat(np.arange(len(size)), size)
     bit = (hashed & (width[of].astype(np.uint64) * np.uint64(8) - np.uint64(1))).astype(np.int64)
@@ -80,19 +84,22 @@ def pairs_across_classes(tiles: DataFrame, sets: DataFrame, labels: DataFrame, s
 
     With ``nearest``, a set meets only the likeliest one of each label in each
     block of BLOCK sets, otherwise all. Sets outside the main label of a tile
-    meet all its blocks, those inside none of their own.
+    meet all its sets, those inside none of their own. A tile of up to BLOCK sets
+    is compared where it is gathered; only blocks of larger ones are sent to each other.
     """
     members = tiles.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     counts = members.groupBy("tile", "label").agg(F.count(F.lit(1)).alias("n"))
     mixed = counts.groupBy("tile").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels"))
     members = members.join(mixed.where("labels > 1").drop("labels"), "tile").join(sets.select("node", "size", "bitmap"), "node")
+    gathered = F.collect_list(F.struct("node", "label", "size", "bitmap")).alias("members")
+    whole = members.where(F.col("n") <= BLOCK).groupBy("tile", "main").agg(gathered)
+    whole = whole.select(F.filter("members", lambda m: m["label"] != F.col("main")).alias("others"), "members")
+
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))
-    blocks = members.groupBy("tile", (F.col("label") == F.col("main")).alias("is_main"), block.alias("block")).agg(
-        F.collect_list(F.struct("node", "label", "size", "bitmap")).alias("members")
-    )
+    blocks = members.where(F.col("n") > BLOCK).groupBy("tile", (F.col("label") == F.col("main")).alias("is_main"), block.alias("block")).agg(gathered)
     blocks = stored(blocks, "set-blocks")
     others = blocks.where("not is_main").select("tile", F.col("block").alias("other_block"), F.col("members").alias("others"))
-    met = others.join(blocks, "tile").where("is_main or block >= other_block").select("others", "members")
+    met = whole.union(others.join(blocks, "tile").where("is_main or block >= other_block").select("others", "members"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

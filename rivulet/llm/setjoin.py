@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.bitmaps import bitmaps, pairs_across_classes, possible_pairs
@@ -27,6 +27,7 @@ from rivulet.llm.words import SPACED_CHARS, chunks, mix, shingles
 WORDS = 3
 SIMILARITY = 0.9
 EMPTY_DEPTH = 3
+BITS = 1  # per shingle; linked sets differ in so few that hardly any flips undo each other
 
 
 def band_starts(largest: int) -> np.ndarray:
@@ -102,7 +103,7 @@ def _sign(docs: DataFrame) -> DataFrame:
                 ends = pa.array(np.searchsorted(of, np.arange(len(size) + 1)).astype(np.int32))
                 lists = pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(first, len(size)) for c in (0, 1)), pa.array(size), pa.array(bitmaps(hashed, size), pa.binary()), lists],
+                    [*(batch.column(c).slice(first, len(size)) for c in (0, 1)), pa.array(size), pa.array(bitmaps(hashed, size, BITS), pa.binary()), lists],
                     ["doc_id", "node", "size", "bitmap", "tiles"],
                 )
 
@@ -110,6 +111,18 @@ def _sign(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "node", "text").mapInArrow(run, f"doc_id {key}, node long, size long, bitmap binary, tiles array<long>")
 
 
+def shared_tiles(tiles: DataFrame) -> DataFrame:
+    """The rows of ``tiles`` (node, tile) whose tile has several nodes, with the tile's least node.
+
+    Copies agree in many parts, so tiles with the same members become one, named
+    by a hash of them. Rows are shuffled by tile once.
+    """
+    tile = Window.partitionBy("tile")
+    members = [F.count(F.lit(1)).over(tile), F.bit_xor("node").over(tile), F.bit_xor(F.xxhash64("node")).over(tile)]
+    named = tiles.select("node", F.min("node").over(tile).alias("least"), members[0].alias("n"), F.xxhash64(*members).alias("tile"))
+    return named.where("n > 1").select("tile", "node", "least").distinct()
+
+
 def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``texts`` (node, text) whose shingle sets have a Jaccard similarity of 0.9 or more."""
     with_text = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -148,16 +161,11 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     link, and last all others that their bitmaps allow.
     """
     signed = stored(_sign(docs.withColumn("node", F.xxhash64("text")).select("doc_id", "node", "text")), "signed-sets")
-    worded = signed.where("size > 0")
-    sets = stored(worded.groupBy("node").agg(F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.first("tiles").alias("tiles")), "sets")
-    exploded = sets.select("node", F.explode("tiles").alias("tile"))
-    # Copies agree in many parts, so of tiles with the same members one is enough.
-    members = [F.min("node").alias("least"), F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("one"), F.bit_xor(F.xxhash64("node")).alias("two")]
-    shared = exploded.groupBy("tile").agg(*members).where("n > 1 and least is not null").groupBy("least", "n", "one", "two").agg(F.min("tile").alias("tile"))
-    shared = stored(shared.select("tile", "least"), "shared-tiles")
-    tiles = stored(exploded.join(shared, "tile"), "tiles")
-
-    texts = docs.select(F.xxhash64("text").alias("node"), "text").join(tiles.select("node").distinct(), "node", "left_semi")
+    distinct = signed.where("size > 0").groupBy("node").agg(F.first("tiles").alias("tiles"))
+    tiles = stored(shared_tiles(distinct.select("node", F.explode("tiles").alias("tile"))), "tiles")
+    nodes = stored(tiles.select("node").distinct(), "set-nodes")
+    sets = stored(signed.select("node", "size", "bitmap").join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
+    texts = docs.select(F.xxhash64("text").alias("node"), "text").join(nodes, "node", "left_semi")
     texts = stored(texts.dropDuplicates(["node"]), "set-texts")
     pairs = tiles.where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(linked_pairs(possible_pairs(pairs, sets, SIMILARITY), texts), "set-links")

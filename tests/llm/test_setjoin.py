@@ -7,7 +7,7 @@ import pytest
 
 from rivulet.llm.bitmaps import bitmaps
 from rivulet.llm.queries import linked_documents
-from rivulet.llm.setjoin import SPACED_CHARS, jaccard_components, tile_keys
+from rivulet.llm.setjoin import SPACED_CHARS, jaccard_components, shared_tiles, tile_keys
 from rivulet.sources.tables import read_table
 
 
@@ -86,6 +86,18 @@ def test_null_and_shared_ids(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_shared_tiles_move_their_rows_once(spark):
+    """Tiles 1 and 2 have the same members, tile 3 one more, tile 4 only one."""
+    rows = [(7, 1), (8, 1), (7, 2), (8, 2), (7, 3), (8, 3), (5, 3), (9, 4)]
+    tiles = shared_tiles(spark.createDataFrame(rows, "node long, tile long"))
+    members = {}
+    for r in tiles.collect():
+        members.setdefault((r.tile, r.least), []).append(r.node)
+    assert sorted((least, sorted(nodes)) for (_, least), nodes in members.items()) == [(5, [5, 7, 8]), (7, [7, 8])]
+    plan = tiles._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("size", [1, 9, 10, 11, 19, 57, 58, 400, 5000])
 def test_linked_sets_share_a_tile_and_bitmaps_never_exceed_the_difference(size):
     rng = np.random.default_rng(size)
