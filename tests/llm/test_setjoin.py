@@ -5,7 +5,8 @@ import re
 import numpy as np
 import pytest
 
-from rivulet.llm.bitmaps import bitmaps
+from rivulet.llm import bitmaps as bitmap_module
+from rivulet.llm.bitmaps import bitmaps, pairs_across_classes
 from rivulet.llm.queries import linked_documents
 from rivulet.llm.setjoin import SPACED_CHARS, jaccard_components, shared_tiles, tile_keys
 from rivulet.sources.tables import read_table
@@ -98,6 +99,19 @@ def test_shared_tiles_move_their_rows_once(spark):
     assert plan.count("Window [") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("block", [3, 512])
+def test_tiles_of_one_or_many_blocks_give_the_same_pairs(spark, monkeypatch, block):
+    """All sets are equal, so every two of a tile with different labels are a pair."""
+    monkeypatch.setattr(bitmap_module, "BLOCK", block)
+    tiles = {1: range(11), 2: (20, 21), 3: (0, 1)}
+    label = {node: node % 4 if node < 11 else node for node in (*range(11), 20, 21)} | {1: 0}
+    sets = spark.createDataFrame([(node, 5, bytes(8)) for node in label], "node long, size long, bitmap binary")
+    rows = spark.createDataFrame([(tile, node) for tile, nodes in tiles.items() for node in nodes], "tile long, node long")
+    found = pairs_across_classes(rows, sets, spark.createDataFrame(list(label.items()), "node long, label long"), 0.9, False)
+    expected = {(a, b) for nodes in tiles.values() for a in nodes for b in nodes if a < b and label[a] != label[b]}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 @pytest.mark.parametrize("size", [1, 9, 10, 11, 19, 57, 58, 400, 5000])
 def test_linked_sets_share_a_tile_and_bitmaps_never_exceed_the_difference(size):
     rng = np.random.default_rng(size)
