@@ -91,7 +91,7 @@ def bundles(texts: list[str], vectors: LetterVectors, block: int = 4096) -> np.n
     return out
 
 
-def _slices(batch: pa.RecordBatch, at: int, most_bytes: int = 1_000_000, most_texts: int = 512) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, at: int, most_bytes: int = 1_000_000, most_texts: int = 512) -> Iterator[pa.RecordBatch]:
     """Rows that are worked on together, cut by the sizes of the texts in column ``at``."""
     first, total = 0, 0
     for i, size in enumerate(pc.binary_length(batch.column(at)).fill_null(0).to_pylist()):
@@ -114,7 +114,7 @@ def learn_languages(labelled: DataFrame, dimensions: int = DIMENSIONS) -> dict[s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, sums = LetterVectors(dimensions), {}
         for batch in batches:
-            for part in _slices(batch, 0):
+            for part in slices(batch, 0):
                 by_lang: dict[str, list[str]] = {}
                 for text, lang in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     by_lang.setdefault(lang, []).append(text)
@@ -155,7 +155,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = LetterVectors(dimensions)
         for batch in batches:
-            for part in _slices(batch, at):
+            for part in slices(batch, at):
                 langs, scores = [], []
                 found = bundles([t or "" for t in part.column(at).to_pylist()], vectors)
                 length = np.linalg.norm(found, axis=1)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rivulet.llm.language import slices
 from rivulet.llm.storage import stored
 
 CAPACITY = 4096
@@ -35,32 +36,40 @@ class WordTokens:
     def __init__(self, vocabulary: str, most_words: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.most_words = most_words
-        self._again: dict[str, None] = {}
-        self._known: dict[str, int] = {}  # the number of every word
+        self._known = pa.array([], pa.large_string())  # an Arrow array takes a tenth of the memory of a dict of Python strings
+        self._again = np.zeros(0, bool)  # which words were met again
         self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # ids of all words in a row, and where each word's end
 
-    def _keep(self, words: list[str]) -> None:
-        """Remember no others than these known ``words``."""
-        kept = self._tokens_of([self._known[w] for w in words])
-        self._known = {w: i for i, w in enumerate(words)}
+    def _keep(self, numbers: np.ndarray) -> None:
+        """Remember no others than the known words with these numbers."""
+        kept = self._tokens_of(numbers)
+        self._known, self._again = self._known.take(pa.array(numbers)), np.zeros(len(numbers), bool)
         self._ids, self._ends = kept.values.to_numpy(), kept.offsets.to_numpy()
 
-    def _tokens_of(self, numbers: list[int] | np.ndarray) -> pa.LargeListArray:
+    def _tokens_of(self, numbers: np.ndarray) -> pa.LargeListArray:
         return pa.LargeListArray.from_arrays(self._ends, self._ids).take(pa.array(numbers, pa.int64()))
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, a thousand at once with a bar between them; those that hold a bar, one by one."""
-        plain, barred = [w for w in words if "|" not in w], [w for w in words if "|" in w]
-        runs = [" | ".join([*plain[i : i + 1000], ""]) for i in range(0, len(plain), 1000)]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(runs + barred, add_special_tokens=False)]
+    def _learn(self, words: pa.Array, barred: int) -> None:
+        """Encode new words, a thousand at once with a bar between them; the last ``barred`` ones, which hold a bar, one by one."""
+        names = words.to_pylist()
+        plain = len(names) - barred
+        runs = [" | ".join([*names[i : min(i + 1000, plain)], ""]) for i in range(0, plain, 1000)]
+        texts = runs + names[plain:]
+        few = (texts[i : i + 10] for i in range(0, len(texts), 10))  # the tokenizer's own results are many times as large as the ids
+        found = [x.ids for part in few for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(found[: len(runs)]), np.uint32)
         bars = np.flatnonzero(ids == self.tokenizer.encode("|", add_special_tokens=False).ids[0])
         sizes = np.concatenate([np.diff(bars, prepend=-1) - 1, np.array([len(x) for x in found[len(runs) :]], np.int64)])
         rest = np.fromiter(chain.from_iterable(found[len(runs) :]), np.uint32)
-        self._known.update(zip(plain + barred, range(len(self._known), len(self._known) + len(words)), strict=True))
+        self._known = pa.concat_arrays([self._known, words])
+        self._again = np.append(self._again, np.zeros(len(words), bool))
         self._ids = np.concatenate([self._ids, np.delete(ids, bars), rest])
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
 
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of every word; -1 for those not known."""
+        return pc.index_in(words, value_set=self._known).fill_null(-1).to_numpy().astype(np.int64)
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text."""
         apart = pc.replace_substring_regex(texts.cast(pa.large_string()), MARK_AFTER_WORD, r"\1 \2\3")
@@ -69,14 +78,18 @@ class WordTokens:
         words = words.flatten()
         # Names of special tokens hold a bar and are written in lower case.
         kinds = pc.if_else(pc.match_substring(words, "|"), words, pc.ascii_lower(words)).dictionary_encode()
-        names = kinds.dictionary.to_pylist()
-        self._again.update(dict.fromkeys(w for w in names if w in self._known))
+        names = kinds.dictionary
+        number = self._numbers(names)
+        self._again[number[number >= 0]] = True
         if len(self._known) + len(names) > self.most_words:
-            self._keep(list(self._again))
-            self._again = {}
-        self._learn([w for w in names if w not in self._known])
-        number = np.fromiter(map(self._known.__getitem__, names), np.int64, len(names))[np.asarray(kinds.indices)]
-        found = self._tokens_of(number)
+            self._keep(np.flatnonzero(self._again))
+            number = self._numbers(names)
+        new = np.flatnonzero(number < 0)
+        barred = pc.match_substring(names.take(pa.array(new)), "|").to_numpy(zero_copy_only=False)
+        new = np.concatenate([new[~barred], new[barred]])
+        number[new] = len(self._known) + np.arange(len(new))
+        self._learn(names.take(pa.array(new)), int(barred.sum()))
+        found = self._tokens_of(number[np.asarray(kinds.indices)])
         ids, at = found.values.to_numpy(), found.offsets.to_numpy()[ends]
         for a, b in zip(at[:-1], at[1:], strict=True):
             yield ids[a:b]
@@ -101,8 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens_of(vocabulary.value)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch, 1, 2_000_000, 1000):
                 rows = []
                 for i, ids in enumerate(tokens.encode(part.column(1).fill_null(""))):
                     ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
@@ -115,6 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
                     [part.column(0).take(pa.array(of)), *(pa.array(c).cast(k) for c, k in zip(columns, kinds, strict=True))],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
+        pa.default_memory_pool().release_unused()  # the process lives on for other tasks
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, {PIECE_SCHEMA}")
