@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.storage import stored
 
 BLOCK = 512
+FEW_PAIRS = 64  # beside one for each set: so many pairs of two blocks are all compared at once
 BITS = 4  # bits of a bitmap per shingle, at least
 
 
@@ -82,22 +83,21 @@ def possible_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> Data
 def pairs_across_classes(tiles: DataFrame, sets: DataFrame, labels: DataFrame, similarity: float, nearest: bool) -> DataFrame:
     """Pairs (a, b) of a tile (tile, node) with different labels whose bitmaps allow the similarity.
 
-    With ``nearest``, a set meets only the likeliest one of each label in each
-    block of BLOCK sets, otherwise all. Sets outside the main label of a tile
-    meet all its sets, those inside none of their own. A tile of up to BLOCK sets
-    is compared where it is gathered; only blocks of larger ones are sent to each other.
+    With ``nearest``, where two blocks of BLOCK sets allow many pairs, a set meets
+    only the likeliest one of each label in the other; their pairs have true in
+    the further column ``more``. Sets outside the main label of a tile meet all its
+    sets, those inside none of their own. A tile of up to BLOCK sets is compared
+    where it is gathered; only blocks of larger ones are sent to each other.
     """
-    members = tiles.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    counts = members.groupBy("tile", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = counts.groupBy("tile").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels"))
-    members = members.join(mixed.where("labels > 1").drop("labels"), "tile").join(sets.select("node", "size", "bitmap"), "node")
-    gathered = F.collect_list(F.struct("node", "label", "size", "bitmap")).alias("members")
-    whole = members.where(F.col("n") <= BLOCK).groupBy("tile", "main").agg(gathered)
-    whole = whole.select(F.filter("members", lambda m: m["label"] != F.col("main")).alias("others"), "members")
-
+    members = tiles.select("tile", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    kinds = members.groupBy("tile").agg(F.mode("label", True).alias("main"), F.count(F.lit(1)).alias("n"), (F.min("label") < F.max("label")).alias("mixed"))
+    members = members.join(kinds.where("mixed"), "tile").join(sets.select("node", "size", "bitmap"), "node")
+    large = F.col("n") > BLOCK
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))
-    blocks = members.where(F.col("n") > BLOCK).groupBy("tile", (F.col("label") == F.col("main")).alias("is_main"), block.alias("block")).agg(gathered)
-    blocks = stored(blocks, "set-blocks")
+    blocks = members.groupBy("tile", "main", large.alias("large"), (large & (F.col("label") == F.col("main"))).alias("is_main"), block.alias("block"))
+    blocks = stored(blocks.agg(F.collect_list(F.struct("node", "label", "size", "bitmap")).alias("members")), "set-blocks")
+    whole = blocks.where("not large").select(F.filter("members", lambda m: m["label"] != F.col("main")).alias("others"), "members")
+    blocks = blocks.where("large").select("tile", "is_main", "block", "members")
     others = blocks.where("not is_main").select("tile", F.col("block").alias("other_block"), F.col("members").alias("others"))
     met = whole.union(others.join(blocks, "tile").where("is_main or block >= other_block").select("others", "members"))
 
@@ -109,15 +109,17 @@ def pairs_across_classes(tiles: DataFrame, sets: DataFrame, labels: DataFrame, s
                 map_a, map_b = map_a.to_pylist(), map_b.to_pylist()
                 width = min(map(len, map_a + map_b))
                 map_a, map_b = _narrowed(map_a, width), _narrowed(map_b, width)
-                found = [np.zeros((0, 2), np.int64)]
+                found, likeliest = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
                 for k in range(len(a)):
                     spare = np.where(label_b == label_a[k], -1, _spare(size_a[k], map_a[k], size_b, map_b, similarity))
                     near = np.flatnonzero(spare >= 0)
-                    if nearest and len(near):
-                        near = near[np.argsort(-spare[near], kind="stable")]
-                        near = near[np.unique(label_b[near], return_index=True)[1]]
                     found.append(np.stack([np.minimum(a[k], b[near]), np.maximum(a[k], b[near])], axis=1))
-                pairs = np.unique(np.concatenate(found), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return met.mapInArrow(run, "a long, b long").distinct()
+                    if nearest and len(near):
+                        first = np.argsort(-spare[near], kind="stable")
+                        likeliest.append(found[-1][first[np.unique(label_b[near][first], return_index=True)[1]]])
+                more = nearest and sum(map(len, found)) > FEW_PAIRS + len(b)
+                pairs = np.unique(np.concatenate(likeliest if more else found), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.full(len(pairs), more))], ["a", "b", "more"])
+
+    pairs = met.mapInArrow(run, "a long, b long, more boolean")
+    return pairs.groupBy("a", "b").agg(F.max("more").alias("more")) if nearest else pairs.select("a", "b").distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -127,19 +127,19 @@ def verify_pairs(pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts are alike, as a stored table."""
+    """The pairs (a, b) whose texts are alike."""
     with_text = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return stored(verify_pairs(with_text, similarity), "links")
+    return verify_pairs(with_text, similarity)
 
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, label) of every node on an edge (a, b): the least node that it is linked to.
 
     In each pass a node takes the least label around it, and then the label of
-    that label; every pass is written to the shared checkpoint folder.
+    that label; every pass is written to the shared checkpoint folder. Each pass
+    reads ``edges`` again, so they should be a stored table.
     """
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = stored(both, "links")
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label"))
     while True:
         labels = stored(labels, "labels")
@@ -153,6 +153,29 @@ def components(edges: DataFrame) -> DataFrame:
         labels = lower.join(hook, F.col("next") == F.col("root"), "left").select("node", F.least("next", "hooked").alias("label"))
 
 
+def linked_classes(tiles: DataFrame, sets: DataFrame, links: DataFrame, similarity: float, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(node, label) of every node that has links: ``links`` (a, b) and those that ``compare`` finds among sets of a tile.
+
+    Sets of a tile that are in different classes are compared if their bitmaps
+    allow it, all at once where such pairs are few. Where they are many, a set
+    first meets its likeliest partner of every class; this repeats, as classes
+    grow, until few pairs are left or it finds no new link. Then all others are
+    compared, as a likeliest partner that proves too different may hide a true one.
+    """
+    labels = components(links)
+    nearest = True
+    while True:
+        pairs = stored(pairs_across_classes(tiles, sets, labels, similarity, nearest), "pairs")
+        found = stored(compare(pairs), "links")
+        joined = not found.isEmpty()
+        if joined:
+            links = links.union(found)
+            labels = components(links)
+        if not nearest or pairs.where("more").isEmpty():
+            return labels
+        nearest = joined
+
+
 def _labelled_rows(docs: DataFrame, similarity: float) -> DataFrame:
     """doc_id, row, node and label of every row of ``docs`` with a text; rows of a class share a label.
 
@@ -161,38 +184,20 @@ def _labelled_rows(docs: DataFrame, similarity: float) -> DataFrame:
     Equal texts are one node, named by a 64-bit hash. Nodes that agree in a band
     share a bucket. Each member is compared with the bucket's least one, and the
     links found give a first set of classes. Members of a bucket that are still in
-    different classes are then compared block by block by their bitmaps, which
-    rule out nearly all pairs that are too different; each one's likeliest
-    partner of every class in a block is compared by its bag. This repeats, as
-    classes grow, until it finds no new link. At last all pairs that their
-    bitmaps allow and that are still in different classes are compared by their
-    bags, as a likeliest partner that proves too different may hide a true one.
+    different classes are then compared as far as their bitmaps allow.
     """
     texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text", "doc_id", F.xxhash64("doc_id", "text").alias("row"))
     signed = stored(sign_texts(texts).groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "bitmap", "bands")]), "signed")
     buckets = signed.select("node", F.explode("bands").alias("tile"))
-    shared = buckets.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("tile")
+    shared = buckets.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least")).where("n > 1").drop("n")
     buckets = stored(buckets.join(shared, "tile"), "buckets")
     wanted = texts.join(buckets.select("node").distinct(), "node", "left_semi")
     wanted = stored(wanted.dropDuplicates(["node"]).select("node", "text"), "texts")
 
     # First every member of a bucket meets the least one, which joins most groups.
-    first = buckets.groupBy("tile").agg(F.min("node").alias("a"))
-    pairs = buckets.join(first, "tile").where("a < node").select("a", F.col("node").alias("b")).distinct()
-    links = _linked(stored(possible_pairs(pairs, signed, similarity), "pairs"), wanted, similarity)
-    labels = components(links)
-    # Then members of different classes meet their likeliest partners, until no meeting joins two classes, and last all others.
-    likeliest = True
-    while True:
-        pairs = stored(pairs_across_classes(buckets, signed, labels, similarity, likeliest), "pairs")
-        found = _linked(pairs, wanted, similarity)
-        joined = not found.isEmpty()
-        if joined:
-            links = links.union(found)
-            labels = components(links)
-        if not likeliest:
-            break
-        likeliest = joined
+    pairs = buckets.where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
+    links = stored(_linked(stored(possible_pairs(pairs, signed, similarity), "pairs"), wanted, similarity), "links")
+    labels = linked_classes(buckets, signed, links, similarity, lambda pairs: _linked(pairs, wanted, similarity))
 
     return texts.select("doc_id", "row", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.bitmaps import bitmaps, pairs_across_classes, possible_pairs
-from rivulet.llm.neardup import components
+from rivulet.llm.bitmaps import bitmaps, possible_pairs
+from rivulet.llm.neardup import linked_classes
 from rivulet.llm.storage import stored
 from rivulet.llm.words import SPACED_CHARS, chunks, mix, shingles
 
@@ -169,17 +169,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     texts = stored(texts.dropDuplicates(["node"]), "set-texts")
     pairs = tiles.where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(linked_pairs(possible_pairs(pairs, sets, SIMILARITY), texts), "set-links")
-    labels = components(links)
-    nearest = True
-    while True:
-        found = stored(linked_pairs(stored(pairs_across_classes(tiles, sets, labels, SIMILARITY, nearest), "set-pairs"), texts), "set-links")
-        joined = not found.isEmpty()
-        if joined:
-            links = links.union(found)
-            labels = components(links)
-        if not nearest:
-            break
-        nearest = joined
+    labels = linked_classes(tiles, sets, links, SIMILARITY, lambda pairs: linked_pairs(pairs, texts))
 
     rows = signed.select("doc_id", "node", F.col("size").alias("n_shingles")).join(labels, "node", "left")
     alone = F.col("n_shingles") == 0

@@ -112,6 +112,17 @@ def test_tiles_of_one_or_many_blocks_give_the_same_pairs(spark, monkeypatch, blo
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize(("nodes", "more"), [(4, False), (40, True)])
+def test_few_pairs_are_compared_at_once(spark, nodes, more):
+    """Equal sets in two classes: all pairs across them, or each set's likeliest partner where there are many."""
+    label = {node: node % 2 for node in range(nodes)}
+    sets = spark.createDataFrame([(node, 5, bytes(8)) for node in label], "node long, size long, bitmap binary")
+    tiles = spark.createDataFrame([(1, node) for node in label], "tile long, node long")
+    found = pairs_across_classes(tiles, sets, spark.createDataFrame(list(label.items()), "node long, label long"), 0.9, True).collect()
+    assert {r.more for r in found} == {more}
+    assert len(found) == (nodes // 2 if more else (nodes // 2) ** 2)
+
+
 @pytest.mark.parametrize("size", [1, 9, 10, 11, 19, 57, 58, 400, 5000])
 def test_linked_sets_share_a_tile_and_bitmaps_never_exceed_the_difference(size):
     rng = np.random.default_rng(size)
